@@ -3,21 +3,41 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Names of array columns, each with the columns that it holds.
+Arrays = Mapping[str, Sequence[str]]
+
 
 def quoted(name: str) -> str:
     """A column name as it must be written in SQL text."""
     return "`" + name.replace("`", "``") + "`"
 
 
-def array_of(columns: Iterable[str], element_type: str = "double", each: str = "{}") -> Column:
+def array_of(columns: Iterable[str], element_type: str = "double", each: str = "{0}") -> Column:
     """The named columns as one array, nulls kept. ``each`` is a SQL template applied to every column."""
-    elements = ", ".join(f"CAST({each.format(quoted(name))} AS {element_type})" for name in columns)
-    return F.expr(f"CAST(array({elements}) AS array<{element_type}>)")
+    elements = ", ".join(f"{element_type}({each.format(quoted(name))})" for name in columns)
+    return F.expr(f"array({elements})" if elements else f"CAST(array() AS array<{element_type}>)")
+
+
+def pack(rows: DataFrame, arrays: Arrays) -> DataFrame:
+    """Replace each family of columns by one array in the place of its first member, unless it is packed already."""
+    array_for = {member: name for name, members in arrays.items() for member in members}
+    built = {name: f"array({', '.join(map(quoted, members))}) AS {quoted(name)}" for name, members in arrays.items()}
+    selected = (built[array_for[name]] if name in array_for else quoted(name) for name in rows.columns)
+    return rows.selectExpr(*dict.fromkeys(selected))
+
+
+def unpack(rows: DataFrame, arrays: Arrays) -> DataFrame:
+    """Replace each of the arrays by its members."""
+    members = {
+        name: [f"{quoted(name)}[{place}] AS {quoted(member)}" for place, member in enumerate(arrays[name])]
+        for name in arrays
+    }
+    return rows.selectExpr(*(column for name in rows.columns for column in members.get(name, [quoted(name)])))
 
 
 def constant(value: Sequence | dict, sql_type: str) -> Column:
@@ -25,6 +45,11 @@ def constant(value: Sequence | dict, sql_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), sql_type)
 
 
+def is_one_of(column: str, texts: Iterable[str]) -> Column:
+    """Whether a text column holds one of ``texts``."""
+    return F.array_contains(constant(sorted(texts), "array<string>"), F.col(column))
+
+
 def name_at(names: Sequence[str], position: Column | str = "position") -> Column:
     """The entry of ``names`` at a position counted from 0."""
     return F.get(constant(list(names), "array<string>"), position)

@@ -85,11 +85,11 @@ class CardCountsModel(Stored, Model):
         return found.withColumns(features)
 
     def _by_code(self, name: str) -> Lookup:
-        values = {f"{name}_count": F.col("payments")}
+        values = {f"{name}_count": "payments"}
         if not self.frauds_by_count:
-            values[f"{name}_fraudcases"] = F.col("frauds")
+            values[f"{name}_fraudcases"] = "frauds"
         return self.counts.lookup(name, whole_code(F.col(name)), "card_value", **values)
 
     def _by_count(self, name: str) -> Lookup:
         count = F.coalesce(f"{name}_count", F.lit(1.0))
-        return self.counts.lookup(name, count, "card_value", **{f"{name}_fraudcases": F.col("frauds")})
+        return self.counts.lookup(name, count, "card_value", **{f"{name}_fraudcases": "frauds"})

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
+from operator import itemgetter
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions.wide import array_of, constant
+from txnrisk.functions.wide import array_of, constant, quoted
 from txnrisk.operators.cells import cells, named
-from txnrisk.operators.lookup import Dictionaries, attach
+from txnrisk.operators.lookup import Dictionaries, Lookup, attach
 from txnrisk.operators.ordering import number_rows
 from txnrisk.operators.selection import columns_of_type
 from txnrisk.operators.stage import Stored
+from txnrisk.runtime import small_table
 from txnrisk.schema import KEY
+from txnrisk.storage import materialize
 
 UNKNOWN = "Unknown"
 CODES = "codes"
@@ -30,6 +33,7 @@ MAX_EMBEDDING_WIDTH = 50
 
 # A vocabulary up to this size is searched as a literal in the plan, which saves a join.
 _INLINE_BYTES = 16 << 10
+_AS_CATEGORY = f"coalesce(string({{0}}), '{UNKNOWN}')"
 
 
 def category_columns(rows: DataFrame) -> list[str]:
@@ -39,7 +43,7 @@ def category_columns(rows: DataFrame) -> list[str]:
 
 def category_cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The cells of the columns as category names."""
-    return cells(rows, columns, "string", keep).withColumn("value", F.coalesce("value", F.lit(UNKNOWN)))
+    return cells(rows, columns, "string", keep).withColumn("value", F.expr(_AS_CATEGORY.format("value")))
 
 
 @dataclass
@@ -47,7 +51,8 @@ class CategoryIndexer(Stored, Estimator):
     """Numbers each column's distinct values from 0, and keeps the columns that have more than ``more_than``.
 
     Values are numbered in code-point order or, with ``by_first_appearance``, by the smallest payment id that has
-    them. Vocabularies are ranked and kept as tables, so they may be of any size.
+    them. Vocabularies are measured first. Short ones become lists; the others are ranked and kept as a table, so
+    they may be of any size.
     """
 
     columns: Sequence[str] | None = None
@@ -57,56 +62,62 @@ class CategoryIndexer(Stored, Estimator):
     def _fit(self, rows: DataFrame) -> CategoryIndexerModel:
         columns = category_columns(rows) if self.columns is None else self.columns
         if self.by_first_appearance:
-            values = category_cells(rows, columns, [KEY]).groupBy("position", "value").agg(F.min(KEY).alias(KEY))
-            numbered = number_rows(values, ["position"], [KEY, "value"], "code")
+            order = [KEY, "value"]
+            distinct = category_cells(rows, columns, [KEY]).groupBy("position", "value").agg(F.min(KEY).alias(KEY))
         else:
-            numbered = number_rows(category_cells(rows, columns).distinct(), ["position"], ["value"], "code")
-        vocabulary = Dictionaries.store(named(numbered, columns).selectExpr("column_name", "value", "int(code) AS code"))
+            order = ["value"]
+            distinct = category_cells(rows, columns).distinct()
+        values = Dictionaries.store(named(distinct, columns))
+        kept = [name for name in columns if values.entries.get(name, 0) > self.more_than]
 
-        kept = [name for name in columns if vocabulary.entries.get(name, 0) > self.more_than]
-        inline = {name: [""] * vocabulary.entries[name] for name in kept if vocabulary.sizes[name] <= _INLINE_BYTES}
-        is_inline = F.array_contains(constant(list(inline), "array<string>"), F.col("column_name"))
-        for name, value, code in vocabulary.table.where(is_inline).collect():
-            inline[name][code] = value
-        return CategoryIndexerModel(kept, vocabulary, inline)
+        short = {name: [] for name in kept if values.sizes[name] <= _INLINE_BYTES}
+        for row in sorted(values.of(short).collect(), key=itemgetter(*order)):
+            short[row.column_name].append(row.value)
+        long = None
+        if len(short) < len(kept):
+            numbered = number_rows(values.of(set(kept) - set(short)), ["column_name"], order, "code")
+            long = replace(values, table=materialize(numbered.selectExpr("column_name", "value", "int(code) AS code")))
+        return CategoryIndexerModel(kept, [values.entries[name] for name in kept], short, long)
 
 
 @dataclass
 class CategoryIndexerModel(Stored, Model):
-    """Adds ``codes``, an array with one code for each of ``columns``; -1 stands for an unseen value."""
+    """Adds ``codes``, an array with one code for each of ``columns``; -1 stands for an unseen value.
 
-    columns: list[str]
-    vocabulary: Dictionaries
-    inline: dict[str, list[str]]
-
-    @property
-    def sizes(self) -> list[int]:
-        """The number of training values of each column."""
-        return [self.vocabulary.entries[name] for name in self.columns]
+    ``sizes`` holds the number of training values of each column.
+    """
 
-    def slots(self) -> DataFrame:
-        """The one-hot ``slot`` of every ``column_name`` and ``category``."""
-        first_slots = constant(dict(zip(self.columns, _first_slots(self.sizes))), "map<string,int>")
-        slot = F.try_element_at(first_slots, "column_name") + F.col("code")
-        described = self.vocabulary.table.select(slot.alias("slot"), "column_name", F.col("value").alias("category"))
-        return described.where("slot IS NOT NULL")
+    columns: list[str]
+    sizes: list[int]
+    short_vocabularies: dict[str, list[str]]
+    long_vocabularies: Dictionaries | None
+
+    def vocabulary(self, spark: SparkSession) -> DataFrame:
+        """Every ``column_name`` and ``category`` with its ``code`` and its one-hot ``slot``."""
+        short = self.short_vocabularies.items()
+        entries = [(name, value, code) for name, values in short for code, value in enumerate(values)]
+        table = small_table(spark, entries, "column_name string, category string, code int")
+        if self.long_vocabularies:
+            table = table.union(self.long_vocabularies.table)
+        first_slots = constant(dict(zip(self.columns, first_slots_of(self.sizes))), "map<string,int>")
+        return table.withColumn("slot", F.try_element_at(first_slots, "column_name") + F.col("code"))
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        values = array_of(self.columns, "string", each=f"coalesce(string({{}}), '{UNKNOWN}')")
-        vocabularies = constant([self.inline.get(name, []) for name in self.columns], "array<array<string>>")
-        codes = F.zip_with(vocabularies, values, lambda known, value: (F.array_position(known, value) - 1).cast("int"))
+        lists = constant([self.short_vocabularies.get(name, []) for name in self.columns], "array<array<string>>")
+        values = array_of(self.columns, "string", each=_AS_CATEGORY)
+        codes = F.zip_with(lists, values, lambda known, value: (F.array_position(known, value) - 1).cast("int"))
 
-        joined = {name: f"_code_{place}" for place, name in enumerate(self.columns) if name not in self.inline}
+        joined = {name: f"_{name}_code" for name in self.columns if name not in self.short_vocabularies}
         if joined:
             rows = attach(rows, *(self._lookup(name, output) for name, output in joined.items()))
-            found = F.expr(f"array({', '.join(joined.get(name, 'NULL') for name in self.columns)})")
+            found = F.array(*(joined.get(name, F.lit(None)) for name in self.columns))
             codes = F.zip_with(found, codes, lambda looked_up, searched: F.coalesce(looked_up, searched))
         described = codes.alias(CODES, metadata={"columns": self.columns, "sizes": self.sizes})
         return rows.select("*", described).drop(*joined.values())
 
-    def _lookup(self, name: str, output: str):
-        value = F.coalesce(F.col(name).cast("string"), F.lit(UNKNOWN))
-        return self.vocabulary.lookup(name, value, "value", **{output: F.col("code")})
+    def _lookup(self, name: str, output: str) -> Lookup:
+        value = F.expr(_AS_CATEGORY.format(quoted(name)))
+        return self.long_vocabularies.lookup(name, value, "value", **{output: "code"})
 
 
 def category_sizes(coded: DataFrame) -> list[int]:
@@ -114,26 +125,23 @@ def category_sizes(coded: DataFrame) -> list[int]:
     return list(coded.schema[CODES].metadata["sizes"])
 
 
-def _first_slots(sizes: Sequence[int]) -> list[int]:
+def first_slots_of(sizes: Sequence[int]) -> list[int]:
+    """Where each column's slots start when the columns are laid end to end."""
     return list(accumulate(sizes, initial=0))[:-1]
 
 
 def active_slots(sizes: Sequence[int]) -> Column:
     """Sparse one-hot encoding of ``codes``: the slots that are set, ascending. An unseen value sets none."""
-    first_slots = constant(_first_slots(sizes), "array<int>")
+    first_slots = constant(first_slots_of(sizes), "array<int>")
     return F.array_compact(F.zip_with(CODES, first_slots, lambda code, first: F.when(code != UNSEEN, first + code)))
 
 
 def one_hot(sizes: Sequence[int], element_type: str = "double") -> Column:
     """Dense one-hot encoding of ``codes``: 0 or 1 for every slot."""
-    zero, one = (f"CAST({digit} AS {element_type})" for digit in (0, 1))
-    # Each column's slots are a window on a constant array with a single 1, which an unseen value's window misses.
-    blocks = [
-        f"slice(concat(array_repeat({zero}, {size}), array({one}), array_repeat({zero}, {size})), "
-        f"{size + 1} - {CODES}[{place}], {size})"
-        for place, size in enumerate(sizes)
-    ]
-    return F.expr(f"concat({', '.join([f'array_repeat({zero}, 0)', *blocks])})")
+    # For each slot, the column and the code that set it. The optimizer folds this into one literal.
+    meanings = [{"place": place, "code": code} for place, size in enumerate(sizes) for code in range(size)]
+    slots = constant(meanings, "array<struct<place:int,code:int>>")
+    return F.transform(slots, lambda slot: (F.get(CODES, slot["place"]) == slot["code"]).cast(element_type))
 
 
 def label_code(code: Column) -> Column:

@@ -1,4 +1,8 @@
-"""Per-column statistics of wide tables, as one small aggregate over (column, value) pairs."""
+"""Per-column statistics of wide tables, as one small aggregate over (column, value) pairs.
+
+One aggregate expression for each of hundreds of columns generates more code than the JVM compiles well, and takes
+about ten times as long.
+"""
 
 from __future__ import annotations
 
@@ -10,22 +14,29 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.wide import array_of, name_at, quoted
 
-# Below Spark's limit of 100 fields for vectorized scans and whole-stage code generation.
-_COLUMNS_PER_SCAN = 64
+# Well below Spark's limit of 100 fields for vectorized scans and whole-stage code generation.
+_COLUMNS_PER_SCAN = 56
 
 
-def cells(rows: DataFrame, columns: Sequence[str], sql_type: str = "double", keep: Sequence[str] = ()) -> DataFrame:
+def cells(
+    rows: DataFrame, columns: Sequence[str], sql_type: str = "double", keep: Sequence[str] = (), each: str = "{0}"
+) -> DataFrame:
     """One row per cell: the ``keep`` columns, the column's ``position`` in ``columns`` and the ``value``.
 
-    Many columns are read as several scans of disjoint columns. That reads every byte of a stored table once;
-    store a computed table first.
+    ``each`` is a SQL template that makes the value from its column. Many columns are read as several scans of
+    disjoint columns. That reads every byte of a stored table once; store a wide computed table first.
     """
     scans = []
     for first in range(0, max(len(columns), 1), _COLUMNS_PER_SCAN):
-        values = array_of(columns[first : first + _COLUMNS_PER_SCAN], sql_type)
-        scan = rows.select(*keep, F.posexplode(values).alias("position", "value"))
-        scans.append(scan.withColumn("position", F.col("position") + first))
-    return reduce(DataFrame.union, scans)
+        values = array_of(columns[first : first + _COLUMNS_PER_SCAN], sql_type, each)
+        scans.append(rows.select(*keep, F.lit(first), values))
+    kept = [quoted(name) for name in keep]
+    return (
+        reduce(DataFrame.union, scans)
+        .toDF(*keep, "_first", "_values")
+        .selectExpr(*kept, "_first", "posexplode(_values) AS (_place, value)")
+        .selectExpr(*kept, "_first + _place AS position", "value")
+    )
 
 
 def named(by_position: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -33,23 +44,26 @@ def named(by_position: DataFrame, columns: Sequence[str]) -> DataFrame:
     return by_position.withColumn("position", name_at(columns)).withColumnRenamed("position", "column_name")
 
 
-def per_column(rows: DataFrame, columns: Sequence[str], sql_type: str = "double", **measures: Column) -> DataFrame:
+def per_column(
+    rows: DataFrame, columns: Sequence[str], sql_type: str = "double", each: str = "{0}", **measures: Column
+) -> DataFrame:
     """One row per ``column_name`` with the given aggregates of ``value``. An empty table gives no rows."""
     aggregates = (measure.alias(name) for name, measure in measures.items())
-    return named(cells(rows, columns, sql_type).groupBy("position").agg(*aggregates), columns)
+    return named(cells(rows, columns, sql_type, each=each).groupBy("position").agg(*aggregates), columns)
 
 
 def column_statistics(
     rows: DataFrame, columns: Sequence[str], sql_type: str = "double", **measures: Column
 ) -> dict[str, Row]:
     """The aggregates of each column that has a value, by name and in the order of ``columns``."""
-    summary = per_column(rows, columns, sql_type, value_count=F.count("value"), **measures)
-    found = {row.column_name: row for row in summary.collect() if row.value_count}
-    return {name: found[name] for name in columns if name in found}
+    aggregates = (measure.alias(name) for name, measure in measures.items())
+    summary = cells(rows, columns, sql_type).where("value IS NOT NULL").groupBy("position").agg(*aggregates)
+    return {columns[row.position]: row for row in sorted(summary.collect())}
 
 
 def null_counts(rows: DataFrame) -> tuple[int, dict[str, int]]:
-    """The number of rows, and each column's number of nulls, from a single pass."""
-    counts = ", ".join(f"count({quoted(name)})" for name in rows.columns)
-    total, filled = rows.selectExpr("count(*)", f"array({counts})").first()
-    return total, {name: total - count for name, count in zip(rows.columns, filled)}
+    """The number of rows, and each column's number of nulls."""
+    measures = {"rows": F.count("*"), "nulls": F.count_if("value")}
+    counted = per_column(rows, rows.columns, "boolean", "{0} IS NULL", **measures).collect()
+    nulls = dict.fromkeys(rows.columns, 0) | {row.column_name: row.nulls for row in counted}
+    return counted[0].rows if counted else 0, nulls

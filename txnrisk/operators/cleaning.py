@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions import devices, payments
+from txnrisk.functions.wide import pack
 from txnrisk.operators.lookup import Lookup, attach
-from txnrisk.operators.ratios import GroupRatios, GroupRatiosModel
+from txnrisk.operators.ratios import GroupRatios, GroupRatiosModel, ratio_names
 from txnrisk.operators.stage import Stored
-from txnrisk.schema import ADDRESS_CODES, AMOUNT, CAPPED_COUNTS, CARD_CODES, DEVICES, KEY, PAYMENTS, SECONDS
+from txnrisk.schema import ADDRESS_CODES, AMOUNT, BLOCKS, CAPPED_COUNTS, CARD_CODES, DEVICES, KEY, PAYMENTS, SECONDS
 
 # Prefixes of the payer's and the recipient's mail columns.
 MAIL_SIDES = ("p", "r")
@@ -80,7 +81,8 @@ class PaymentCleaner(Stored, Estimator):
 class PaymentCleanerModel(Stored, Model):
     """Derives the ratio, mail, address, card and time features. Text and boolean results are categories.
 
-    Without ``group_ratios`` the ratio columns are left out, and nothing needs to be fitted.
+    The V and D blocks come out as arrays. Without ``group_ratios`` the ratio columns are left out, and nothing
+    needs to be fitted.
     """
 
     lists: WatchLists
@@ -108,7 +110,8 @@ class PaymentCleanerModel(Stored, Model):
             "day": payments.weekday(F.col(SECONDS)).cast("string"),
             "hours": payments.hour_of_day(F.col(SECONDS)).cast("string"),
         }
-        return looked_up.withColumns(features).drop(SECONDS, "p_provider", "r_provider", "addr1_risk", "addr2_risk")
+        cleaned = looked_up.withColumns(features).drop(SECONDS, "p_provider", "r_provider", "addr1_risk", "addr2_risk")
+        return pack(cleaned, BLOCKS)
 
 
 @dataclass
@@ -140,6 +143,15 @@ def join_devices(payment_rows: DataFrame, device_rows: DataFrame) -> DataFrame:
 
 
 def build_facts(raw_payments: DataFrame, raw_devices: DataFrame, cleaner: PaymentCleanerModel) -> DataFrame:
-    """The modelling table: cleaned payments beside their cleaned device records. Both inputs are unique by payment."""
-    device_cleaner = DeviceCleaner(cleaner.lists.flagged_browsers)
-    return join_devices(cleaner.transform(raw_payments), device_cleaner.transform(raw_devices))
+    """The modelling table: cleaned payments beside their cleaned device records. Both inputs are unique by payment.
+
+    The wide payment rows are shuffled at most once, by payment id. Group statistics too large to broadcast are
+    joined to just the few columns that the ratios need, and the ratios then meet the wide rows in that shuffle.
+    """
+    ratios = cleaner.group_ratios
+    if ratios is None or ratios.fits_broadcast():
+        cleaned = cleaner.transform(raw_payments)
+    else:
+        narrow = ratios.transform(PAYMENTS.conform(raw_payments)).select(KEY, *ratio_names(ratios.groups))
+        cleaned = PaymentCleanerModel(cleaner.lists).transform(raw_payments).join(narrow, KEY, "left")
+    return join_devices(cleaned, DeviceCleaner(cleaner.lists.flagged_browsers).transform(raw_devices))

@@ -6,21 +6,23 @@ times sends only one row from each task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.schema import KEY
 
 
-def keep_latest(rows: DataFrame, *version: str, key: str = KEY) -> DataFrame:
+def keep_latest(rows: DataFrame, *version: str, keys: Sequence[str] = (KEY,)) -> DataFrame:
     """For each key, the row that is greatest in the ``version`` columns."""
-    newest_first = Window.partitionBy(key).orderBy(*(F.desc(name) for name in version))
+    newest_first = Window.partitionBy(*keys).orderBy(*(F.desc(name) for name in version))
     return rows.select("*", F.row_number().over(newest_first).alias("_age")).where("_age = 1").drop("_age")
 
 
-def drop_copies(rows: DataFrame, key: str = KEY) -> DataFrame:
-    """One row for each key, where rows with the same key are copies.
+def drop_copies(rows: DataFrame) -> DataFrame:
+    """One row for each payment, where rows with the same payment id are copies.
 
     Rows are moved whole, whereas ``dropDuplicates`` would run one aggregate for each of hundreds of columns.
     """
-    return keep_latest(rows, key, key=key)
+    return keep_latest(rows, KEY)

@@ -15,8 +15,8 @@ from txnrisk.functions.losses import log_loss, misjudged
 from txnrisk.functions.wide import group_key
 from txnrisk.operators.lookup import attach_to_groups
 from txnrisk.operators.ordering import running_totals
-from txnrisk.runtime import materialize
 from txnrisk.schema import KEY, LABEL, SCORE
+from txnrisk.storage import materialize
 
 
 def _score_levels(scored: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ with the other numbers, are filled and standardised. The anonymous V block and t
 compressed to whitened principal components.
 
 Encoded rows hold two short arrays, ``codes`` and ``numbers``. Each model expands them as it needs, so one stored
-table serves all model families and one-hot slots are never shuffled or written.
+table serves all model families and one-hot slots are never shuffled.
 """
 
 from __future__ import annotations
@@ -15,22 +15,20 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions.wide import array_of, constant, quoted
+from txnrisk.functions.wide import array_of, pack, quoted
 from txnrisk.operators.cards import CardCounts, CardCountsModel, card_feature_names
-from txnrisk.operators.categories import CODES, UNSEEN, CategoryIndexer, CategoryIndexerModel, category_sizes, one_hot
+from txnrisk.operators.categories import CODES, CategoryIndexer, CategoryIndexerModel, category_sizes, one_hot
 from txnrisk.operators.pca import BlockPCA, BlockPCAModel
 from txnrisk.operators.scaling import Standardizer, StandardizerModel
-from txnrisk.operators.selection import NUMERIC_TYPES, ColumnSelector, DropEmptyColumns, columns_of_type
+from txnrisk.operators.selection import NUMERIC_TYPES, DropEmptyColumns, columns_of_type
 from txnrisk.operators.stage import Stored
-from txnrisk.runtime import concurrently
-from txnrisk.schema import CARD_CODES, D_COLUMNS, KEY, LABEL, V_COLUMNS
+from txnrisk.runtime import concurrently, small_table
+from txnrisk.schema import BLOCKS, CARD_CODES, D_VALUES, KEY, LABEL, V_VALUES
 
 NUMBERS = "numbers"
-FEATURES = "features"
 V_COMPONENTS = 10
 D_COMPONENTS = 3
 
@@ -39,8 +37,9 @@ D_COMPONENTS = 3
 class FeatureExtractor(Stored, Estimator):
     """Fits every branch on labelled rows. All columns but ``not_features`` and the label are features.
 
-    Columns with a greater share of nulls than ``max_null_share`` are dropped first. The branches read different
-    columns and run side by side, so the rows should come from a stored table.
+    Columns with a greater share of nulls than ``max_null_share`` are dropped first. The V and D blocks may come
+    as arrays or as named columns. The branches read different columns and run side by side, so the rows should
+    come from a stored table.
     """
 
     max_null_share: float = 1.0
@@ -50,24 +49,27 @@ class FeatureExtractor(Stored, Estimator):
     not_features: Sequence[str] = (KEY,)
 
     def _fit(self, rows: DataFrame) -> FeatureExtractorModel:
-        rows = rows.drop(*self.not_features)
-        inputs = [name for name in rows.columns if name != LABEL]
+        rows = pack(rows, BLOCKS).drop(*self.not_features)
+        singles = rows.drop(*BLOCKS)
         if self.max_null_share < 1:
-            rows = DropEmptyColumns(self.max_null_share).fit(rows).transform(rows)
-        kept = set(rows.columns)
-        v_pca = BlockPCA([name for name in V_COLUMNS if name in kept], self.v_components, whiten=True)
-        d_pca = BlockPCA([name for name in D_COLUMNS if name in kept], self.d_components, whiten=True)
-        branches = (CategoryIndexer().fit, self._fit_numbers, v_pca.fit, d_pca.fit)
-        categories, (cards, scaler), *blocks = concurrently(rows.sparkSession, (partial(fit, rows) for fit in branches))
-        return FeatureExtractorModel(inputs, categories, cards, scaler, *blocks)
+            singles = DropEmptyColumns(self.max_null_share).fit(singles).transform(singles)
+        pca = partial(BlockPCA, whiten=True, max_null_share=self.max_null_share)
+        branches = (
+            partial(self._fit_numbers, singles),
+            partial(CategoryIndexer().fit, singles),
+            partial(pca(V_VALUES, self.v_components).fit, rows),
+            partial(pca(D_VALUES, self.d_components).fit, rows),
+        )
+        (cards, scaler), categories, v_block, d_block = concurrently(rows.sparkSession, branches)
+        inputs = [name for name in rows.columns if name not in (KEY, LABEL)]
+        return FeatureExtractorModel(inputs, categories, cards, scaler, v_block, d_block)
 
     def _fit_numbers(self, rows: DataFrame) -> tuple[CardCountsModel, StandardizerModel]:
-        numeric = set(columns_of_type(rows, *NUMERIC_TYPES)) - {LABEL, *V_COLUMNS, *D_COLUMNS}
+        numeric = set(columns_of_type(rows, *NUMERIC_TYPES)) - {LABEL}
         card_columns = [name for name in CARD_CODES if name in numeric]
-        rows = ColumnSelector([LABEL, *sorted(numeric)]).transform(rows)
         cards = CardCounts(card_columns, self.frauds_by_count).fit(rows)
         scaled = sorted(numeric.difference(card_columns).union(card_feature_names(card_columns)))
-        return cards, Standardizer(scaled).fit(cards.transform(rows))
+        return cards, Standardizer(scaled).fit(cards.transform(rows.selectExpr(*map(quoted, sorted(numeric)))))
 
 
 @dataclass
@@ -88,20 +90,21 @@ class FeatureExtractorModel(Stored, Model):
             slots += [(block, f"pc{number}") for number in range(1, pca.components + 1)]
         return slots
 
-    def layout(self) -> DataFrame:
+    def layout(self, spark: SparkSession) -> DataFrame:
         """What each slot of ``dense_features`` means: slot, block, column_name and category."""
-        categories = self.categories.slots().selectExpr("slot", "'one_hot' AS block", "column_name", "category")
-        numbers = [(slot, *meaning, None) for slot, meaning in enumerate(self.number_slots(), sum(self.categories.sizes))]
-        schema = "slot int, block string, column_name string, category string"
-        return categories.union(categories.sparkSession.createDataFrame(numbers, schema))
+        vocabulary = self.categories.vocabulary(spark)
+        numbered = enumerate(self.number_slots(), start=sum(self.categories.sizes))
+        numbers = [(slot, block, name, None) for slot, (block, name) in numbered]
+        return vocabulary.selectExpr("slot", "'one_hot' AS block", "column_name", "category").union(
+            small_table(spark, numbers, "slot int, block string, column_name string, category string")
+        )
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        inputs = set(self.inputs)
-        passed = [quoted(name) for name in rows.columns if name not in inputs]
+        rows = pack(rows, BLOCKS)
+        passed = [quoted(name) for name in rows.columns if name not in self.inputs]
         # The blocks are compressed first, so that a lookup that has to shuffle moves narrow rows.
-        compressed = rows.withColumn("_components", F.concat(self.v_block.scores(), self.d_block.scores()))
-        narrow = compressed.drop(*V_COLUMNS, *D_COLUMNS)
-        encoded = self.scaler.transform(self.cards.transform(self.categories.transform(narrow)))
+        narrow = rows.withColumn("_components", F.concat(self.v_block.scores(), self.d_block.scores())).drop(*BLOCKS)
+        encoded = self.categories.transform(self.scaler.transform(self.cards.transform(narrow)))
         numbers = F.concat(array_of(self.scaler.means), "_components")
         return encoded.select(*passed, CODES, numbers.alias(NUMBERS, metadata={"width": len(self.number_slots())}))
 
@@ -114,21 +117,3 @@ def number_count(encoded: DataFrame) -> int:
 def dense_features(encoded: DataFrame) -> Column:
     """The full feature array: one-hot slots, standardised numbers, V components and D components."""
     return F.concat(one_hot(category_sizes(encoded)), NUMBERS)
-
-
-def feature_vector(encoded: DataFrame, native_categories: bool = False) -> Column:
-    """The ``features`` vector for MLlib trees, with metadata that says which entries are categories.
-
-    With ``native_categories`` each category column is one unordered feature instead of its one-hot slots, and an
-    unseen value is a category of its own that no split names.
-    """
-    sizes = category_sizes(encoded)
-    if native_categories:
-        own_code = constant(sizes, "array<int>")
-        codes = F.zip_with(CODES, own_code, lambda code, unseen: F.when(code == UNSEEN, unseen).otherwise(code))
-        values, arities = F.concat(codes.cast("array<double>"), NUMBERS), sizes
-    else:
-        values, arities = dense_features(encoded), [2] * sum(sizes)
-    nominal = [{"idx": place, "num_vals": arity} for place, arity in enumerate(arities)]
-    attributes = {"attrs": {"nominal": nominal} if nominal else {}, "num_attrs": len(arities) + number_count(encoded)}
-    return array_to_vector(values).alias(FEATURES, metadata={"ml_attr": attributes})

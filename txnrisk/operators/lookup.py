@@ -6,20 +6,23 @@ A larger one is joined by a shuffle in which every hot key is split over as many
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.wide import group_key
+from txnrisk.functions.wide import group_key, is_one_of, quoted
 from txnrisk.operators.stage import Stored
-from txnrisk.runtime import estimated_bytes, materialize
+from txnrisk.runtime import estimated_bytes
 from txnrisk.schema import KEY
+from txnrisk.storage import materialize
 
 BROADCAST_BYTES = "spark.txnrisk.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 << 20
 _FIELD_BYTES = 8
+# How much larger than its compressed files a table that was not measured is taken to be.
+_COMPRESSION_RATIO = 16
 
 
 @dataclass(frozen=True)
@@ -34,8 +37,8 @@ class Lookup:
     size_bytes: int | None = None
 
     def fits_broadcast(self) -> bool:
-        limit = int(self.entries.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
-        return (estimated_bytes(self.entries) if self.size_bytes is None else self.size_bytes) <= limit
+        size = _COMPRESSION_RATIO * estimated_bytes(self.entries) if self.size_bytes is None else self.size_bytes
+        return size <= int(self.entries.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
 
 
 def attach(rows: DataFrame, *lookups: Lookup, row_key: str = KEY) -> DataFrame:
@@ -116,8 +119,12 @@ class Dictionaries(Stored):
         measured = stored.groupBy("column_name").agg(F.count("*"), F.sum(row_bytes(stored))).collect()
         return cls(stored, {name: count for name, count, _ in measured}, {name: size for name, _, size in measured})
 
-    def lookup(self, column_name: str, probe: Column, key: Column | str, **values: Column) -> Lookup:
-        """Look ``probe`` up by ``key`` in one column's dictionary, to fetch the named ``values``."""
-        selected = (value.alias(name) for name, value in values.items())
-        entries = self.table.where(F.col("column_name") == column_name).select(key, *selected)
+    def of(self, column_names: Iterable[str]) -> DataFrame:
+        """The rows of some of the dictionaries."""
+        return self.table.where(is_one_of("column_name", column_names))
+
+    def lookup(self, column_name: str, probe: Column, key: str, /, **values: str) -> Lookup:
+        """Look ``probe`` up by ``key`` in one column's dictionary, to fetch columns of it under new names."""
+        fetched = (f"{quoted(column)} AS {quoted(name)}" for name, column in values.items())
+        entries = self.table.where(F.col("column_name") == column_name).selectExpr(quoted(key), *fetched)
         return Lookup(probe, entries, self.sizes.get(column_name, 0))

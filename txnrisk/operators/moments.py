@@ -6,14 +6,12 @@ matrix products over its Arrow batches. Batches are merged by the pairwise updat
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from txnrisk.functions.wide import array_of
 from txnrisk.operators.summaries import as_matrix, first_equal_column, summarize
 
 # A centred sum of squares below this share of the raw one has lost too many digits and is computed again.
@@ -87,11 +85,10 @@ class Moments:
         return (self.products + self.pairs * drift * drift.T) / max(self.rows - 1, 1)
 
 
-def column_moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
-    """The moments of the named numeric columns over all rows."""
+def block_moments(rows: DataFrame, block: Column | str) -> Moments | None:
+    """The moments of the entries of an array of doubles over all rows; None if there are no rows."""
 
     def of_partition(batches) -> Moments:
         return reduce(Moments.merge, (Moments.of(as_matrix(batch.column(0))) for batch in batches))
 
-    moments = summarize(rows.select(array_of(columns).alias("values")), of_partition, Moments.merge) if columns else None
-    return moments or Moments(0, *np.zeros((4, len(columns), len(columns))))
+    return summarize(rows.select(block).toDF("block"), of_partition, Moments.merge)

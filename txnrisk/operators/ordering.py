@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.wide import group_key
-from txnrisk.runtime import materialize
+from txnrisk.storage import materialize
 
 
 def running_totals(rows: DataFrame, groups: Sequence[str], order: Sequence[str], counts: Sequence[str]) -> DataFrame:

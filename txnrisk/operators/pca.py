@@ -1,11 +1,10 @@
-"""Principal components of a block of columns, with gaps filled by the training means.
+"""Principal components of a block of numbers, with gaps filled by the training means.
 
 The fit is a single pass that yields the block's covariance matrix, whose size does not depend on the rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,8 +13,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.wide import array_of
-from txnrisk.operators.moments import column_moments
+from txnrisk.operators.moments import block_moments
 from txnrisk.operators.stage import Stored
 from txnrisk.operators.summaries import as_lists, as_matrix
 
@@ -26,28 +24,32 @@ DEFAULT_VARIANCE_SHARE = 0.98
 class BlockPCA(Stored, Estimator):
     """Learns ``components`` principal directions or, if that is None, as many as explain ``variance_share``.
 
-    The component that takes the share past the threshold is kept unless ``keep_crossing`` is false.
-    With ``whiten``, training scores get variance 1. Columns without any value are left out.
+    ``block`` names an array column. The component that takes the share past the threshold is kept unless
+    ``keep_crossing`` is false. With ``whiten``, training scores get variance 1. Entries of the block that never
+    have a value, or have a greater share of nulls than ``max_null_share``, are left out.
     """
 
-    columns: Sequence[str]
+    block: str
     components: int | None = None
     whiten: bool = False
     variance_share: float = DEFAULT_VARIANCE_SHARE
     keep_crossing: bool = True
+    max_null_share: float = 1.0
     output: str = "scores"
 
     def _fit(self, rows: DataFrame) -> BlockPCAModel:
-        moments = column_moments(rows, self.columns)
-        kept = np.flatnonzero(moments.pairs.diagonal())
+        moments = block_moments(rows, self.block)
+        if moments is None:
+            raise ValueError(f"There are no rows to fit the components of {self.block} on")
+        filled = moments.pairs.diagonal()
+        kept = np.flatnonzero((filled > 0) & ((moments.rows - filled) / moments.rows <= self.max_null_share))
         variances, directions = _principal_axes(moments.filled_covariance()[np.ix_(kept, kept)])
         if self.whiten:
             directions = directions / np.sqrt(variances)
         count = self._components_needed(variances) if self.components is None else self.components
-        projection = np.zeros((len(kept), count))
-        projection[:, : len(variances)] = directions[:, :count]
-        columns = [self.columns[position] for position in kept]
-        return BlockPCAModel(columns, moments.means.diagonal()[kept], projection, variances, self.output)
+        projection = np.zeros((len(filled), count))
+        projection[kept, : len(variances)] = directions[:, :count]
+        return BlockPCAModel(self.block, moments.means.diagonal().copy(), projection, variances, self.output)
 
     def _components_needed(self, variances: np.ndarray) -> int:
         not_enough = int(np.sum(np.cumsum(variances) <= self.variance_share * variances.sum()))
@@ -69,7 +71,7 @@ def _principal_axes(covariance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class BlockPCAModel(Stored, Model):
     """Adds the array of component scores. ``variances`` covers all components that have any, kept or not."""
 
-    columns: list[str]
+    block: str
     means: np.ndarray
     projection: np.ndarray
     variances: np.ndarray
@@ -85,9 +87,10 @@ class BlockPCAModel(Stored, Model):
 
         def project(values: pa.Array) -> pa.Array:
             centred = as_matrix(values) - means
-            return as_lists(np.where(np.isnan(centred), 0.0, centred) @ projection)
+            centred[np.isnan(centred)] = 0.0
+            return as_lists(centred @ projection)
 
-        return F.arrow_udf(project, "array<double>")(array_of(self.columns))
+        return F.arrow_udf(project, "array<double>")(self.block)
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.output, self.scores())

@@ -8,19 +8,20 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.wide import array_of, constant, quoted
 from txnrisk.operators.categories import category_cells, category_columns
 from txnrisk.operators.cells import cells, column_statistics, named, per_column
 from txnrisk.operators.lookup import Dictionaries, attach
-from txnrisk.operators.moments import column_moments
+from txnrisk.operators.moments import Moments, block_moments
 from txnrisk.operators.ordering import running_totals
 from txnrisk.operators.selection import FLOATING_TYPES, INTEGER_TYPES, NUMERIC_TYPES, columns_of_type
 from txnrisk.operators.summaries import as_matrix, first_equal, first_equal_column, summarize
-from txnrisk.runtime import materialize, spread
+from txnrisk.runtime import small_table
 from txnrisk.schema import KEY, LABEL
+from txnrisk.storage import materialize
 
 PERCENTS = (5, 25, 50, 75, 95)
 
@@ -28,10 +29,10 @@ PERCENTS = (5, 25, 50, 75, 95)
 def _by_cell_type(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     """The columns grouped by the one type that holds their values without loss."""
     types = dict(rows.dtypes)
+    cell_types = dict.fromkeys(INTEGER_TYPES, "bigint") | dict.fromkeys(FLOATING_TYPES, "double")
     groups: dict[str, list[str]] = {}
     for name in columns:
-        cell_type = "bigint" if types[name] in INTEGER_TYPES else "double" if types[name] in FLOATING_TYPES else "string"
-        groups.setdefault(cell_type, []).append(name)
+        groups.setdefault(cell_types.get(types[name], "string"), []).append(name)
     return groups
 
 
@@ -68,11 +69,15 @@ def summarize_columns(rows: DataFrame, continuous: Sequence[str] = ()) -> DataFr
     return reduce(DataFrame.union, summaries)
 
 
-def estimate_distinct(rows: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Each column's exact ``value_count`` and a HyperLogLog ``distinct_estimate`` with the given standard error."""
-    measures = {"value_count": F.count("value"), "distinct_estimate": F.approx_count_distinct("value", relative_error)}
-    groups = _by_cell_type(rows, rows.columns).items()
-    return reduce(DataFrame.union, (per_column(rows, columns, cell_type, **measures) for cell_type, columns in groups))
+def estimate_distinct(rows: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Each column's exact ``value_count`` and a ``distinct_estimate`` from its 2**sketch_bits smallest hashes.
+
+    The estimate is exact up to that many values, has a standard error of 0.8% beyond, and does not depend on the
+    order or the repetition of rows.
+    """
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg("value", sketch_bits))
+    hashed = "nvl2({0}, xxhash64({0}), NULL)"
+    return per_column(rows, rows.columns, "bigint", hashed, value_count=F.count("value"), distinct_estimate=estimate)
 
 
 def estimate_quantiles(rows: DataFrame, percents: Sequence[int] = PERCENTS, accuracy: int = 2000) -> DataFrame:
@@ -83,9 +88,9 @@ def estimate_quantiles(rows: DataFrame, percents: Sequence[int] = PERCENTS, accu
         value_count=F.count("value"),
         estimates=F.percentile_approx("value", [percent / 100 for percent in percents], accuracy),
     )
-    return sketched.select("*", F.posexplode("estimates").alias("place", "estimate")).select(
-        "column_name", F.get(constant(list(percents), "array<int>"), "place").alias("percent"), "value_count", "estimate"
-    )
+    percent = F.get(constant(list(percents), "array<int>"), "place").alias("percent")
+    exploded = sketched.select("*", F.posexplode("estimates").alias("place", "estimate"))
+    return exploded.select("column_name", percent, "value_count", "estimate")
 
 
 def top_values(rows: DataFrame, limit: int = 10) -> DataFrame:
@@ -123,7 +128,7 @@ def histograms(rows: DataFrame, bins: int = 10) -> DataFrame:
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's ``correlation`` for each pair of columns, over the ``pair_rows`` rows where both have a value."""
     names = sorted(columns)
-    moments = column_moments(rows, names)
+    moments = block_moments(rows, array_of(names)) or Moments(0, *np.zeros((4, len(names), len(names))))
     first, second = np.triu_indices(len(names), 1)
     pairs = {
         "column_a": pa.array(names, pa.string()).take(first),
@@ -145,7 +150,7 @@ def rank_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     mean_rank = F.col("count_before") + (F.col("count") + 1) / 2
     ranks = Dictionaries.store(named(totals, columns).select("column_name", "value", mean_rank.alias("rank")))
 
-    lookups = (ranks.lookup(name, F.col(name), "value", **{f"{name}_rank": F.col("rank")}) for name in columns)
+    lookups = (ranks.lookup(name, F.col(name), "value", **{f"{name}_rank": "rank"}) for name in columns)
     narrow = complete.select(*(name for name in rows.columns if name == KEY or name in columns))
     ranked = attach(narrow, *lookups).selectExpr(*(f"{quoted(f'{name}_rank')} AS {quoted(name)}" for name in columns))
     return correlations(ranked, columns).withColumnRenamed("pair_rows", "complete_rows")
@@ -166,30 +171,34 @@ def missing_patterns(rows: DataFrame) -> DataFrame:
         masks = (as_matrix(batch.column(0)) for batch in batches)
         return reduce(merge, ((mask.sum(axis=0), first_equal_column(mask)) for mask in masks))
 
-    is_null = rows.select(array_of(names, "boolean", each="{} IS NULL").alias("is_null"))
+    is_null = rows.select(array_of(names, "boolean", each="{0} IS NULL").alias("is_null"))
     nulls, leaders = summarize(is_null, of_partition, merge) or np.zeros((2, len(names)), dtype=int)
     sizes = Counter(leaders)
     report = [(name, int(count), names[leader], sizes[leader]) for name, count, leader in zip(names, nulls, leaders)]
     schema = "column_name string, null_count bigint, group_leader string, group_size int"
-    return rows.sparkSession.createDataFrame(report, schema)
+    return small_table(rows.sparkSession, report, schema)
 
 
-def _row_digest(rows: DataFrame) -> Column:
-    """SHA-256 of a text that differs whenever two rows do; a null differs from every value, and -0.0 is 0.0."""
+def _fingerprints(rows: DataFrame) -> DataFrame:
+    """The payment id and 128 bits that stand for the rest of the row, as two hashes with different seeds."""
     floating = columns_of_type(rows, *FLOATING_TYPES)
-    others = [quoted(name) for name, sql_type in rows.dtypes if sql_type not in FLOATING_TYPES]
-    numbers = F.regexp_replace(array_of(floating).cast("string"), r"-0\.0\b", "0.0")
-    return F.unhex(F.sha2(F.concat(numbers, F.to_json(F.struct(*others))), 256))
+    others = [quoted(name) for name, sql_type in rows.dtypes if sql_type not in FLOATING_TYPES and name != KEY]
+    # Hashing skips nulls, which would make (1, null) equal (null, 1); a NaN keeps the place.
+    numbers = array_of(floating, each="coalesce({0}, double('NaN'))")
+    parts = rows.select(KEY, F.sha2(F.to_json(F.struct(*others)), 256).alias("others"), numbers.alias("numbers"))
+    hashes = (F.xxhash64(F.lit(seed), "others", "numbers").alias(f"hash_{seed}") for seed in (1, 2))
+    return parts.select(KEY, *hashes)
 
 
 def repeated_rows(rows: DataFrame) -> DataFrame:
     """Groups of two or more rows that agree in everything but the payment id.
 
-    Rows are grouped by digest, so each sends 40 bytes into the shuffle however wide the table is.
+    Rows are grouped by fingerprint, so each sends 24 bytes into the shuffle however wide the table is. Among a
+    trillion rows, the chance that any two different ones share a fingerprint is about 1e-15.
     """
     return (
-        spread(rows)
-        .groupBy(_row_digest(rows.drop(KEY)).alias("digest"))
+        _fingerprints(rows)
+        .groupBy("hash_1", "hash_2")
         .agg(
             F.min(KEY).alias("first_id"),
             F.max(KEY).alias("last_id"),
@@ -197,7 +206,7 @@ def repeated_rows(rows: DataFrame) -> DataFrame:
             F.count_distinct(KEY).alias("id_count"),
         )
         .where("row_count > 1")
-        .drop("digest")
+        .drop("hash_1", "hash_2")
     )
 
 

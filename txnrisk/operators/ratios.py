@@ -8,7 +8,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.operators.lookup import Dictionaries, attach
+from txnrisk.operators.lookup import Dictionaries, Lookup, attach
 from txnrisk.operators.stage import Stored
 from txnrisk.schema import AMOUNT
 
@@ -67,14 +67,17 @@ class GroupRatiosModel(Stored, Model):
     keys: list[str]
     statistics: Dictionaries
 
+    def fits_broadcast(self) -> bool:
+        """Whether the ratios can be added without moving the rows."""
+        return self._lookup(max(self.keys, key=lambda key: self.statistics.sizes.get(key, 0))).fits_broadcast()
+
     def _transform(self, rows: DataFrame) -> DataFrame:
-        lookups = (self.statistics.lookup(key, F.col(key), key, **self._divisors(key)) for key in self.keys)
-        ratios = {
-            name: F.try_divide(value, name) for value, keys in self.groups.items() for name in ratio_names({value: keys})
-        }
-        return attach(rows, *lookups).withColumns(ratios)
-
-    def _divisors(self, key: str) -> dict[str, Column]:
-        """The statistics of one key, each under the name of the ratio that it divides."""
+        divided = ((value, name) for value, keys in self.groups.items() for name in ratio_names({value: keys}))
+        ratios = {name: F.try_divide(value, name) for value, name in divided}
+        return attach(rows, *map(self._lookup, self.keys)).withColumns(ratios)
+
+    def _lookup(self, key: str) -> Lookup:
+        """Fetches the statistics of one key, each under the name of the ratio that it divides."""
         values = [value for value, keys in self.groups.items() if key in keys]
-        return {f"{value}_to_{stat}_{key}": F.col(f"{value}_{stat}") for value in values for stat in _STATISTICS}
+        divisors = {f"{value}_to_{stat}_{key}": f"{value}_{stat}" for value in values for stat in _STATISTICS}
+        return self.statistics.lookup(key, F.col(key), key, **divisors)

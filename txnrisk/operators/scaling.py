@@ -9,7 +9,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.wide import quoted
+from txnrisk.functions.wide import array_of, constant, quoted
 from txnrisk.operators.cells import column_statistics
 from txnrisk.operators.selection import replace_columns
 from txnrisk.operators.stage import Stored
@@ -37,14 +37,23 @@ class MeanImputer(Stored, Estimator):
 
 @dataclass
 class MeanImputerModel(Stored, Model):
-    """Fills nulls in place, and drops the columns that had no value in training."""
+    """Replaces the columns by the array ``filled``, and counts its ``imputed_cells``.
+
+    Columns that had no value in training are left out of the array.
+    """
 
     means: dict[str, float]
     empty_columns: list[str]
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        filled = {name: f"coalesce({quoted(name)}, {mean!r}D)" for name, mean in self.means.items()}
-        return replace_columns(rows.drop(*self.empty_columns), filled)
+        means = constant(list(self.means.values()), "array<double>")
+        packed = rows.select("*", array_of(self.means).alias("filled")).drop(*self.means, *self.empty_columns)
+        return packed.withColumns(
+            {
+                "filled": F.zip_with("filled", means, lambda value, mean: F.coalesce(value, mean)),
+                "imputed_cells": len(self.means) - F.size(F.array_compact("filled")),
+            }
+        )
 
 
 @dataclass

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.wide import quoted
 from txnrisk.operators.cells import column_statistics, null_counts
 from txnrisk.operators.stage import Stored
+from txnrisk.runtime import small_table
 
 # Integer types from the narrowest to the widest, with their widths in bits.
 INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
@@ -118,7 +119,7 @@ class TypeNarrower(Stored, Estimator):
 
 def _narrowed(name: str, sql_type: str, low: float, high: float) -> ColumnRange:
     if sql_type in INTEGER_TYPES:
-        fitting = (kind for kind, bits in INTEGER_BITS.items() if -(2 ** (bits - 1)) < low <= high < 2 ** (bits - 1) - 1)
+        fitting = (kind for kind, bits in INTEGER_BITS.items() if max(-low, high + 1) < 2 ** (bits - 1))
         return ColumnRange(name, float(low), float(high), next(fitting, "bigint"), False)
     fits_half, fits_float = (max(-low, high) < float(np.finfo(kind).max) for kind in (np.float16, np.float32))
     return ColumnRange(name, low, high, "float" if fits_float else "double", fits_half)
@@ -147,4 +148,4 @@ def flag_columns(rows: DataFrame) -> DataFrame:
     )
     flags = [(name, column.low, column.ones, column.binary) for name, column in found.items() if column.high == 1]
     schema = "column_name string, min_value double, ones bigint, only_zero_one boolean"
-    return rows.sparkSession.createDataFrame(flags, schema).withColumn("flag_columns", F.lit(len(flags)))
+    return small_table(rows.sparkSession, flags, schema).withColumn("flag_columns", F.lit(len(flags)))

@@ -6,6 +6,7 @@ and MLlib models are saved in their own format. Stages can therefore be used ins
 
 from __future__ import annotations
 
+import base64
 import dataclasses
 import importlib
 import json
@@ -14,12 +15,15 @@ from functools import partial
 from typing import Any
 
 import numpy as np
-from pyspark.ml.util import DefaultParamsReader, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txnrisk.runtime import concurrently
+from txnrisk.storage import read_text, write_text
+
+# A stage's folder gets this file last, so a save that was cut short cannot be loaded.
+METADATA = "metadata"
 
 
 class Stored(MLReadable, MLWritable):
@@ -58,8 +62,7 @@ class _Writer(MLWriter):
         document = json.dumps(self._describe(self._stage, parts))
         spark = self.sparkSession
         concurrently(spark, (partial(write, f"{path}/parts/{number}") for number, write in enumerate(parts)))
-        # The metadata is written last, so that a save that was cut short cannot be loaded.
-        spark.range(1, numPartitions=1).select(F.lit(document)).write.text(f"{path}/metadata")
+        write_text(spark, f"{path}/{METADATA}", document)
 
     def _describe(self, value: Any, parts: list) -> Any:
         if isinstance(value, Stored):
@@ -72,7 +75,7 @@ class _Writer(MLWriter):
             parts.append(value.write.parquet)
             return {"schema": value.schema.jsonValue(), "part": len(parts) - 1}
         if isinstance(value, np.ndarray):
-            return {"array": value.ravel().tolist(), "shape": value.shape, "dtype": value.dtype.name}
+            return {"array": base64.b64encode(value.tobytes()).decode(), "shape": value.shape, "dtype": value.dtype.str}
         if isinstance(value, dict):
             return {"fields": {name: self._describe(item, parts) for name, item in value.items()}}
         if isinstance(value, (list, tuple)):
@@ -86,7 +89,7 @@ class _Reader(MLReader):
         self._expected = expected
 
     def load(self, path: str) -> Stored:
-        stage = self._rebuild(DefaultParamsReader.loadMetadata(path, self.sparkSession), path)
+        stage = self._rebuild(json.loads(read_text(self.sparkSession, f"{path}/{METADATA}")), path)
         if not isinstance(stage, self._expected):
             raise TypeError(f"{path} holds a {type(stage).__name__}, not a {self._expected.__name__}")
         return stage
@@ -97,7 +100,7 @@ class _Reader(MLReader):
         if not isinstance(node, dict):
             return node
         if "array" in node:
-            return np.array(node["array"], dtype=node["dtype"]).reshape(node["shape"])
+            return np.frombuffer(base64.b64decode(node["array"]), node["dtype"]).reshape(node["shape"])
         if "fields" in node:
             fields = {name: self._rebuild(item, path) for name, item in node["fields"].items()}
             return _stage_class(node["class"])(**fields) if "class" in node else fields

@@ -8,22 +8,36 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.functions.wide import array_of
+from txnrisk.operators.copies import drop_copies
 from txnrisk.operators.features import D_COMPONENTS, V_COMPONENTS
-from txnrisk.operators.pca import DEFAULT_VARIANCE_SHARE, BlockPCA
-from txnrisk.runtime import concurrently
+from txnrisk.operators.pca import DEFAULT_VARIANCE_SHARE, BlockPCA, BlockPCAModel
+from txnrisk.runtime import concurrently, small_table
 from txnrisk.schema import D_COLUMNS, KEY, V_COLUMNS
 from txnrisk.sources.outputs import Outputs
 from txnrisk.sources.tables import Tables
 
-BLOCKS = {"v": V_COLUMNS, "d": D_COLUMNS}
+_BLOCK_COLUMNS = {"v": V_COLUMNS, "d": D_COLUMNS}
+
+
+def _block(rows: DataFrame, block: str) -> DataFrame:
+    return rows.select(KEY, array_of(_BLOCK_COLUMNS[block]).alias(block))
+
+
+def _fit(tables: Tables, pca: BlockPCA) -> BlockPCAModel:
+    return pca.fit(_block(tables.labelled_payments(), pca.block))
+
+
+def _project_later(tables: Tables, model: BlockPCAModel) -> DataFrame:
+    """Copies are dropped after the projection, so that the shuffle carries the scores and not the block."""
+    return drop_copies(model.transform(_block(tables.read("test_transaction"), model.block)).drop(model.block))
 
 
 def _whitened_scores(spark: SparkSession, data_dir: str, output: str | None, block: str, components: int) -> DataFrame:
     tables = Tables(spark, data_dir)
-    fitted = BlockPCA(BLOCKS[block], components, whiten=True).fit(tables.labelled_payments())
-    model = Outputs(spark, output).stage(f"{block}_components", fitted)
-    scored = model.transform(tables.unlabelled_payments(*BLOCKS[block]))
-    return scored.select(KEY, *(F.col(model.output)[place].alias(f"pc{place + 1}") for place in range(components)))
+    model = Outputs(spark, output).stage(f"{block}_components", _fit(tables, BlockPCA(block, components, whiten=True)))
+    scores = (f"{model.output}[{place}] AS pc{place + 1}" for place in range(components))
+    return _project_later(tables, model).selectExpr(KEY, *scores)
 
 
 def v_block_pca(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -39,21 +53,20 @@ def d_block_pca(spark: SparkSession, data_dir: str, output: str | None = None) -
 def auto_pca(spark: SparkSession, data_dir: str, variance_share: float = DEFAULT_VARIANCE_SHARE) -> DataFrame:
     """Project later payments' V block on as many components as it takes to explain ``variance_share``."""
     tables = Tables(spark, data_dir)
-    model = BlockPCA(V_COLUMNS, variance_share=variance_share).fit(tables.labelled_payments())
-    scored = model.transform(tables.unlabelled_payments(*V_COLUMNS))
-    return scored.select(KEY, F.lit(model.components).alias("n_components"), model.output)
+    model = _fit(tables, BlockPCA("v", variance_share=variance_share))
+    return _project_later(tables, model).select(KEY, F.lit(model.components).alias("n_components"), model.output)
 
 
 def pca_explained_variance(
     spark: SparkSession, data_dir: str, variance_share: float = DEFAULT_VARIANCE_SHARE
 ) -> DataFrame:
     """The variance along each block's leading components up to ``variance_share``, to choose how many to keep."""
-    rows = Tables(spark, data_dir).labelled_payments()
-    fits = (partial(BlockPCA(columns, variance_share=variance_share).fit, rows) for columns in BLOCKS.values())
+    tables = Tables(spark, data_dir)
+    fits = (partial(_fit, tables, BlockPCA(block, variance_share=variance_share)) for block in _BLOCK_COLUMNS)
     report = []
-    for block, model in zip(BLOCKS, concurrently(spark, fits)):
+    for model in concurrently(spark, fits):
         total, leading = float(model.variances.sum()), model.variances[: model.components].tolist()
         for component, (variance, so_far) in enumerate(zip(leading, accumulate(leading)), start=1):
-            report.append((block, component, variance, variance / total, so_far / total))
+            report.append((model.block, component, variance, variance / total, so_far / total))
     schema = "block string, component int, explained_variance double, variance_share double, cumulative_share double"
-    return spark.createDataFrame(report, schema)
+    return small_table(spark, report, schema)

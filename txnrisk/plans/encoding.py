@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions.wide import array_of, constant, name_at
+from txnrisk.functions.wide import constant, name_at
 from txnrisk.operators.cards import CardCounts, card_feature_names, count_cards, shared_codes
 from txnrisk.operators.categories import (
     CODES,
@@ -20,14 +20,16 @@ from txnrisk.operators.categories import (
     plan_embeddings,
 )
 from txnrisk.operators.cleaning import join_devices
+from txnrisk.operators.copies import drop_copies
 from txnrisk.operators.features import NUMBERS, FeatureExtractor, FeatureExtractorModel, dense_features
 from txnrisk.operators.scaling import MeanImputer, Standardizer
 from txnrisk.operators.selection import DropEmptyColumns, TypeNarrower, flag_columns
 from txnrisk.plans.preparation import labelled_facts, unlabelled_facts
-from txnrisk.runtime import concurrently, materialize, spread
+from txnrisk.runtime import concurrently, small_table, spread
 from txnrisk.schema import ADDRESS_CODES, AMOUNT, CARD_CODES, DIST_COLUMNS, KEY, PLAIN_COUNTS, V_COLUMNS
 from txnrisk.sources.outputs import Outputs
 from txnrisk.sources.tables import Tables
+from txnrisk.storage import scratch
 
 ORDINAL_COLUMNS = ("deviceinfo", "id_30", "id_31", "id_33")
 SCALED_COLUMNS = (AMOUNT, *DIST_COLUMNS, *PLAIN_COUNTS)
@@ -66,24 +68,30 @@ def missing_value_selection(
 ) -> DataFrame:
     """Measure how empty each raw payment and device column is, and write the rows without the emptiest columns."""
     tables = Tables(spark, data_dir)
-    rows = join_devices(spread(tables.labelled_payments()), tables.labelled_devices())
-    model = DropEmptyColumns(threshold).fit(rows)
-    Outputs(spark, output).table("filled_columns", model.transform(rows))
+    payments, devices = tables.labelled_payments(), tables.labelled_devices()
+    # Nulls are counted for each table apart, which joins only the payment ids and never the wide rows.
+    parts = (payments, join_devices(payments.select(KEY), devices).drop(KEY))
+    for_payments, for_devices = concurrently(spark, (partial(DropEmptyColumns(threshold).fit, part) for part in parts))
+    kept, kept_devices = spread(for_payments.transform(payments), payments, KEY), for_devices.transform(devices)
+    if kept_devices.columns != [KEY]:
+        kept = join_devices(kept, kept_devices)
+    Outputs(spark, output).table("filled_columns", kept)
     report = [
         (name, model.null_counts[name], share, share <= threshold, share < threshold)
+        for model in (for_payments, for_devices)
         for name, share in model.null_shares.items()
     ]
     schema = "column_name string, null_count bigint, null_share double, keep_at_most boolean, keep_below boolean"
-    return spark.createDataFrame(report, schema)
+    return small_table(spark, report, schema)
 
 
 def narrow_types(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Find the narrowest type that holds each payment column, and write the payments with those types."""
     rows = Tables(spark, data_dir).labelled_payments()
     model = TypeNarrower().fit(rows)
-    Outputs(spark, output).table("narrow_transactions", model.transform(spread(rows)))
+    Outputs(spark, output).table("narrow_transactions", spread(model.transform(rows), rows, KEY))
     schema = "column_name string, min_value double, max_value double, narrow_type string, fits_half boolean"
-    return spark.createDataFrame(model.ranges, schema)
+    return small_table(spark, model.ranges, schema)
 
 
 def binary_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,10 +139,8 @@ def mean_impute(spark: SparkSession, data_dir: str, output: str | None = None) -
     """Fill the gaps in later payments' V block with saved training means."""
     tables = Tables(spark, data_dir)
     model = Outputs(spark, output).stage("v_means", MeanImputer(V_COLUMNS).fit(tables.labelled_payments()))
-    gaps = len(model.means) - F.size(F.array_compact(array_of(model.means)))
-    later = tables.unlabelled_payments(*model.means).withColumn("imputed_cells", gaps)
-    dropped = constant(model.empty_columns, "array<string>").alias("dropped_columns")
-    return model.transform(later).select(KEY, array_of(model.means).alias("filled"), "imputed_cells", dropped)
+    filled = model.transform(tables.read("test_transaction")).select(KEY, "filled", "imputed_cells")
+    return drop_copies(filled).withColumn("dropped_columns", constant(model.empty_columns, "array<string>"))
 
 
 def standard_scale(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -145,31 +151,31 @@ def standard_scale(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def _fit_features(tables: Tables) -> FeatureExtractorModel:
-    return FeatureExtractor().fit(materialize(labelled_facts(tables)))
+    with scratch(labelled_facts(tables)) as facts:
+        return FeatureExtractor().fit(facts)
 
 
-def _encode_unlabelled(spark: SparkSession, data_dir: str, output: str | None) -> tuple[FeatureExtractorModel, DataFrame]:
-    tables = Tables(spark, data_dir)
-    fitted, later = concurrently(spark, (partial(_fit_features, tables), partial(unlabelled_facts, tables)))
-    model = Outputs(spark, output).stage("features", fitted)
+def _encode_unlabelled(tables: Tables, outputs: Outputs) -> tuple[FeatureExtractorModel, DataFrame]:
+    fitted, later = concurrently(tables.spark, (partial(_fit_features, tables), partial(unlabelled_facts, tables)))
+    model = outputs.stage("features", fitted)
     return model, model.transform(later)
 
 
 def feature_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each slot of the fitted feature vector means, which shows how columns are routed by type."""
-    return _fit_features(Tables(spark, data_dir)).layout()
+    return _fit_features(Tables(spark, data_dir)).layout(spark)
 
 
 def feature_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save the feature extraction on the labelled payments, and turn later ones into model-ready vectors."""
-    _, encoded = _encode_unlabelled(spark, data_dir, output)
+    _, encoded = _encode_unlabelled(Tables(spark, data_dir), Outputs(spark, output))
     vectors = encoded.select(KEY, dense_features(encoded).alias("features"))
     return vectors.select(KEY, F.size("features").alias("width"), "features")
 
 
 def embedding_feature_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The neural model's inputs for later payments: one-hot slots, codes of the many-valued categories, numbers."""
-    model, encoded = _encode_unlabelled(spark, data_dir, output)
+    model, encoded = _encode_unlabelled(Tables(spark, data_dir), Outputs(spark, output))
     columns, sizes = model.categories.columns, model.categories.sizes
     places = [place for place, size in enumerate(sizes) if size > FEW_VALUES]
     return encoded.select(

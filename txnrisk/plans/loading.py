@@ -6,20 +6,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.plans.preparation import FACT_ARRAYS, facts_of, packed
+from txnrisk.functions.wide import pack
+from txnrisk.plans.preparation import facts_of, packed_facts
 from txnrisk.runtime import concurrently
-from txnrisk.schema import C_COLUMNS, D_COLUMNS, DEVICES, DIST_COLUMNS, M_COLUMNS, PAYMENTS, V_COLUMNS, Layout
+from txnrisk.schema import BLOCKS, C_COLUMNS, DEVICES, DIST_COLUMNS, M_COLUMNS, PAYMENTS, Layout
 from txnrisk.sources.deliveries import Delivery, Loaded, load, validate
 from txnrisk.sources.outputs import Outputs
 from txnrisk.sources.tables import Tables
 
-RAW_ARRAYS = {
-    "dist_values": DIST_COLUMNS,
-    "c_values": C_COLUMNS,
-    "d_values": D_COLUMNS,
-    "m_values": M_COLUMNS,
-    "v_values": V_COLUMNS,
-}
+_RAW_ARRAYS = {"dist_values": DIST_COLUMNS, "c_values": C_COLUMNS, "m_values": M_COLUMNS, **BLOCKS}
 
 
 def _load(tables: Tables, layout: Layout, outputs: Outputs) -> Loaded:
@@ -28,18 +23,18 @@ def _load(tables: Tables, layout: Layout, outputs: Outputs) -> Loaded:
 
 def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every delivered file's header and line shapes before loading, and say which files can be used."""
-    return validate(Delivery.from_lines(Tables(spark, data_dir).read("csv_lines")), PAYMENTS, DEVICES)
+    return validate(Delivery.from_lines(Tables(spark, data_dir).read("csv_lines")), PAYMENTS, DEVICES).drop("part")
 
 
 def transaction_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the payment files, labelled or not, into one typed table; report bad files and quarantine bad lines."""
     loaded = _load(Tables(spark, data_dir), PAYMENTS, Outputs(spark, output))
-    return packed(loaded.rows.drop("line_no"), RAW_ARRAYS)
+    return pack(loaded.rows.drop("part", "line_no"), _RAW_ARRAYS)
 
 
 def identity_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the device record files into one typed table; report bad files and quarantine bad lines."""
-    return _load(Tables(spark, data_dir), DEVICES, Outputs(spark, output)).rows.drop("line_no")
+    return _load(Tables(spark, data_dir), DEVICES, Outputs(spark, output)).rows.drop("part", "line_no")
 
 
 def fact_table_from_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -47,4 +42,4 @@ def fact_table_from_files(spark: SparkSession, data_dir: str, output: str | None
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output)
     payments, devices = concurrently(spark, (partial(_load, tables, layout, outputs) for layout in (PAYMENTS, DEVICES)))
     facts = facts_of(payments.latest(), devices.latest(), tables.watch_lists())
-    return packed(outputs.table("facts", facts), FACT_ARRAYS)
+    return packed_facts(outputs.table("facts", facts))

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions import payments
+from txnrisk.functions.wide import pack
 from txnrisk.operators.cleaning import (
     MAIL_SIDES,
     CountCapper,
     DeviceCleaner,
     PaymentCleaner,
+    PaymentCleanerModel,
     WatchLists,
     address_lookup,
     address_risk,
@@ -24,63 +26,76 @@ from txnrisk.schema import (
     ADDRESS_CODES,
     AMOUNT,
     CAPPED_COUNTS,
-    D_COLUMNS,
     DEVICES,
     DIST_COLUMNS,
     KEY,
-    LABEL,
     M_COLUMNS,
+    PAYMENTS,
     PLAIN_COUNTS,
     SECONDS,
-    V_COLUMNS,
+    V_VALUES,
 )
 from txnrisk.sources.outputs import Outputs
 from txnrisk.sources.tables import Tables
 
-# Stored tables keep every column under its own name. Results pack these families of columns into arrays.
-PAYMENT_ARRAYS = {
+RATIO_COLUMNS = ratio_names(PAYMENT_GROUPS)
+
+# Results are kept short by packing these families of columns into arrays too.
+_PAYMENT_ARRAYS = {
     "dist_values": DIST_COLUMNS,
     "c_values": PLAIN_COUNTS,
     "c_capped": CAPPED_COUNTS,
-    "d_values": D_COLUMNS,
     "m_values": M_COLUMNS,
-    "v_values": V_COLUMNS,
 }
-FACT_ARRAYS = PAYMENT_ARRAYS | {
-    "group_ratios": sorted(ratio_names(PAYMENT_GROUPS)),
+_SINGLE_DEVICE_COLUMNS = ("id_30", "id_31", "id_33", "devicetype", "deviceinfo", "id_31_mapped")
+_FACT_ARRAYS = _PAYMENT_ARRAYS | {
+    "group_ratios": sorted(RATIO_COLUMNS),
     "id_numbers": DEVICES.of_type("double"),
-    "id_texts": sorted(set(DEVICES.of_type("string")) - {"id_30", "id_31", "id_33", "devicetype", "deviceinfo"}),
+    "id_texts": [name for name in DEVICES.of_type("string") if name not in _SINGLE_DEVICE_COLUMNS],
 }
+_DECIMAL = f"{AMOUNT}_decimal"
+_FLAGS_AND_TIMES = ("p_isprivate", "r_isprivate", "day", "hours")
+
 
+def _ending_with(rows: DataFrame, *last: str) -> DataFrame:
+    return rows.selectExpr(*(name for name in rows.columns if name not in last), *last)
 
-def packed(rows: DataFrame, arrays: dict) -> DataFrame:
-    """Replace each family of columns by one array in the place of its first member, with the long V array last."""
-    array_for = {member: name for name, members in arrays.items() for member in members}
-    names = sorted(dict.fromkeys(array_for.get(name, name) for name in rows.columns), key="v_values".__eq__)
-    return rows.selectExpr(*(f"array({', '.join(arrays[name])}) AS {name}" if name in arrays else name for name in names))
+
+def packed_facts(facts: DataFrame) -> DataFrame:
+    """The modelling table with all its families of columns as arrays."""
+    devices = ("id_numbers", "id_texts", *_SINGLE_DEVICE_COLUMNS)
+    return _ending_with(pack(facts, _FACT_ARRAYS), "group_ratios", _DECIMAL, *_FLAGS_AND_TIMES, *devices, V_VALUES)
 
 
 def facts_of(raw_payments: DataFrame, raw_devices: DataFrame, lists: WatchLists) -> DataFrame:
     """The modelling table of a set of payments, with group ratios taken over that same set."""
-    return build_facts(spread(raw_payments), raw_devices, PaymentCleaner(lists).fit(raw_payments))
+    return build_facts(raw_payments, raw_devices, PaymentCleaner(lists).fit(raw_payments))
+
+
+def labelled_cleaning(tables: Tables) -> tuple[DataFrame, PaymentCleanerModel]:
+    """The labelled payments, ready to be cleaned, and the cleaner fitted on them."""
+    raw = tables.labelled_payments()
+    rows = PAYMENTS.conform(raw)
+    return spread(rows, raw, KEY), PaymentCleaner(tables.watch_lists()).fit(rows)
 
 
 def labelled_facts(tables: Tables) -> DataFrame:
-    """The modelling table of the labelled payments, with 430 named columns."""
-    return facts_of(tables.labelled_payments(), tables.labelled_devices(), tables.watch_lists())
+    """The modelling table of the labelled payments."""
+    rows, cleaner = labelled_cleaning(tables)
+    return build_facts(rows, tables.labelled_devices(), cleaner)
 
 
 def unlabelled_facts(tables: Tables) -> DataFrame:
     """The same columns, less the label, for the payments to be scored."""
-    return facts_of(tables.unlabelled_payments().drop(LABEL), tables.unlabelled_devices(), tables.watch_lists())
+    return facts_of(tables.unlabelled_payments(), tables.unlabelled_devices(), tables.watch_lists())
 
 
 def clean_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the cleaned payments: group ratios, capped counts, and mail, address, card and time features."""
-    tables = Tables(spark, data_dir)
-    raw = tables.labelled_payments()
-    cleaned = PaymentCleaner(tables.watch_lists()).fit(raw).transform(spread(raw))
-    return packed(Outputs(spark, output).table("clean_transactions", cleaned), PAYMENT_ARRAYS)
+    rows, cleaner = labelled_cleaning(Tables(spark, data_dir))
+    cleaned = pack(Outputs(spark, output).table("clean_transactions", cleaner.transform(rows)), _PAYMENT_ARRAYS)
+    derived = (*ratio_names(AMOUNT_GROUPS), _DECIMAL, *ratio_names(D15_GROUPS), *_FLAGS_AND_TIMES)
+    return _ending_with(cleaned, *derived, V_VALUES)
 
 
 def clean_identity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -92,19 +107,19 @@ def clean_identity(spark: SparkSession, data_dir: str, output: str | None = None
 
 def fact_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the labelled modelling table: every cleaned payment beside its cleaned device record."""
-    return packed(Outputs(spark, output).table("facts", labelled_facts(Tables(spark, data_dir))), FACT_ARRAYS)
+    return packed_facts(Outputs(spark, output).table("facts", labelled_facts(Tables(spark, data_dir))))
 
 
 def unlabelled_fact_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the scoring table, cleaned and joined like the modelling table but without using any training row."""
     facts = unlabelled_facts(Tables(spark, data_dir))
-    return packed(Outputs(spark, output).table("unlabelled_facts", facts), FACT_ARRAYS)
+    return packed_facts(Outputs(spark, output).table("unlabelled_facts", facts))
 
 
 def amount_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each amount with the mean and spread of its card and its card network, and split off its fraction."""
     rows = Tables(spark, data_dir).labelled_payments().select(KEY, AMOUNT, "card1", "card4")
-    decimal = payments.fraction(F.col(AMOUNT)).alias(f"{AMOUNT}_decimal")
+    decimal = payments.fraction(F.col(AMOUNT)).alias(_DECIMAL)
     return GroupRatios(AMOUNT_GROUPS).fit(rows).transform(rows).select(KEY, *ratio_names(AMOUNT_GROUPS), decimal)
 
 
@@ -119,7 +134,7 @@ def ratios_from_training(spark: SparkSession, data_dir: str, output: str | None
     tables = Tables(spark, data_dir)
     model = Outputs(spark, output).stage("group_ratios", GroupRatios().fit(tables.labelled_payments()))
     later = tables.unlabelled_payments(*PAYMENT_GROUPS, *model.keys)
-    return model.transform(later).select(KEY, *ratio_names(PAYMENT_GROUPS))
+    return model.transform(later).select(KEY, *RATIO_COLUMNS)
 
 
 def weekday_hour(spark: SparkSession, data_dir: str, offset_days: float = 0.58) -> DataFrame:

@@ -8,16 +8,17 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.functions.wide import is_one_of
 from txnrisk.operators import profiling
 from txnrisk.operators.categories import category_columns
 from txnrisk.operators.cleaning import PaymentCleanerModel, build_facts
-from txnrisk.operators.ratios import PAYMENT_GROUPS, ratio_names
 from txnrisk.operators.selection import columns_of_type
-from txnrisk.plans.preparation import labelled_facts
-from txnrisk.runtime import concurrently, materialize
-from txnrisk.schema import AMOUNT, C_COLUMNS, CARD_CODES, LABEL
+from txnrisk.plans.preparation import RATIO_COLUMNS, labelled_facts
+from txnrisk.runtime import concurrently
+from txnrisk.schema import AMOUNT, BLOCKS, C_COLUMNS, CARD_CODES, D_COLUMNS, LABEL, V_COLUMNS
 from txnrisk.sources.outputs import Outputs
 from txnrisk.sources.tables import Tables
+from txnrisk.storage import materialize, scratch
 
 # Dataset names and the tables behind them.
 RAW_DATASETS = {"transaction": "train_transaction", "identity": "train_identity"}
@@ -39,14 +40,20 @@ def profile_report(spark: SparkSession, data_dir: str, output: str | None = None
     """Summarise every column of the payments, the device records and the modelling table, in one report each."""
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output)
 
-    def report(dataset: str) -> DataFrame:
-        if dataset in RAW_DATASETS:
-            summary = profiling.summarize_columns(tables.read(RAW_DATASETS[dataset]))
-        else:
-            summary = profiling.summarize_columns(materialize(labelled_facts(tables)), ratio_names(PAYMENT_GROUPS))
+    def raw_report(dataset: str) -> DataFrame:
+        summary = profiling.summarize_columns(tables.read(RAW_DATASETS[dataset]))
         return outputs.table(f"{dataset}_profile", _with_dataset(summary, dataset))
 
-    return reduce(DataFrame.union, concurrently(spark, (partial(report, name) for name in (*RAW_DATASETS, "joined"))))
+    def cleaned_columns() -> DataFrame:
+        with scratch(labelled_facts(tables).drop(*BLOCKS)) as facts:
+            return materialize(profiling.summarize_columns(facts, continuous=RATIO_COLUMNS))
+
+    steps = (partial(raw_report, "transaction"), partial(raw_report, "identity"), cleaned_columns)
+    payments, devices, cleaned = concurrently(spark, steps)
+    # Cleaning and joining change neither the rows nor the V and D blocks, so those need no second pass.
+    blocks = payments.where(is_one_of("column_name", V_COLUMNS + D_COLUMNS)).drop("dataset")
+    joined = outputs.table("joined_profile", _with_dataset(cleaned.union(blocks), "joined"))
+    return payments.union(devices).union(joined)
 
 
 def profile_top_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,31 +7,31 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.functions.wide import unpack
 from txnrisk.operators import sampling
-from txnrisk.operators.cleaning import WatchLists
+from txnrisk.operators.cleaning import PaymentCleanerModel, build_facts
 from txnrisk.operators.sampling import FOLD, SIDE
-from txnrisk.plans.preparation import facts_of
+from txnrisk.plans.preparation import labelled_cleaning
 from txnrisk.runtime import concurrently
-from txnrisk.schema import KEY, LABEL
+from txnrisk.schema import BLOCKS, KEY, LABEL
 from txnrisk.sources.outputs import Outputs
 from txnrisk.sources.tables import Tables
 
 
-def write_split(raw_payments: DataFrame, raw_devices: DataFrame, lists: WatchLists, outputs: Outputs) -> DataFrame:
-    """Clean, join and split labelled payments in one write, to the tables split/side=train and split/side=holdout."""
-    steps = (partial(facts_of, raw_payments, raw_devices, lists), partial(sampling.holdout_side, raw_payments))
-    facts, side = concurrently(outputs.spark, steps)
-    return outputs.table("split", facts.withColumn(SIDE, side), partition_by=SIDE)
-
-
-def labelled_split(tables: Tables, outputs: Outputs) -> DataFrame:
-    """The stored modelling table of a data folder, with each row's ``side``."""
-    return write_split(tables.labelled_payments(), tables.labelled_devices(), tables.watch_lists(), outputs)
+def labelled_split(tables: Tables) -> tuple[DataFrame, PaymentCleanerModel]:
+    """The modelling table of a data folder with each row's ``side``, and the cleaner that made it."""
+    steps = (partial(labelled_cleaning, tables), lambda: sampling.holdout_side(tables.labelled_payments()))
+    (payments, cleaner), side = concurrently(tables.spark, steps)
+    return build_facts(payments, tables.labelled_devices(), cleaner).withColumn(SIDE, side), cleaner
 
 
 def stratified_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the modelling table as a training set and a holdout quarter that have the same share of frauds."""
-    split = labelled_split(Tables(spark, data_dir), Outputs(spark, output))
+    """Write the modelling table as a training set and a holdout quarter that have the same share of frauds.
+
+    The tables are split/side=train and split/side=holdout, each with all 430 columns under their own names.
+    """
+    rows, _ = labelled_split(Tables(spark, data_dir))
+    split = Outputs(spark, output).table("split", unpack(rows, BLOCKS), partition_by=SIDE)
     # Cleaning gives every device record a platform code, so only payments without a record lack one.
     return split.select(KEY, LABEL, F.col("id_30").isNotNull().alias("has_identity"), SIDE)
 

@@ -1,68 +1,74 @@
-"""What jobs need from the session: shared storage, size estimates and concurrent job submission."""
+"""Session settings, size estimates, caching and concurrent job submission."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
 _MAX_CONCURRENT_JOBS = 10
+# A stored input under the first size per core may have fewer splits than cores; the second is worth a task.
 _SMALL_INPUT_BYTES_PER_CORE = 16 << 20
+_MIN_TASK_BYTES = 192 << 10
+
+
+def session_builder(name: str = "txnrisk") -> SparkSession.Builder:
+    """A session builder with the settings that suit these jobs. The library runs in any other session too."""
+    return (
+        SparkSession.builder.appName(name)
+        .config("spark.ui.enabled", "false")
+        # Recording the call site of every column operation makes plans several times slower to build.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Code for wide rows is slow to compile, so it is kept for reuse, and the JVM gets room for it.
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
+        .config("spark.driver.defaultJavaOptions", "-XX:ReservedCodeCacheSize=768m")
+    )
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Inside the ``with`` block, apply those of the settings that the session does not set itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors reach, from ``spark.checkpoint.dir``; only local mode may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can read and write.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="txnrisk-"))
-        folder = context.getCheckpointDir()
-    return folder.rstrip("/")
-
-
-def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/txnrisk/{purpose}-{uuid.uuid4().hex}"
-
-
-def hadoop_path(spark: SparkSession, path: str):
-    """The Hadoop file system that serves ``path``, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate: the file size for a stored table, a huge number when it cannot tell."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table in the shared folder, and read from there.
+def spread(rows: DataFrame, source: DataFrame, *unique_key: str) -> DataFrame:
+    """Deal ``rows`` out to the cores ahead of heavy per-row work, if ``source``, the table behind them, is small.
 
-    This cuts the lineage, survives lost executors, lets later passes read single columns and gives the
-    optimizer a real size. The scratch table is removed when the application ends.
+    A large table has enough splits already and is left where it is.
     """
-    spark = rows.sparkSession
-    path = fresh_folder(spark, "scratch")
-    rows.write.parquet(path)
-    file_system, location = hadoop_path(spark, path)
-    file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(source)
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    return rows.repartition(tasks, *unique_key) if tasks > 1 and size < cores * _SMALL_INPUT_BYTES_PER_CORE else rows
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate: the file size for a stored table, a huge number when it cannot tell."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of heavy per-row work. A large one has enough splits already."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * _SMALL_INPUT_BYTES_PER_CORE else rows
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors inside the ``with`` block. Lost blocks are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
@@ -70,3 +76,10 @@ def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A report of bounded size, such as one row per column or per epoch, as a DataFrame that needs no tasks."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

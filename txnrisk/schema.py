@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
+from txnrisk.functions.wide import Arrays, pack
+
 KEY = "transactionid"
 LABEL = "isfraud"
 SCORE = "score"
@@ -25,6 +27,12 @@ D_COLUMNS = numbered("d", 1, 15)
 M_COLUMNS = numbered("m", 1, 9)
 V_COLUMNS = numbered("v", 12, 338)
 
+# The models use the V and D blocks only as wholes, so each travels as one array. A join or a sort copies an array
+# in one move, where hundreds of single columns would each need their own generated code.
+V_VALUES = "v_values"
+D_VALUES = "d_values"
+BLOCKS = {V_VALUES: V_COLUMNS, D_VALUES: D_COLUMNS}
+
 # Counts so skewed that only "none", "one" and "more" carry information.
 CAPPED_COUNTS = ("c3", "c4", "c7", "c8", "c10", "c12")
 PLAIN_COUNTS = tuple(name for name in C_COLUMNS if name not in CAPPED_COUNTS)
@@ -49,13 +57,15 @@ class Layout:
     """The fixed columns of one kind of input.
 
     ``types`` maps each name to its SQL type, ``filled`` names the columns that may not hold a null,
-    and ``optional`` those that an input may leave out altogether.
+    and ``optional`` those that an input may leave out altogether. ``arrays`` are runs of double columns that
+    are packed as soon as they are read.
     """
 
     kind: str
     types: dict[str, str]
     filled: tuple[str, ...]
     optional: tuple[str, ...] = ()
+    arrays: Arrays = field(default_factory=dict)
 
     @property
     def needed(self) -> list[str]:
@@ -65,14 +75,18 @@ class Layout:
         return [name for name, sql_type in self.types.items() if sql_type in sql_types]
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Project ``rows`` to this layout's names and types, or fail naming the needed columns they lack."""
-        found = {name.lower(): name for name in rows.columns}
-        missing = [name for name in self.needed if name not in found]
+        """Bring ``rows`` to this layout's names, types and arrays, or fail naming the needed columns they lack."""
+        found = {name.lower(): (name, sql_type) for name, sql_type in rows.dtypes}
+        packed = [name for name in self.arrays if name in found]
+        missing = set(self.needed).difference(found, *(self.arrays[name] for name in packed))
         if missing:
             raise MissingColumnsError(f"The {self.kind} input", missing)
-        return rows.selectExpr(
-            *(f"CAST({found[name]} AS {sql_type}) AS {name}" for name, sql_type in self.types.items() if name in found)
+        typed = (
+            name if found[name] == (name, sql_type) else f"CAST({found[name][0]} AS {sql_type}) AS {name}"
+            for name, sql_type in self.types.items()
+            if name in found
         )
+        return pack(rows.selectExpr(*typed, *packed), self.arrays)
 
 
 PAYMENTS = Layout(
@@ -93,7 +107,9 @@ PAYMENTS = Layout(
     },
     filled=(KEY, SECONDS, AMOUNT),
     optional=(LABEL,),
+    arrays={V_VALUES: V_COLUMNS},
 )
+LABELLED_PAYMENTS = replace(PAYMENTS, optional=())
 
 DEVICES = Layout(
     kind="identity",

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.operators.stage import Stored
-from txnrisk.runtime import fresh_folder
 from txnrisk.schema import KEY, SCORE
+from txnrisk.storage import fresh_folder
 
 log = logging.getLogger(__name__)
 
@@ -40,9 +40,13 @@ class Outputs:
         rows.write.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
-    def stage(self, name: str, stage: S) -> S:
+    def save(self, name: str, stage: Stored) -> None:
         """Save a fitted stage, so that later batches are treated the same way."""
         stage.write().overwrite().save(self.path(name))
+
+    def stage(self, name: str, stage: S) -> S:
+        """Save a fitted stage and load it again."""
+        self.save(name, stage)
         return type(stage).load(self.path(name))
 
     def scores(self, name: str, rows: DataFrame, score: str = SCORE) -> DataFrame:

@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.operators.cleaning import WatchLists
 from txnrisk.operators.copies import drop_copies
-from txnrisk.schema import KEY, LABEL, MissingColumnsError
+from txnrisk.schema import KEY, LABEL, PAYMENTS, MissingColumnsError
+from txnrisk.storage import is_file
+
+# Bounds a micro-batch, so that a stream that is far behind keeps the progress it makes.
+FILES_PER_BATCH = 10_000
 
 # The watch lists and their columns.
 _LIST_SCHEMAS = {
@@ -34,6 +38,15 @@ class Tables:
         reader = self.spark.read.schema(_LIST_SCHEMAS[name]) if name in _LIST_SCHEMAS else self.spark.read
         return reader.parquet(self.path(name))
 
+    def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """A table as a stream that takes up its files, and any that are added later, a batch at a time."""
+        path = self.path(name)
+        if is_file(self.spark, path):
+            # A file stream takes a folder or a pattern, so a single file is named by a pattern that only it matches.
+            path = f"{self.folder.rstrip('/')}/{{{name}.parquet}}"
+        reader = self.spark.readStream.schema(self.read(name).schema)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
     def labelled_payments(self) -> DataFrame:
         rows = self.read("train_transaction")
         if LABEL not in map(str.lower, rows.columns):
@@ -44,9 +57,9 @@ class Tables:
         return drop_copies(self.read("train_identity"))
 
     def unlabelled_payments(self, *columns: str) -> DataFrame:
-        """The payments to be scored, each once: the key and ``columns``, or all columns if none is named."""
+        """The payments to be scored, each once: the key and ``columns`` or, if none is named, all that models use."""
         rows = self.read("test_transaction")
-        return drop_copies(rows.selectExpr(KEY, *columns) if columns else rows)
+        return drop_copies(rows.selectExpr(KEY, *columns) if columns else PAYMENTS.conform(rows).drop(LABEL))
 
     def unlabelled_devices(self) -> DataFrame:
         return drop_copies(self.read("test_identity"))
