@@ -56,14 +56,14 @@ def column_statistics(
     rows: DataFrame, columns: Sequence[str], sql_type: str = "double", **measures: Column
 ) -> dict[str, Row]:
     """The aggregates of each column that has a value, by name and in the order of ``columns``."""
-    aggregates = (measure.alias(name) for name, measure in measures.items())
-    summary = cells(rows, columns, sql_type).where("value IS NOT NULL").groupBy("position").agg(*aggregates)
-    return {columns[row.position]: row for row in sorted(summary.collect())}
+    summary = per_column(rows, columns, sql_type, value_count=F.count("value"), **measures)
+    found = {row.column_name: row for row in summary.collect() if row.value_count}
+    return {name: found[name] for name in columns if name in found}
 
 
 def null_counts(rows: DataFrame) -> tuple[int, dict[str, int]]:
     """The number of rows, and each column's number of nulls."""
-    measures = {"rows": F.count("*"), "nulls": F.count_if("value")}
+    measures = {"total": F.count("*"), "nulls": F.count_if("value")}
     counted = per_column(rows, rows.columns, "boolean", "{0} IS NULL", **measures).collect()
     nulls = dict.fromkeys(rows.columns, 0) | {row.column_name: row.nulls for row in counted}
-    return counted[0].rows if counted else 0, nulls
+    return counted[0].total if counted else 0, nulls

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.functions.wide import array_of, constant, quoted
+from txnrisk.functions.wide import array_of, constant, is_one_of, quoted
 from txnrisk.operators.categories import category_cells, category_columns
 from txnrisk.operators.cells import cells, column_statistics, named, per_column
 from txnrisk.operators.lookup import Dictionaries, attach
@@ -21,7 +21,7 @@ from txnrisk.operators.selection import FLOATING_TYPES, INTEGER_TYPES, NUMERIC_T
 from txnrisk.operators.summaries import as_matrix, first_equal, first_equal_column, summarize
 from txnrisk.runtime import small_table
 from txnrisk.schema import KEY, LABEL
-from txnrisk.storage import materialize
+from txnrisk.storage import materialize, scratch
 
 PERCENTS = (5, 25, 50, 75, 95)
 
@@ -36,37 +36,60 @@ def _by_cell_type(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str
     return groups
 
 
-def _summary(rows: DataFrame, columns: Sequence[str], cell_type: str, count_distinct: bool) -> DataFrame:
-    numeric = cell_type in NUMERIC_TYPES
-    number = (F.col("value") if numeric else F.lit(None)).cast("double")
-    return per_column(
-        rows,
-        columns,
-        cell_type,
-        kind=F.lit("numeric" if numeric else "categorical"),
-        row_count=F.count("*"),
-        null_count=F.count("*") - F.count("value"),
-        distinct_count=F.count_distinct("value") if count_distinct else F.lit(None).cast("bigint"),
-        zero_count=F.count_if(number == 0) if numeric else F.lit(None).cast("bigint"),
-        min_value=F.min(number),
-        max_value=F.max(number),
-        mean_value=F.avg(number),
-        std_value=F.stddev_samp(number),
+def _value_counts(rows: DataFrame, columns: Sequence[str], cell_type: str, merge_equal: bool) -> DataFrame:
+    """The values of the columns, each with the ``count`` of cells that it stands for."""
+    found = cells(rows, columns, cell_type)
+    counted = found.groupBy("position", "value").count() if merge_equal else found.withColumn("count", F.lit(1))
+    return named(counted, columns).selectExpr(
+        "column_name",
+        f"{cell_type in NUMERIC_TYPES} AS is_numeric",
+        "value IS NULL AS is_null",
+        f"double({'value' if cell_type in NUMERIC_TYPES else 'NULL'}) AS number",
+        "count",
     )
 
 
 def summarize_columns(rows: DataFrame, continuous: Sequence[str] = ()) -> DataFrame:
     """One row per column with exact counts and, for numbers, extremes, mean and sample deviation.
 
-    Distinct values are not counted for the ``continuous`` columns, where nearly every row has its own.
+    Cells are only counted, and all else is derived from the counts. Deviations are summed around a first estimate
+    of the mean, which keeps their digits for ids and times that lie far from zero. Distinct values are not counted
+    for the ``continuous`` columns, where nearly every row has its own.
     """
-    counted = [name for name in rows.columns if name not in continuous]
-    summaries = (
-        _summary(rows, columns, cell_type, count_distinct=group is counted)
-        for group in (counted, continuous)
+    discrete = [name for name in rows.columns if name not in continuous]
+    parts = (
+        _value_counts(rows, columns, cell_type, merge_equal=group is discrete)
+        for group in (discrete, continuous)
         for cell_type, columns in _by_cell_type(rows, group).items()
     )
-    return reduce(DataFrame.union, summaries)
+    with scratch(reduce(DataFrame.union, parts)) as values:
+        first_mean = F.expr("least(max(number), greatest(min(number), sum(number * count) / sum(count)))")
+        means = dict(values.where("number IS NOT NULL").groupBy("column_name").agg(first_mean).collect())
+        origin = F.try_element_at(constant(means, "map<string,double>"), "column_name").alias("origin")
+        totals = {
+            "row_count": "sum(count)",
+            "filled": "sum(IF(is_null, 0, count))",
+            "different": "count_if(NOT is_null)",
+            "zeros": "sum(IF(number = 0, count, 0))",
+            "min_value": "min(number)",
+            "max_value": "max(number)",
+            "drift": "sum((number - origin) * count)",
+            "squares": "sum((number - origin) * (number - origin) * count)",
+        }
+        columns = values.select("*", origin).groupBy("column_name", "is_numeric", "origin")
+        summed = materialize(columns.agg(*(F.expr(f"{total} AS {name}") for name, total in totals.items())))
+    return summed.withColumn("is_continuous", is_one_of("column_name", continuous)).selectExpr(
+        "column_name",
+        "IF(is_numeric, 'numeric', 'categorical') AS kind",
+        "row_count",
+        "row_count - filled AS null_count",
+        "IF(is_continuous, NULL, different) AS distinct_count",
+        "IF(is_numeric, zeros, NULL) AS zero_count",
+        "min_value",
+        "max_value",
+        "origin + try_divide(drift, filled) AS mean_value",
+        "sqrt(abs(try_divide(squares - try_divide(drift * drift, filled), filled - 1))) AS std_value",
+    )
 
 
 def estimate_distinct(rows: DataFrame, sketch_bits: int = 14) -> DataFrame:

@@ -18,7 +18,7 @@ from txnrisk.runtime import concurrently
 from txnrisk.schema import AMOUNT, BLOCKS, C_COLUMNS, CARD_CODES, D_COLUMNS, LABEL, V_COLUMNS
 from txnrisk.sources.outputs import Outputs
 from txnrisk.sources.tables import Tables
-from txnrisk.storage import materialize, scratch
+from txnrisk.storage import scratch
 
 # Dataset names and the tables behind them.
 RAW_DATASETS = {"transaction": "train_transaction", "identity": "train_identity"}
@@ -46,7 +46,7 @@ def profile_report(spark: SparkSession, data_dir: str, output: str | None = None
 
     def cleaned_columns() -> DataFrame:
         with scratch(labelled_facts(tables).drop(*BLOCKS)) as facts:
-            return materialize(profiling.summarize_columns(facts, continuous=RATIO_COLUMNS))
+            return profiling.summarize_columns(facts, continuous=RATIO_COLUMNS)
 
     steps = (partial(raw_report, "transaction"), partial(raw_report, "identity"), cleaned_columns)
     payments, devices, cleaned = concurrently(spark, steps)

@@ -82,10 +82,12 @@ def boosted_trees_submission(
     return _report(trained, max_rounds=F.lit(sizes.max_rounds))
 
 
-def kfold_boost_submission(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def kfold_boost_submission(
+    spark: SparkSession, data_dir: str, output: str | None = None, sizes: Sizes = TRIAL
+) -> DataFrame:
     """Train five boosted models on five folds and average them; kfold_boost/folds says how each did on its own."""
     experiment = _experiment(spark, data_dir, output)
-    trained = _submit(experiment, "kfold_boost")
+    trained = _submit(experiment, "kfold_boost", sizes)
     folds = [
         (fold, member.best_round, member.best.valid_log_loss, member.best.valid_error)
         for fold, member in enumerate(trained.classifier.model.members)
@@ -161,10 +163,12 @@ def category_embeddings(spark: SparkSession, data_dir: str, output: str | None =
     return experiment.outputs.table("category_embeddings", fitted.model.embeddings(spark, fitted.features.categories))
 
 
-def out_of_fold_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def out_of_fold_scores(
+    spark: SparkSession, data_dir: str, output: str | None = None, sizes: Sizes = TRIAL
+) -> DataFrame:
     """Cross-validate boosted trees: score each payment with features and a model that never saw its label."""
     with scratch(labelled_facts(Tables(spark, data_dir))) as facts:
-        scored = cross_validate(Classifier(fold_booster()), facts).select(KEY, LABEL, FOLD, SCORE)
+        scored = cross_validate(Classifier(fold_booster(sizes.fold_rounds)), facts).select(KEY, LABEL, FOLD, SCORE)
         scores = Outputs(spark, output).table("out_of_fold_scores", scored)
     return attach_to_groups(scores, roc_auc(scores, [FOLD]).selectExpr(FOLD, "auc AS fold_auc"), [FOLD])
 
