@@ -138,10 +138,15 @@ def active_slots(sizes: Sequence[int]) -> Column:
 
 def one_hot(sizes: Sequence[int], element_type: str = "double") -> Column:
     """Dense one-hot encoding of ``codes``: 0 or 1 for every slot."""
-    # For each slot, the column and the code that set it. The optimizer folds this into one literal.
-    meanings = [{"place": place, "code": code} for place, size in enumerate(sizes) for code in range(size)]
-    slots = constant(meanings, "array<struct<place:int,code:int>>")
-    return F.transform(slots, lambda slot: (F.get(CODES, slot["place"]) == slot["code"]).cast(element_type))
+    # Each column's slots are a window on a constant array with a single 1, which an unseen value's window misses.
+    # The codes are an argument and are not named inside the lambda, where their lookup would be repeated per slot.
+    strips = [{"size": size, "digits": [0] * size + [1] + [0] * size} for size in sizes]
+    windows = F.zip_with(
+        CODES,
+        constant(strips, f"array<struct<size:int,digits:array<{element_type}>>>"),
+        lambda code, strip: F.slice(strip["digits"], strip["size"] + 1 - code, strip["size"]),
+    )
+    return F.flatten(windows)
 
 
 def label_code(code: Column) -> Column:

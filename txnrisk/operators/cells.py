@@ -44,26 +44,23 @@ def named(by_position: DataFrame, columns: Sequence[str]) -> DataFrame:
     return by_position.withColumn("position", name_at(columns)).withColumnRenamed("position", "column_name")
 
 
-def per_column(
-    rows: DataFrame, columns: Sequence[str], sql_type: str = "double", each: str = "{0}", **measures: Column
-) -> DataFrame:
-    """One row per ``column_name`` with the given aggregates of ``value``. An empty table gives no rows."""
+def per_column(rows: DataFrame, columns: Sequence[str], sql_type: str = "double", /, **measures: Column) -> DataFrame:
+    """For each ``column_name`` that has a value, its ``value_count`` and the given aggregates of ``value``."""
     aggregates = (measure.alias(name) for name, measure in measures.items())
-    return named(cells(rows, columns, sql_type, each=each).groupBy("position").agg(*aggregates), columns)
+    values = cells(rows, columns, sql_type).where("value IS NOT NULL")
+    return named(values.groupBy("position").agg(F.count("*").alias("value_count"), *aggregates), columns)
 
 
 def column_statistics(
-    rows: DataFrame, columns: Sequence[str], sql_type: str = "double", **measures: Column
+    rows: DataFrame, columns: Sequence[str], sql_type: str = "double", /, **measures: Column
 ) -> dict[str, Row]:
-    """The aggregates of each column that has a value, by name and in the order of ``columns``."""
-    summary = per_column(rows, columns, sql_type, value_count=F.count("value"), **measures)
-    found = {row.column_name: row for row in summary.collect() if row.value_count}
+    """The rows of ``per_column`` by name, in the order of ``columns``."""
+    found = {row.column_name: row for row in per_column(rows, columns, sql_type, **measures).collect()}
     return {name: found[name] for name in columns if name in found}
 
 
 def null_counts(rows: DataFrame) -> tuple[int, dict[str, int]]:
     """The number of rows, and each column's number of nulls."""
-    measures = {"total": F.count("*"), "nulls": F.count_if("value")}
-    counted = per_column(rows, rows.columns, "boolean", "{0} IS NULL", **measures).collect()
-    nulls = dict.fromkeys(rows.columns, 0) | {row.column_name: row.nulls for row in counted}
-    return counted[0].total if counted else 0, nulls
+    nulls = cells(rows, rows.columns, "boolean", each="{0} IS NULL").where("value")
+    counted = dict(nulls.groupBy("position").count().collect())
+    return rows.count(), {name: counted.get(position, 0) for position, name in enumerate(rows.columns)}

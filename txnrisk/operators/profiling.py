@@ -98,19 +98,17 @@ def estimate_distinct(rows: DataFrame, sketch_bits: int = 14) -> DataFrame:
     The estimate is exact up to that many values, has a standard error of 0.8% beyond, and does not depend on the
     order or the repetition of rows.
     """
-    estimate = F.theta_sketch_estimate(F.theta_sketch_agg("value", sketch_bits))
-    hashed = "nvl2({0}, xxhash64({0}), NULL)"
-    return per_column(rows, rows.columns, "bigint", hashed, value_count=F.count("value"), distinct_estimate=estimate)
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64("value"), sketch_bits))
+    groups = _by_cell_type(rows, rows.columns).items()
+    found = (per_column(rows, columns, cell_type, distinct_estimate=estimate) for cell_type, columns in groups)
+    names = small_table(rows.sparkSession, zip(rows.columns), "column_name string")
+    return names.join(reduce(DataFrame.union, found), "column_name", "left").fillna(0)
 
 
 def estimate_quantiles(rows: DataFrame, percents: Sequence[int] = PERCENTS, accuracy: int = 2000) -> DataFrame:
     """For each floating column that has values and each percent, a value whose rank is off by 1/accuracy at most."""
-    sketched = per_column(
-        rows,
-        columns_of_type(rows, *FLOATING_TYPES),
-        value_count=F.count("value"),
-        estimates=F.percentile_approx("value", [percent / 100 for percent in percents], accuracy),
-    )
+    estimates = F.percentile_approx("value", [percent / 100 for percent in percents], accuracy)
+    sketched = per_column(rows, columns_of_type(rows, *FLOATING_TYPES), estimates=estimates)
     percent = F.get(constant(list(percents), "array<int>"), "place").alias("percent")
     exploded = sketched.select("*", F.posexplode("estimates").alias("place", "estimate"))
     return exploded.select("column_name", percent, "value_count", "estimate")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -66,11 +67,14 @@ class Standardizer(Stored, Estimator):
     columns: Sequence[str]
 
     def _fit(self, rows: DataFrame) -> StandardizerModel:
-        deviation = F.sqrt(F.var_pop("value") * F.count("value") / F.count("*"))
-        found = column_statistics(rows, self.columns, mean=_mean(), scale=F.when(~_is_constant(), deviation))
+        squares = F.when(_is_constant(), 0.0).otherwise(F.var_pop("value") * F.count("value"))
+        # A column without gaps counts the rows in the same pass.
+        counted = rows.withColumn("_row", F.lit(1))
+        found = column_statistics(counted, [*self.columns, "_row"], mean=_mean(), squares=squares)
+        row_count = found.pop("_row").value_count if found else 0
         return StandardizerModel(
             means={name: column.mean for name, column in found.items()},
-            scales={name: column.scale or 1.0 for name, column in found.items()},
+            scales={name: math.sqrt(column.squares / row_count) or 1.0 for name, column in found.items()},
             empty_columns=[name for name in self.columns if name not in found],
         )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -176,12 +177,13 @@ def feature_matrix(spark: SparkSession, data_dir: str, output: str | None = None
 def embedding_feature_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The neural model's inputs for later payments: one-hot slots, codes of the many-valued categories, numbers."""
     model, encoded = _encode_unlabelled(Tables(spark, data_dir), Outputs(spark, output))
-    columns, sizes = model.categories.columns, model.categories.sizes
-    places = [place for place, size in enumerate(sizes) if size > FEW_VALUES]
+    sizes = model.categories.sizes
+    is_coded = [size > FEW_VALUES for size in sizes]
+    codes = F.filter(CODES, lambda _, place: F.get(constant(is_coded, "array<boolean>"), place))
     return encoded.select(
         KEY,
         one_hot(sizes, "int").alias("one_hot"),
-        constant([columns[place] for place in places], "array<string>").alias("coded_columns"),
-        F.transform(constant(places, "array<int>"), lambda place: label_code(F.get(CODES, place))).alias("codes"),
+        constant(list(compress(model.categories.columns, is_coded)), "array<string>").alias("coded_columns"),
+        F.transform(codes, label_code).alias("codes"),
         F.col(NUMBERS).alias("numeric_features"),
     )

@@ -16,8 +16,10 @@ SELECT dataset, column_name, IF(column_type IN ('VARCHAR', 'BOOLEAN'), 'categori
     CASE WHEN contains(column_name, '_to_') THEN NULL WHEN column_type = 'DOUBLE' THEN count(DISTINCT number)
         ELSE count(DISTINCT value) END AS distinct_count,
     IF(kind = 'numeric', count(*) FILTER (number = 0), NULL) AS zero_count,
-    min(number) AS min_value, max(number) AS max_value, avg(number) AS mean_value, stddev_samp(number) AS std_value
-FROM ({_RAW_CELLS} UNION ALL SELECT 'joined', * FROM {cells(LABELLED_FACTS)})
+    min(number) AS min_value, max(number) AS max_value, avg(number) AS mean_value, stddev_samp(centred) AS std_value
+FROM (
+    SELECT *, number - avg(number) OVER (PARTITION BY dataset, column_name) AS centred
+    FROM ({_RAW_CELLS} UNION ALL SELECT 'joined', * FROM {cells(LABELLED_FACTS)}))
 GROUP BY dataset, column_name, column_type"""
 
 PROFILE_TOP_VALUES = f"""
