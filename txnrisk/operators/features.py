@@ -18,7 +18,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions.wide import array_of, pack, quoted
+from txnrisk.functions.wide import pack, quoted, unpack
 from txnrisk.operators.cards import CardCounts, CardCountsModel, card_feature_names
 from txnrisk.operators.categories import CODES, CategoryIndexer, CategoryIndexerModel, category_sizes, one_hot
 from txnrisk.operators.pca import BlockPCA, BlockPCAModel
@@ -102,10 +102,12 @@ class FeatureExtractorModel(Stored, Model):
     def _transform(self, rows: DataFrame) -> DataFrame:
         rows = pack(rows, BLOCKS)
         passed = [quoted(name) for name in rows.columns if name not in self.inputs]
-        # The blocks are compressed first, so that a lookup that has to shuffle moves narrow rows.
-        narrow = rows.withColumn("_components", F.concat(self.v_block.scores(), self.d_block.scores())).drop(*BLOCKS)
-        encoded = self.categories.transform(self.scaler.transform(self.cards.transform(narrow)))
-        numbers = F.concat(array_of(self.scaler.means), "_components")
+        components = F.concat(self.v_block.scores(), self.d_block.scores())
+        coded = self.categories.transform(rows.withColumn("_components", components).drop(*BLOCKS))
+        # All else is reduced to three short arrays before the card lookups, which may have to shuffle the rows.
+        plain = {"_plain": [name for name in self.scaler.means if name in self.inputs]}
+        encoded = unpack(self.cards.transform(pack(coded, plain)), plain)
+        numbers = F.concat(self.scaler.as_array(), "_components")
         return encoded.select(*passed, CODES, numbers.alias(NUMBERS, metadata={"width": len(self.number_slots())}))
 
 

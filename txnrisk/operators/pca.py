@@ -19,6 +19,9 @@ from txnrisk.operators.summaries import as_lists, as_matrix
 
 DEFAULT_VARIANCE_SHARE = 0.98
 
+# The last bits of a matrix product depend on a row's place in its batch. Rounding gives equal rows equal scores.
+_DECIMALS = 10
+
 
 @dataclass
 class BlockPCA(Stored, Estimator):
@@ -88,7 +91,7 @@ class BlockPCAModel(Stored, Model):
         def project(values: pa.Array) -> pa.Array:
             centred = as_matrix(values) - means
             centred[np.isnan(centred)] = 0.0
-            return as_lists(centred @ projection)
+            return as_lists((centred @ projection).round(_DECIMALS))
 
         return F.arrow_udf(project, "array<double>")(self.block)
 

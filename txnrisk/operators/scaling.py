@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.wide import array_of, constant, quoted
 from txnrisk.operators.cells import column_statistics
-from txnrisk.operators.selection import replace_columns
 from txnrisk.operators.stage import Stored
 
 
@@ -87,9 +86,19 @@ class StandardizerModel(Stored, Model):
     scales: dict[str, float]
     empty_columns: list[str]
 
+    def as_array(self) -> Column:
+        """The standardised values of the columns that had any in training, as one array."""
+        fitted = [{"mean": mean, "scale": self.scales[name]} for name, mean in self.means.items()]
+        return F.zip_with(
+            array_of(self.means),
+            constant(fitted, "array<struct<mean:double,scale:double>>"),
+            lambda value, column: _standardised(value, column["mean"], column["scale"]),
+        )
+
     def _transform(self, rows: DataFrame) -> DataFrame:
-        scaled = {
-            name: f"coalesce(({quoted(name)} - {mean!r}D) / {self.scales[name]!r}D, 0D)"
-            for name, mean in self.means.items()
-        }
-        return replace_columns(rows, scaled | dict.fromkeys(self.empty_columns, "CAST(NULL AS double)"))
+        scaled = {name: _standardised(rows[quoted(name)], mean, self.scales[name]) for name, mean in self.means.items()}
+        return rows.withColumns(scaled | dict.fromkeys(self.empty_columns, F.lit(None).cast("double")))
+
+
+def _standardised(value: Column, mean: Column | float, scale: Column | float) -> Column:
+    return F.coalesce((value - mean) / scale, F.lit(0.0))

@@ -57,9 +57,12 @@ def spread(rows: DataFrame, source: DataFrame, *unique_key: str) -> DataFrame:
 
     A large table has enough splits already and is left where it is.
     """
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(source)
-    tasks = min(cores, size // _MIN_TASK_BYTES)
-    return rows.repartition(tasks, *unique_key) if tasks > 1 and size < cores * _SMALL_INPUT_BYTES_PER_CORE else rows
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(source) // _MIN_TASK_BYTES)
+    return rows.repartition(tasks, *unique_key) if tasks > 1 and _is_small(source) else rows
+
+
+def _is_small(source: DataFrame) -> bool:
+    return estimated_bytes(source) < source.sparkSession.sparkContext.defaultParallelism * _SMALL_INPUT_BYTES_PER_CORE
 
 
 @contextmanager
@@ -71,13 +74,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]], at_once: int = _MAX_CONCURRENT_JOBS) -> list[T]:
     """Submit the Spark jobs of independent steps side by side, and return the steps' results in order."""
-    with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
 
 
+def fit_members(source: DataFrame, fits: Iterable[Callable[[], T]]) -> list[T]:
+    """Run the fits of an ensemble's members, which all learn from the stored table ``source``.
+
+    On a small table they run side by side to fill the cores. On a large one a single fit does that and caches its
+    own copy of the rows, so only two overlap, each filling the other's pauses.
+    """
+    return concurrently(source.sparkSession, fits, _MAX_CONCURRENT_JOBS if _is_small(source) else 2)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A report of bounded size, such as one row per column or per epoch, as a DataFrame that needs no tasks."""
     struct = StructType.fromDDL(schema)
