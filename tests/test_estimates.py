@@ -21,6 +21,22 @@ def test_correlations_use_the_rows_that_each_pair_shares(spark, odd_dir):
     np.testing.assert_allclose(result.correlation, numbers.corr().to_numpy()[pairs], atol=1e-9)
 
 
+def test_alerts(spark, odd_dir):
+    rows = table(odd_dir, "train_transaction")
+    numbers, distinct, missing = rows.select_dtypes("number").sort_index(axis=1), rows.nunique(), rows.isna().mean()
+    expected = {
+        "constant": distinct == 1,
+        "empty": missing == 1,
+        "mostly_missing": missing.between(0.5, 1, inclusive="neither"),
+        "mostly_zero": (numbers == 0).sum() / numbers.count() > 0.9,
+        "high_cardinality": rows.select_dtypes("object").nunique() > 50,
+        "unique": distinct == len(rows),
+        "redundant": pd.Series(np.triu(numbers.corr().abs() > 0.9, 1).any(axis=0), numbers.columns),
+    }
+    raised = [(name, alert) for alert, flags in expected.items() for name in flags.index[flags]]
+    assert sorted(profiling.profile_alerts(spark, odd_dir).select("column_name", "alert").collect()) == sorted(raised)
+
+
 def test_rank_correlations_without_a_complete_row_are_null(spark):
     rows = small_table(spark, [(1.0, None), (None, 2.0)], "a double, b double")
     assert rank_correlations(rows, ["b", "a"]).collect() == [("a", "b", 0, None)]

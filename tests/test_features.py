@@ -32,20 +32,21 @@ def one_hot(train, later):
     return np.column_stack([found[name] == value for name in known for value in sorted(set(known[name]))])
 
 
+def plain_numbers(train, rows):
+    counted = {}
+    for name in CARD_CODES:
+        count = rows[name].map(train[name].value_counts()).fillna(1)
+        frauds = rows[name].map(train[name][train.isfraud == 1].value_counts()).fillna(1)
+        counted |= {f"{name}_count": count, f"{name}_fraudcases": frauds, f"{name}_proportion": frauds / count}
+    plain = rows.select_dtypes("float64").drop(columns=[*CARD_CODES, *V_COLUMNS, *D_COLUMNS])
+    return plain.join(pd.DataFrame(counted)).sort_index(axis=1)
+
+
 def numbers(train, later):
-    def with_card_counts(rows):
-        counted = {}
-        for name in CARD_CODES:
-            count = rows[name].map(train[name].value_counts()).fillna(1)
-            frauds = rows[name].map(train[name][train.isfraud == 1].value_counts()).fillna(1)
-            counted |= {f"{name}_count": count, f"{name}_fraudcases": frauds, f"{name}_proportion": frauds / count}
-        plain = rows.select_dtypes("float64").drop(columns=[*CARD_CODES, *V_COLUMNS, *D_COLUMNS])
-        return plain.join(pd.DataFrame(counted)).sort_index(axis=1)
-
-    fitted = with_card_counts(train).dropna(axis=1, how="all")
+    fitted = plain_numbers(train, train).dropna(axis=1, how="all")
     means = fitted.mean()
     deviations = fitted.fillna(means).std(ddof=0).where(fitted.nunique() > 1, 1)
-    scaled = (with_card_counts(later)[means.index].fillna(means) - means) / deviations
+    scaled = (plain_numbers(train, later)[means.index].fillna(means) - means) / deviations
     blocks = [(list(V_COLUMNS), 10), (list(D_COLUMNS), 3)]
     scores = (principal_scores(train[names], later[names], count, whiten=True)[0] for names, count in blocks)
     return np.hstack([scaled, *scores])
@@ -72,6 +73,12 @@ def test_embedding_feature_matrix(spark, small_dir, facts):
     np.testing.assert_allclose(np.stack(result.numeric_features), numbers(*facts), atol=1e-7)
 
 
+def test_named_feature_table(spark, small_dir, facts):
+    train = facts[0]
+    expected = pd.concat([train.isfraud, categories(train), plain_numbers(train, train).astype(float)], axis=1)
+    pd.testing.assert_frame_equal(by_key(encoding.named_feature_table(spark, small_dir)), expected, rtol=1e-9)
+
+
 def test_columns_that_are_too_empty_are_left_out_of_every_branch(spark, facts, tmp_path):
     train = facts[0].head(300)
     train.to_parquet(tmp_path / "named.parquet")
@@ -97,8 +104,10 @@ def test_stages_are_saved_and_loaded_inside_a_spark_pipeline(spark, tmp_path):
     assert sorted(loaded.transform(rows).collect()) == [([0], 1.0), ([1], -1.0)]
 
 
-def test_loading_a_stage_as_another_kind_fails(spark, tmp_path):
+def test_a_saved_stage_is_neither_replaced_unasked_nor_loaded_as_another_kind(spark, tmp_path):
     CountCapper().save(str(tmp_path / "stage"))
+    with pytest.raises(FileExistsError):
+        CountCapper().save(str(tmp_path / "stage"))
     with pytest.raises(TypeError, match="CountCapper"):
         StandardizerModel.load(str(tmp_path / "stage"))
 

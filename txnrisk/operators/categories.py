@@ -15,7 +15,7 @@ from txnrisk.functions.wide import array_of, constant, quoted
 from txnrisk.operators.cells import cells, named
 from txnrisk.operators.lookup import Dictionaries, Lookup, attach
 from txnrisk.operators.ordering import number_rows
-from txnrisk.operators.selection import columns_of_type
+from txnrisk.operators.selection import columns_of_type, replace_columns
 from txnrisk.operators.stage import Stored
 from txnrisk.runtime import small_table
 from txnrisk.schema import KEY
@@ -46,6 +46,11 @@ def category_cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]
     return cells(rows, columns, "string", keep).withColumn("value", F.expr(_AS_CATEGORY.format("value")))
 
 
+def fill_categories(rows: DataFrame) -> DataFrame:
+    """Turn every category column into text without nulls, in place."""
+    return replace_columns(rows, {name: _AS_CATEGORY.format(quoted(name)) for name in category_columns(rows)})
+
+
 @dataclass
 class CategoryIndexer(Stored, Estimator):
     """Numbers each column's distinct values from 0, and keeps the columns that have more than ``more_than``.

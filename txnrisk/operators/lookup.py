@@ -53,7 +53,7 @@ def attach(rows: DataFrame, *lookups: Lookup, row_key: str = KEY) -> DataFrame:
         if lookup.fits_broadcast():
             joined = joined.join(F.broadcast(entries), lookup.probe == F.col("_entry"), "left").drop("_entry")
         else:
-            joined = _salted_join(joined, lookup.probe, entries, _hot_keys(rows, lookup.probe), identity)
+            joined = _salted_join(joined, lookup.probe, entries, _salts_needed(rows, lookup.probe), identity)
     return joined
 
 
@@ -63,28 +63,26 @@ def attach_to_groups(rows: DataFrame, per_group: DataFrame, groups: Sequence[str
     return attach(rows, Lookup(group_key(groups), entries))
 
 
-def _hot_keys(rows: DataFrame, probe: Column) -> DataFrame:
-    """Keys with more rows than one shuffle partition's share, and how many such shares each fills.
-
-    There are fewer of them than shuffle partitions, so they can be broadcast whatever the data.
-    """
+def _salts_needed(rows: DataFrame, probe: Column) -> DataFrame:
+    """Each key that the rows look for, and how many shuffle partitions its rows would fill."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(probe.alias("_hot")).count()
-    shares = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * partitions)
-    return F.broadcast(materialize(counts.select("_hot", shares.alias("_salts")).where("_salts > 1")))
+    counts = materialize(rows.groupBy(probe.alias("_key")).count())
+    share = max((counts.agg(F.sum("count")).first()[0] or 0) / partitions, 1)
+    return counts.select("_key", F.ceil(F.col("count") / share).alias("_salts"))
 
 
-def _salted_join(rows: DataFrame, probe: Column, entries: DataFrame, hot: DataFrame, identity: Column) -> DataFrame:
-    salts = F.coalesce("_salts", F.lit(1))
+def _salted_join(rows: DataFrame, probe: Column, entries: DataFrame, keys: DataFrame, identity: Column) -> DataFrame:
+    # There are fewer hot keys than shuffle partitions, so they can be broadcast whatever the data.
     salted_rows = (
-        rows.join(hot, probe.eqNullSafe(F.col("_hot")), "left")
-        .withColumn("_row_salt", F.pmod(identity, salts))
-        .drop("_hot", "_salts")
+        rows.join(F.broadcast(keys.where("_salts > 1")), probe.eqNullSafe(F.col("_key")), "left")
+        .withColumn("_row_salt", F.pmod(identity, F.coalesce("_salts", F.lit(1))))
+        .drop("_key", "_salts")
     )
+    # Only the entries that are looked for go on, so a small batch never shuffles a large dictionary.
     salted_entries = (
-        entries.join(hot, F.col("_entry") == F.col("_hot"), "left")
-        .withColumn("_entry_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        .drop("_hot", "_salts")
+        entries.join(keys, F.col("_entry") == F.col("_key"))
+        .withColumn("_entry_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+        .drop("_key", "_salts")
     )
     matches = (probe == F.col("_entry")) & (F.col("_row_salt") == F.col("_entry_salt"))
     return salted_rows.join(salted_entries.hint("merge"), matches, "left").drop("_entry", "_row_salt", "_entry_salt")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +19,22 @@ from txnrisk.operators.moments import Moments, block_moments
 from txnrisk.operators.ordering import running_totals
 from txnrisk.operators.selection import FLOATING_TYPES, INTEGER_TYPES, NUMERIC_TYPES, columns_of_type
 from txnrisk.operators.summaries import as_matrix, first_equal, first_equal_column, summarize
-from txnrisk.runtime import small_table
+from txnrisk.runtime import concurrently, small_table
 from txnrisk.schema import KEY, LABEL
 from txnrisk.storage import materialize, scratch
 
 PERCENTS = (5, 25, 50, 75, 95)
 
+# What a column is flagged for: a measure of its summary, and the values of that measure that raise the alert.
+ALERTS = {
+    "constant": ("distinct_count", "= 1"),
+    "empty": ("null_count / row_count", "= 1"),
+    "mostly_missing": ("nullif(null_count / row_count, 1)", "> 0.5"),
+    "mostly_zero": ("try_divide(zero_count, row_count - null_count)", "> 0.9"),
+    "high_cardinality": ("IF(kind = 'categorical', distinct_count, NULL)", "> 50"),
+    "unique": ("distinct_count / row_count", "= 1"),
+}
+
 
 def _by_cell_type(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     """The columns grouped by the one type that holds their values without loss."""
@@ -160,6 +170,24 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.sparkSession.createDataFrame(pa.table(pairs))
 
 
+def alerts(rows: DataFrame, max_correlation: float = 0.9) -> DataFrame:
+    """One row for each ``column_name`` and ``alert`` raised on it, with the ``measure`` that raised it.
+
+    Beside the ``ALERTS``, a numeric column is 'redundant' if it correlates by more than ``max_correlation`` with
+    one whose name comes earlier; ``related_column`` is the first such column.
+    """
+    steps = (partial(summarize_columns, rows), partial(correlations, rows, columns_of_type(rows, *NUMERIC_TYPES)))
+    summary, pairs = concurrently(rows.sparkSession, steps)
+    checks = ", ".join(f"'{name}', double({measure}), {measure} {limit}" for name, (measure, limit) in ALERTS.items())
+    checked = summary.selectExpr("column_name", f"stack({len(ALERTS)}, {checks}) AS (alert, measure, raised)")
+    redundant = (
+        pairs.where(F.abs("correlation") > max_correlation)
+        .groupBy(F.col("column_b").alias("column_name"), F.lit("redundant").alias("alert"))
+        .agg(F.min_by("correlation", "column_a").alias("measure"), F.min("column_a").alias("related_column"))
+    )
+    return checked.where("raised").drop("raised").unionByName(redundant, allowMissingColumns=True)
+
+
 def rank_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Spearman's ``correlation`` for each pair of columns, over the ``complete_rows`` that have all of them.
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from txnrisk.runtime import concurrently
-from txnrisk.storage import read_text, write_text
+from txnrisk.storage import is_file, read_text, write_text
 
 # A stage's folder gets this file last, so a save that was cut short cannot be loaded.
 METADATA = "metadata"
@@ -58,9 +58,11 @@ class _Writer(MLWriter):
         self._stage = stage
 
     def saveImpl(self, path: str) -> None:
+        spark = self.sparkSession
+        if is_file(spark, f"{path}/{METADATA}"):
+            raise FileExistsError(f"{path} holds a stage already; use write().overwrite() to replace it")
         parts: list[Callable[[str], None]] = []
         document = json.dumps(self._describe(self._stage, parts))
-        spark = self.sparkSession
         concurrently(spark, (partial(write, f"{path}/parts/{number}") for number, write in enumerate(parts)))
         write_text(spark, f"{path}/{METADATA}", document)
 

@@ -16,6 +16,8 @@ from txnrisk.operators.categories import (
     UNSEEN,
     CategoryIndexer,
     active_slots,
+    category_columns,
+    fill_categories,
     label_code,
     one_hot,
     plan_embeddings,
@@ -24,10 +26,10 @@ from txnrisk.operators.cleaning import join_devices
 from txnrisk.operators.copies import drop_copies
 from txnrisk.operators.features import NUMBERS, FeatureExtractor, FeatureExtractorModel, dense_features
 from txnrisk.operators.scaling import MeanImputer, Standardizer
-from txnrisk.operators.selection import DropEmptyColumns, TypeNarrower, flag_columns
+from txnrisk.operators.selection import ColumnSelector, DropEmptyColumns, TypeNarrower, columns_of_type, flag_columns
 from txnrisk.plans.preparation import labelled_facts, unlabelled_facts
 from txnrisk.runtime import concurrently, small_table, spread
-from txnrisk.schema import ADDRESS_CODES, AMOUNT, CARD_CODES, DIST_COLUMNS, KEY, PLAIN_COUNTS, V_COLUMNS
+from txnrisk.schema import ADDRESS_CODES, AMOUNT, CARD_CODES, DIST_COLUMNS, KEY, LABEL, PLAIN_COUNTS, V_COLUMNS
 from txnrisk.sources.outputs import Outputs
 from txnrisk.sources.tables import Tables
 from txnrisk.storage import scratch
@@ -151,6 +153,20 @@ def standard_scale(spark: SparkSession, data_dir: str, output: str | None = None
     return model.transform(tables.unlabelled_payments(*SCALED_COLUMNS))
 
 
+def named_feature_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the labelled payments' features before encoding, for analysts and for learners that take named columns.
+
+    After the id and the label come the categories, as text without nulls, and then the numbers, unscaled and with
+    their gaps, where the card codes have given way to their counts. The anonymous V and D blocks are left out.
+    """
+    tables = Tables(spark, data_dir)
+    steps = (partial(labelled_facts, tables), lambda: CardCounts().fit(tables.labelled_payments()))
+    facts, cards = concurrently(spark, steps)
+    counted = cards.transform(facts).drop(*CARD_CODES)
+    selector = ColumnSelector([KEY, LABEL, *category_columns(counted), *sorted(columns_of_type(counted, "double"))])
+    return Outputs(spark, output).table("named_features", fill_categories(selector.transform(counted)))
+
+
 def _fit_features(tables: Tables) -> FeatureExtractorModel:
     with scratch(labelled_facts(tables)) as facts:
         return FeatureExtractor().fit(facts)

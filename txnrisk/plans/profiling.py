@@ -56,6 +56,11 @@ def profile_report(spark: SparkSession, data_dir: str, output: str | None = None
     return payments.union(devices).union(joined)
 
 
+def profile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the payment columns that are constant, empty, mostly missing or zero, key-like or redundant."""
+    return profiling.alerts(Tables(spark, data_dir).labelled_payments())
+
+
 def profile_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent values of every raw text column."""
     return _each(Tables(spark, data_dir), RAW_DATASETS, profiling.top_values)

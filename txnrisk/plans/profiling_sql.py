@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from txnrisk.plans.encoding_sql import cells
 from txnrisk.plans.preparation_sql import LABELLED_FACTS, UNLABELLED_FACTS, each
 from txnrisk.schema import C_COLUMNS, CARD_CODES
@@ -48,9 +50,11 @@ WITH ranks AS (
     SELECT id, column_name, rank() OVER (PARTITION BY column_name ORDER BY number)
         + (count(*) OVER (PARTITION BY column_name, number) - 1) / 2 AS mean_rank
     FROM {cells(_COMPLETE)} WHERE column_name <> 'transactionid')
-SELECT a.column_name AS column_a, b.column_name AS column_b, count(*) AS complete_rows,
+SELECT column_a, column_b, count(a.id) AS complete_rows,
     nullif(corr(a.mean_rank, b.mean_rank), 'NaN'::DOUBLE) AS correlation
-FROM ranks a JOIN ranks b ON a.id = b.id AND a.column_name < b.column_name GROUP BY ALL"""
+FROM (VALUES {each("{0}", combinations(sorted(_RANKED), 2))}) AS pairs(column_a, column_b)
+    LEFT JOIN (ranks a JOIN ranks b ON a.id = b.id) ON a.column_name = column_a AND b.column_name = column_b
+GROUP BY ALL"""
 
 PROFILE_MISSING_PATTERNS = f"""
 SELECT column_name, len(gaps) AS null_count, min(column_name) OVER (PARTITION BY gaps) AS group_leader,
