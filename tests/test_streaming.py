@@ -15,8 +15,10 @@ from txnrisk.models.catalog import Sizes
 from txnrisk.plans.loading_sql import latest_lines
 from txnrisk.schema import PAYMENTS
 from txnrisk.sources.outputs import Outputs
+from txnrisk.storage import is_file, materialize
 from txnrisk.streaming import matching, results_sql, scoring, statistics
 from txnrisk.streaming.files import upsert_payment_files
+from txnrisk.streaming.runner import Pace, run_stream
 from txnrisk.streaming.sinks import AppendTable, UpsertTable
 
 LABELLED = ["train_transaction"]
@@ -57,7 +59,7 @@ def in_three_batches(spark, job, source, streamed, tmp_path, **options):
             pq.write_table(rows.take(picked), folder / f"{name}.parquet" / f"{third}.parquet")
 
     def run():
-        return job(spark, str(folder), str(tmp_path / "out"), files_per_batch=1, **options)
+        return job(spark, str(folder), str(tmp_path / "out"), Pace(files_per_batch=1), **options)
 
     deliver(0)
     run()
@@ -114,6 +116,23 @@ def test_the_greatest_file_name_wins_although_it_arrives_first(spark, odd_dir, t
     assert_matches_sql(run().selectExpr(*columns), odd_dir, expected)
 
 
+def test_a_running_stream_picks_up_later_files_and_removes_each_batchs_scratch_tables(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "first.txt").write_text("first")
+    scratch_files = []
+
+    def write_batch(batch, batch_id):
+        if batch_id:
+            raise OSError(f"made-up failure at the {batch.first().value} file")
+        scratch_files.extend(materialize(batch).inputFiles())
+        (tmp_path / "in" / "second.txt").write_text("second")
+
+    arriving, outputs = spark.readStream.text(str(tmp_path / "in")), Outputs(spark, str(tmp_path / "out"))
+    with pytest.raises(StreamingQueryException, match="at the second file"):
+        run_stream(arriving, write_batch, outputs, Pace(every="100 milliseconds"))
+    assert [is_file(spark, file) for file in scratch_files] == [False]
+
+
 def test_snapshots_replace_the_batches_before_them_without_changing_the_table(spark, tmp_path):
     sums = UpsertTable(
         Outputs(spark, str(tmp_path)), "sums", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), min_batches=2

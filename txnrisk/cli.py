@@ -6,9 +6,11 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnrisk.functions.payments import PRIVATE_MAIL_DOMAIN
 from txnrisk.models.catalog import DEFAULT_FAMILY, FULL, TRIAL, families
 from txnrisk.plans import components, encoding, evaluation, loading, preparation, profiling, splitting, training
 from txnrisk.plans.from_files import score_files, train_from_files
@@ -17,6 +19,7 @@ from txnrisk.sources.outputs import Outputs
 from txnrisk.sources.tables import Tables
 from txnrisk.streaming import matching, scoring, statistics
 from txnrisk.streaming.files import upsert_payment_files
+from txnrisk.streaming.runner import Pace
 
 _BATCH_MODULES = (loading, preparation, splitting, encoding, components, training, evaluation, profiling)
 _STREAM_MODULES = (matching, statistics, scoring)
@@ -34,7 +37,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _train(spark: SparkSession, given: argparse.Namespace) -> None:
-    lists, sizes = Tables(spark, given.lists).watch_lists(), _SIZES[given.size]
+    lists = replace(Tables(spark, given.lists).watch_lists(), private_domain=given.private_domain)
+    sizes = _SIZES[given.size]
     scores = train_from_files(spark, given.payments, given.devices, lists, given.output, given.models, sizes)
     scores.groupBy("model", "holdout_auc").count().show(truncate=False)
 
@@ -44,11 +48,13 @@ def _score(spark: SparkSession, given: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, given: argparse.Namespace) -> None:
-    print(upsert_payment_files(spark, given.landing, given.output).count(), "payments in the table")
+    payments = upsert_payment_files(spark, given.landing, given.output, Pace(every=given.every))
+    print(payments.count(), "payments in the table")
 
 
 def _run(spark: SparkSession, given: argparse.Namespace) -> None:
-    job, offered = jobs()[given.job], {"output": given.output, "sizes": _SIZES[given.size]}
+    job = jobs()[given.job]
+    offered = {"output": given.output, "sizes": _SIZES[given.size], "pace": Pace(every=given.every)}
     options = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
     Outputs(spark, given.output).table("result", job(spark, given.data_dir, **options)).show()
 
@@ -70,16 +76,20 @@ def _parser() -> argparse.ArgumentParser:
         reader.add_argument("--payments", required=True, help="transaction CSV file, folder or pattern")
         reader.add_argument("--devices", required=True, help="identity CSV file, folder or pattern")
     train.add_argument("--lists", required=True, help="folder with the four watch lists")
+    train.add_argument("--private-domain", default=PRIVATE_MAIL_DOMAIN, help="the private-mail service to flag")
     train.add_argument("--models", nargs="+", choices=list(families()), default=[DEFAULT_FAMILY])
     train.add_argument("--size", choices=_SIZES, default="full")
     score.add_argument("--scorer", required=True, help="the folder MODEL/scorer that training wrote")
 
-    command("load", _load, "upsert the payment files that are new in a folder").add_argument("landing")
+    load = command("load", _load, "upsert the payment files that are new in a folder")
+    load.add_argument("landing")
 
     run = command("run", _run, "run one job and write what it returns to the table 'result'")
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("data_dir")
     run.add_argument("--size", choices=_SIZES, default="trial")
+    for streamer in (load, run):
+        streamer.add_argument("--every", help="keep a stream running and look for input this often, as in '1 minute'")
     return parser
 
 

@@ -11,9 +11,6 @@ from txnrisk.operators.copies import drop_copies
 from txnrisk.schema import KEY, LABEL, PAYMENTS, MissingColumnsError
 from txnrisk.storage import is_file
 
-# Bounds a micro-batch, so that a stream that is far behind keeps the progress it makes.
-FILES_PER_BATCH = 10_000
-
 # The watch lists and their columns.
 _LIST_SCHEMAS = {
     "email_providers": "email_domain string, provider string",
@@ -38,7 +35,7 @@ class Tables:
         reader = self.spark.read.schema(_LIST_SCHEMAS[name]) if name in _LIST_SCHEMAS else self.spark.read
         return reader.parquet(self.path(name))
 
-    def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table as a stream that takes up its files, and any that are added later, a batch at a time."""
         path = self.path(name)
         if is_file(self.spark, path):

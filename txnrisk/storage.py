@@ -5,13 +5,16 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 # The file that Spark leaves in a table's folder once the table is complete.
 SUCCESS = "_SUCCESS"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only local mode may leave that unset."""
@@ -34,27 +37,36 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table in the shared folder, and read from there.
 
     This cuts the lineage, survives lost executors, lets later passes read single columns and gives the
-    optimizer a real size. The scratch table is removed when the application ends.
+    optimizer a real size. The table is removed with the ``scratch_scope`` around it, or when the application ends.
     """
-    return _write_scratch(rows, fresh_folder(rows.sparkSession, "scratch"))
+    return _write_scratch(rows, _scope.get())
 
 
 @contextmanager
 def scratch(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, for a large table that is needed only inside the ``with`` block."""
-    path = fresh_folder(rows.sparkSession, "scratch")
-    try:
-        yield _write_scratch(rows, path)
-    finally:
-        file_system, location = _locate(rows.sparkSession, path)
-        file_system.delete(location, True)
-
-
-def _write_scratch(rows: DataFrame, new_path: str) -> DataFrame:
-    rows.write.parquet(new_path)
-    file_system, location = _locate(rows.sparkSession, new_path)
-    file_system.deleteOnExit(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(new_path)
+    with ExitStack() as owner:
+        yield _write_scratch(rows, owner)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what this thread materializes inside the ``with`` block, so that a long-lived stream piles nothing up."""
+    with ExitStack() as owner:
+        owner.callback(_scope.reset, _scope.set(owner))
+        yield
+
+
+def _write_scratch(rows: DataFrame, owner: ExitStack | None) -> DataFrame:
+    spark = rows.sparkSession
+    path = fresh_folder(spark, "scratch")
+    rows.write.parquet(path)
+    file_system, location = _locate(spark, path)
+    if owner is None:
+        file_system.deleteOnExit(location)
+    else:
+        owner.callback(file_system.delete, location, True)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

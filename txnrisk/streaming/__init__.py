@@ -1,6 +1,6 @@
 """Jobs that keep tables up to date as payments arrive, with Structured Streaming.
 
-A job works off whatever has arrived, stops and returns its table. Run it again with the same ``output`` folder
-and it resumes from its checkpoint there. No row is dropped for being late, so there are no watermarks, and the
-result does not depend on how the input was cut into batches or in which order it came.
+A job works off whatever has arrived, stops and returns its table, unless its ``pace`` says to keep running. Run it
+again with the same ``output`` folder and it resumes from its checkpoint there. No row is dropped for being late, so
+there are no watermarks, and the result does not depend on how the input was cut into batches or ordered.
 """

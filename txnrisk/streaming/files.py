@@ -9,8 +9,7 @@ from txnrisk.functions.wide import unpack
 from txnrisk.schema import KEY, PAYMENTS
 from txnrisk.sources.deliveries import DELIVERY_ORDER, Delivery, load, with_origin
 from txnrisk.sources.outputs import Outputs
-from txnrisk.sources.tables import FILES_PER_BATCH
-from txnrisk.streaming.runner import catch_up
+from txnrisk.streaming.runner import CATCH_UP, Pace, run_stream
 from txnrisk.streaming.sinks import BATCH_ID, UpsertTable
 
 DELIVERIES = "deliveries"
@@ -24,7 +23,7 @@ def _latest_delivery(rows: DataFrame) -> DataFrame:
 
 
 def upsert_payment_files(
-    spark: SparkSession, landing: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, landing: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Load the files named transaction_* that are new in the folder ``landing``, and return the whole table.
 
@@ -40,6 +39,6 @@ def upsert_payment_files(
             loaded = load(delivery, PAYMENTS, Outputs(spark, outputs.path(f"loads/{BATCH_ID}={batch_id}")))
         table.write(_latest_delivery(loaded.rows.withColumn(DELIVERIES, F.lit(1))), batch_id)
 
-    arriving = with_origin(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(landing))
-    catch_up(arriving.where(F.col("file_name").startswith(f"{PAYMENTS.kind}_")), load_batch, outputs)
+    arriving = with_origin(spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch).text(landing))
+    run_stream(arriving.where(F.col("file_name").startswith(f"{PAYMENTS.kind}_")), load_batch, outputs, pace)
     return unpack(table.read(), PAYMENTS.arrays)

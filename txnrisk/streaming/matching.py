@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from txnrisk.functions.devices import platform_code
 from txnrisk.schema import AMOUNT, KEY, SECONDS
 from txnrisk.sources.outputs import Outputs
-from txnrisk.sources.tables import FILES_PER_BATCH, Tables
-from txnrisk.streaming.runner import catch_up
+from txnrisk.sources.tables import Tables
+from txnrisk.streaming.runner import CATCH_UP, Pace, run_stream
 from txnrisk.streaming.sinks import UpsertTable, last_batch_wins
 
 
@@ -28,13 +28,13 @@ def match_devices(payments: DataFrame, devices: DataFrame) -> DataFrame:
 
 
 def stream_identity_join(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Maintain a table of the arriving payments with the device type, browser and platform of their records."""
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output)
-    payments = tables.stream("test_transaction", files_per_batch).select(KEY, SECONDS, AMOUNT)
+    payments = tables.stream("test_transaction", pace.files_per_batch).select(KEY, SECONDS, AMOUNT)
     platform = platform_code(F.col("id_30")).alias("platform")
-    devices = tables.stream("test_identity", files_per_batch).select(KEY, "devicetype", "id_31", platform)
+    devices = tables.stream("test_identity", pace.files_per_batch).select(KEY, "devicetype", "id_31", platform)
     table = UpsertTable(outputs, "matched_payments", last_batch_wins(KEY))
-    catch_up(match_devices(payments, devices), table.write, outputs)
+    run_stream(match_devices(payments, devices), table.write, outputs, pace)
     return table.read()

@@ -1,8 +1,9 @@
-"""Run a stream to the end of its present input, and drop repeated deliveries from it."""
+"""Run a stream batch by batch, and drop repeated deliveries from it."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from txnrisk.runtime import default_settings
 from txnrisk.schema import KEY
 from txnrisk.sources.outputs import Outputs
+from txnrisk.storage import scratch_scope
 
 # State that is kept for each payment or card outgrows the heap, so it lives on disk and only its changes are saved.
 _STATE_SETTINGS = {
@@ -21,12 +23,34 @@ _STATE_SETTINGS = {
 }
 
 
-def catch_up(stream: DataFrame, write_batch: Callable[[DataFrame, int], None], outputs: Outputs) -> None:
-    """Hand the new or changed rows of each waiting micro-batch to ``write_batch``, then stop.
+@dataclass(frozen=True)
+class Pace:
+    """How a stream takes its input.
+
+    ``files_per_batch`` bounds a micro-batch, so that a stream that is far behind keeps the progress it makes. With
+    ``every``, an interval such as '1 minute', the stream looks for new files until it is stopped. Without, it stops
+    once it has caught up.
+    """
+
+    files_per_batch: int = 10_000
+    every: str | None = None
+
+
+CATCH_UP = Pace()
+
+
+def run_stream(stream: DataFrame, write_batch: Callable[[DataFrame, int], None], outputs: Outputs, pace: Pace) -> None:
+    """Hand the new or changed rows of each micro-batch to ``write_batch``, and return when the stream has stopped.
 
     After a failure the last batch comes again under the same id, so ``write_batch`` must replace and not append.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(availableNow=True)
+
+    def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            write_batch(batch, batch_id)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(write_and_tidy)
+    writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
     with default_settings(outputs.spark, _STATE_SETTINGS):
         query = writer.option("checkpointLocation", outputs.path("checkpoint")).start()
     try:

@@ -9,8 +9,8 @@ from txnrisk.operators.cards import count_cards
 from txnrisk.operators.ratios import sample_deviation
 from txnrisk.schema import AMOUNT, KEY, SECONDS
 from txnrisk.sources.outputs import Outputs
-from txnrisk.sources.tables import FILES_PER_BATCH, Tables
-from txnrisk.streaming.runner import catch_up, first_deliveries
+from txnrisk.sources.tables import Tables
+from txnrisk.streaming.runner import CATCH_UP, Pace, first_deliveries, run_stream
 from txnrisk.streaming.sinks import UpsertTable, last_batch_wins
 
 _GROUP = ("group_column", "group_number", "group_text")
@@ -18,26 +18,26 @@ _MEMBERSHIPS = f"stack(3, 'card1', card1, '', 'card4', 0D, card4, 'addr1', addr1
 
 
 def stream_card_count_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Maintain each card code's payments, frauds and latest payment time as labelled payments arrive."""
     outputs = Outputs(spark, output)
-    arriving = Tables(spark, data_dir).stream("train_transaction", files_per_batch)
+    arriving = Tables(spark, data_dir).stream("train_transaction", pace.files_per_batch)
     counts = count_cards(arriving, keep=[SECONDS], last_seen=F.max(SECONDS))
     table = UpsertTable(outputs, "card_counts", last_batch_wins("card_column", "card_value"))
-    catch_up(counts.withColumnRenamed("column_name", "card_column"), table.write, outputs)
+    run_stream(counts.withColumnRenamed("column_name", "card_column"), table.write, outputs, pace)
     return table.read()
 
 
 def stream_group_statistics(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Maintain the mean and deviation of amount and d15 for each card, card network and billing region.
 
     A group is named by ``group_column`` and, by that column's type, either ``group_number`` or ``group_text``.
     """
     outputs = Outputs(spark, output)
-    arriving = Tables(spark, data_dir).stream("test_transaction", files_per_batch)
+    arriving = Tables(spark, data_dir).stream("test_transaction", pace.files_per_batch)
     payments = first_deliveries(arriving.select(KEY, AMOUNT, "d15", "card1", "card4", "addr1"))
     statistics = (
         payments.selectExpr(AMOUNT, "d15", _MEMBERSHIPS)
@@ -53,5 +53,5 @@ def stream_group_statistics(
         )
     )
     table = UpsertTable(outputs, "group_statistics", last_batch_wins(*_GROUP))
-    catch_up(statistics, table.write, outputs)
+    run_stream(statistics, table.write, outputs, pace)
     return table.read()
