@@ -49,19 +49,25 @@ class FeatureExtractor(Stored, Estimator):
     not_features: Sequence[str] = (KEY,)
 
     def _fit(self, rows: DataFrame) -> FeatureExtractorModel:
-        rows = pack(rows, BLOCKS).drop(*self.not_features)
-        singles = rows.drop(*BLOCKS)
+        return self.fit_apart(pack(rows, BLOCKS).drop(*BLOCKS), rows)
+
+    def fit_apart(self, singles: DataFrame, blocks: DataFrame) -> FeatureExtractorModel:
+        """Fit on two tables of the same payments, taking the V and D blocks from ``blocks``.
+
+        Cleaning leaves the blocks as they are, so they can come from the raw table without being joined or stored.
+        """
+        singles, blocks = singles.drop(*self.not_features), pack(blocks, BLOCKS)
+        inputs = [name for name in (*singles.columns, *BLOCKS) if name not in (KEY, LABEL)]
         if self.max_null_share < 1:
             singles = DropEmptyColumns(self.max_null_share).fit(singles).transform(singles)
         pca = partial(BlockPCA, whiten=True, max_null_share=self.max_null_share)
         branches = (
             partial(self._fit_numbers, singles),
             partial(CategoryIndexer().fit, singles),
-            partial(pca(V_VALUES, self.v_components).fit, rows),
-            partial(pca(D_VALUES, self.d_components).fit, rows),
+            partial(pca(V_VALUES, self.v_components).fit, blocks),
+            partial(pca(D_VALUES, self.d_components).fit, blocks),
         )
-        (cards, scaler), categories, v_block, d_block = concurrently(rows.sparkSession, branches)
-        inputs = [name for name in rows.columns if name not in (KEY, LABEL)]
+        (cards, scaler), categories, v_block, d_block = concurrently(singles.sparkSession, branches)
         return FeatureExtractorModel(inputs, categories, cards, scaler, v_block, d_block)
 
     def _fit_numbers(self, rows: DataFrame) -> tuple[CardCountsModel, StandardizerModel]:

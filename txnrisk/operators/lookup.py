@@ -19,8 +19,9 @@ from txnrisk.schema import KEY
 from txnrisk.storage import materialize
 
 BROADCAST_BYTES = "spark.txnrisk.broadcastBytes"
+FIELD_BYTES = 8
+
 _DEFAULT_BROADCAST_BYTES = 64 << 20
-_FIELD_BYTES = 8
 # How much larger than its compressed files a table that was not measured is taken to be.
 _COMPRESSION_RATIO = 16
 
@@ -89,13 +90,11 @@ def _salted_join(rows: DataFrame, probe: Column, entries: DataFrame, keys: DataF
 
 
 def row_bytes(rows: DataFrame) -> Column:
-    """The memory that one row takes, for columns of fixed width, text and arrays of numbers."""
-    size = F.lit(_FIELD_BYTES * (len(rows.columns) + 1))
+    """The memory that one row takes, for columns of fixed width and text."""
+    size = F.lit(FIELD_BYTES * (len(rows.columns) + 1))
     for name, sql_type in rows.dtypes:
         if sql_type == "string":
             size += F.zeroifnull(F.octet_length(name))
-        elif sql_type.startswith("array"):
-            size += _FIELD_BYTES * F.zeroifnull(F.array_size(name))
     return size
 
 

@@ -29,7 +29,7 @@ from txnrisk.operators.scaling import MeanImputer, Standardizer
 from txnrisk.operators.selection import ColumnSelector, DropEmptyColumns, TypeNarrower, columns_of_type, flag_columns
 from txnrisk.plans.preparation import labelled_facts, unlabelled_facts
 from txnrisk.runtime import concurrently, small_table, spread
-from txnrisk.schema import ADDRESS_CODES, AMOUNT, CARD_CODES, DIST_COLUMNS, KEY, LABEL, PLAIN_COUNTS, V_COLUMNS
+from txnrisk.schema import ADDRESS_CODES, AMOUNT, BLOCKS, CARD_CODES, DIST_COLUMNS, KEY, LABEL, PLAIN_COUNTS, V_COLUMNS
 from txnrisk.sources.outputs import Outputs
 from txnrisk.sources.tables import Tables
 from txnrisk.storage import scratch
@@ -168,8 +168,8 @@ def named_feature_table(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def _fit_features(tables: Tables) -> FeatureExtractorModel:
-    with scratch(labelled_facts(tables)) as facts:
-        return FeatureExtractor().fit(facts)
+    with scratch(labelled_facts(tables).drop(*BLOCKS)) as singles:
+        return FeatureExtractor().fit_apart(singles, tables.labelled_payments())
 
 
 def _encode_unlabelled(tables: Tables, outputs: Outputs) -> tuple[FeatureExtractorModel, DataFrame]:
