@@ -8,8 +8,10 @@ from tests.helpers import by_key, pairwise_auc
 from txnrisk.models import boosting, network
 from txnrisk.models.boosting import BoostedTrees, BoostedTreesModel
 from txnrisk.models.ensembles import BaggedForests
+from txnrisk.models.inputs import with_features
 from txnrisk.models.layers import Layers
 from txnrisk.models.network import EmbeddingNetwork, load_best_checkpoint
+from txnrisk.operators.features import dense_features
 from txnrisk.runtime import small_table
 from txnrisk.storage import materialize
 
@@ -42,6 +44,13 @@ def log_loss(scored):
     return -np.log(np.where(scored.isfraud == 1, scored.score, 1 - scored.score)).mean()
 
 
+def test_tree_vectors_hold_the_dense_features_or_the_codes(encoded):
+    for row in with_features(encoded).select("features", dense_features(encoded).alias("dense")).collect():
+        assert list(row.features.toArray()) == row.dense
+    for row in with_features(with_features(encoded), native_categories=True).collect():
+        assert list(row.features.toArray()) == [*(SIZES if row.codes == [-1, -1] else row.codes), *row.numbers]
+
+
 def test_a_round_takes_the_newton_step_in_each_leaf(encoded):
     model = BoostedTrees(1, max_depth=2, row_share=1, feature_share=1, learning_rate=0.5).fit(encoded)
     base = 1 / (1 + np.exp(-model.base_log_odds))

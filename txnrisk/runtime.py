@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -16,8 +17,9 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 _MAX_CONCURRENT_JOBS = 10
-# A stored input under the first size per core may have fewer splits than cores; the second is worth a task.
+# A stored table under this size may have fewer splits than there are cores.
 _SMALL_INPUT_BYTES_PER_CORE = 16 << 20
+# Less compressed input than this is not worth a task of its own.
 _MIN_TASK_BYTES = 192 << 10
 
 
@@ -68,10 +70,12 @@ def _is_small(source: DataFrame) -> bool:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors inside the ``with`` block. Lost blocks are computed again."""
+    # Spark keeps one cache for equal plans. A unique filter that passes all rows keeps other blocks from dropping it.
+    own = rows.where(f"'{uuid.uuid4()}' IS NOT NULL")
     try:
-        yield rows.persist()
+        yield own.persist()
     finally:
-        rows.unpersist()
+        own.unpersist()
 
 
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]], at_once: int = _MAX_CONCURRENT_JOBS) -> list[T]:
