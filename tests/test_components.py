@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from tests.helpers import by_key, principal_scores, table
-from txnrisk.operators.moments import Moments
+from txnrisk.operators.moments import Moments, block_moments
 from txnrisk.operators.pca import BlockPCA
 from txnrisk.plans import components
 from txnrisk.runtime import small_table
@@ -33,6 +33,12 @@ def test_merged_batches_give_the_pairwise_correlations(values, batches):
         assert found[one, other] == pytest.approx(expected, abs=1e-8, nan_ok=True)
 
 
+def test_more_partitions_than_one_task_merges_give_the_same_moments(spark):
+    rows = spark.range(0, 500, 1, 40).where("id > 30").selectExpr("array(sin(id), id / 7, nullif(id % 3, 0)) AS block")
+    values = pd.DataFrame([row.block for row in rows.collect()])
+    np.testing.assert_allclose(block_moments(rows, "block").filled_covariance(), values.fillna(values.mean()).cov())
+
+
 @pytest.mark.parametrize(
     ("job", "columns", "count"), [(components.v_block_pca, V_COLUMNS, 10), (components.d_block_pca, D_COLUMNS, 3)]
 )

@@ -8,7 +8,7 @@ from tests.helpers import by_key, pairwise_auc
 from txnrisk.models import boosting, network
 from txnrisk.models.boosting import BoostedTrees, BoostedTreesModel
 from txnrisk.models.ensembles import BaggedForests
-from txnrisk.models.inputs import with_features
+from txnrisk.models.inputs import MAX_TREE_VALUES, with_features
 from txnrisk.models.layers import Layers
 from txnrisk.models.network import EmbeddingNetwork, load_best_checkpoint
 from txnrisk.operators.features import dense_features
@@ -51,6 +51,12 @@ def test_tree_vectors_hold_the_dense_features_or_the_codes(encoded):
         assert list(row.features.toArray()) == [*(SIZES if row.codes == [-1, -1] else row.codes), *row.numbers]
 
 
+def test_tree_vectors_stay_bounded_however_long_a_vocabulary(encoded):
+    codes = F.expr(f"array({MAX_TREE_VALUES + 5}, 1)").alias("codes", metadata={"sizes": [10**9, 2]})
+    vector = with_features(encoded.select(codes, "numbers")).first().features
+    assert (vector.size, list(vector.indices[:2])) == (MAX_TREE_VALUES + 4, [5, MAX_TREE_VALUES + 1])
+
+
 def test_a_round_takes_the_newton_step_in_each_leaf(encoded):
     model = BoostedTrees(1, max_depth=2, row_share=1, feature_share=1, learning_rate=0.5).fit(encoded)
     base = 1 / (1 + np.exp(-model.base_log_odds))

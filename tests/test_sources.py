@@ -3,6 +3,7 @@
 import gzip
 from codecs import BOM_UTF8
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -57,6 +58,12 @@ def test_cleaning_accepts_a_missing_label_but_names_any_other_missing_column(spa
         DeviceCleaner(lists.flagged_browsers).transform(tables.read("train_identity").drop("id_05", "id_22"))
 
 
+def test_a_watch_list_with_a_misnamed_column_is_refused(spark, tmp_path):
+    spark.range(1).selectExpr("id AS addr_code", "0 AS risk").write.parquet(str(tmp_path / "risky_addr1.parquet"))
+    with pytest.raises(MissingColumnsError, match="risky_addr1 input lacks needed columns: risk_index"):
+        Tables(spark, str(tmp_path)).read("risky_addr1")
+
+
 def test_a_layout_settles_the_case_and_type_of_columns(spark, odd_dir):
     stored = Tables(spark, odd_dir).read("train_identity")
     loose = stored.withColumn("id_01", stored.id_01.cast("int")).withColumnRenamed("transactionid", "TransactionID")
@@ -73,6 +80,13 @@ def test_a_score_file_reads_back_exactly_and_a_rerun_replaces_only_that_file(spa
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared/"})) == "/shared"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_scratch_tables_lie_in_the_shared_folder_for_the_length_of_their_block(spark):
     with scratch(spark.range(5)) as stored:
         file = Path(urlparse(stored.inputFiles()[0]).path)

@@ -63,7 +63,7 @@ class Layout:
 
     kind: str
     types: dict[str, str]
-    filled: tuple[str, ...]
+    filled: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
     arrays: Arrays = field(default_factory=dict)
 
@@ -121,3 +121,10 @@ DEVICES = Layout(
     },
     filled=(KEY,),
 )
+
+WATCH_LISTS = (
+    Layout("email_providers", {"email_domain": "string", "provider": "string"}),
+    Layout("risky_addr1", {"addr_code": "bigint", "risk_index": "int"}),
+    Layout("risky_addr2", {"addr_code": "bigint", "risk_index": "int"}),
+    Layout("flagged_browsers", {"browser": "string"}),
+)

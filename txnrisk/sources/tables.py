@@ -3,21 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.operators.cleaning import WatchLists
 from txnrisk.operators.copies import drop_copies
-from txnrisk.schema import KEY, LABEL, PAYMENTS, MissingColumnsError
+from txnrisk.runtime import concurrently
+from txnrisk.schema import KEY, LABEL, PAYMENTS, WATCH_LISTS, MissingColumnsError
 from txnrisk.storage import is_file
 
-# The watch lists and their columns.
-_LIST_SCHEMAS = {
-    "email_providers": "email_domain string, provider string",
-    "risky_addr1": "addr_code bigint, risk_index int",
-    "risky_addr2": "addr_code bigint, risk_index int",
-    "flagged_browsers": "browser string",
-}
+_LIST_LAYOUTS = {layout.kind: layout for layout in WATCH_LISTS}
 
 
 @dataclass(frozen=True)
@@ -31,9 +27,9 @@ class Tables:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        """A table as it is stored, repeated deliveries included."""
-        reader = self.spark.read.schema(_LIST_SCHEMAS[name]) if name in _LIST_SCHEMAS else self.spark.read
-        return reader.parquet(self.path(name))
+        """A table as it is stored, repeated deliveries included. A watch list is checked for its columns."""
+        rows = self.spark.read.parquet(self.path(name))
+        return _LIST_LAYOUTS[name].conform(rows) if name in _LIST_LAYOUTS else rows
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table as a stream that takes up its files, and any that are added later, a batch at a time."""
@@ -62,4 +58,5 @@ class Tables:
         return drop_copies(self.read("test_identity"))
 
     def watch_lists(self) -> WatchLists:
-        return WatchLists(**{name: self.read(name) for name in _LIST_SCHEMAS})
+        lists = concurrently(self.spark, (partial(self.read, name) for name in _LIST_LAYOUTS))
+        return WatchLists(**dict(zip(_LIST_LAYOUTS, lists)))
