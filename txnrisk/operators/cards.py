@@ -42,7 +42,9 @@ def count_cards(
 
 def shared_codes(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each ``column_name`` and whole ``code`` that occurs in that column of both tables."""
-    shared = code_cells(left, columns).distinct().join(code_cells(right, columns).distinct(), ["position", "value"])
+    both = code_cells(left, columns).withColumn("table", F.lit(0))
+    both = both.union(code_cells(right, columns).withColumn("table", F.lit(1)))
+    shared = both.groupBy("position", "value").agg((F.min("table") < F.max("table")).alias("shared")).where("shared")
     return named(shared, columns).select("column_name", F.col("value").cast("bigint").alias("code"))
 
 

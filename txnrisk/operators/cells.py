@@ -6,37 +6,44 @@ about ten times as long.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from txnrisk.functions.wide import array_of, name_at, quoted
+from txnrisk.functions.wide import array_of, name_at
 
 # Well below Spark's limit of 100 fields for vectorized scans and whole-stage code generation.
 _COLUMNS_PER_SCAN = 56
 
 
-def cells(
-    rows: DataFrame, columns: Sequence[str], sql_type: str = "double", keep: Sequence[str] = (), each: str = "{0}"
-) -> DataFrame:
+def cells(rows: DataFrame, columns: Sequence[str], sql_type: str = "double", keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell: the ``keep`` columns, the column's ``position`` in ``columns`` and the ``value``.
 
-    ``each`` is a SQL template that makes the value from its column. Many columns are read as several scans of
-    disjoint columns. That reads every byte of a stored table once; store a wide computed table first.
+    Many columns are read as several scans of disjoint columns. That reads every byte of a stored table once;
+    store a wide computed table first.
     """
-    scans = []
-    for first in range(0, max(len(columns), 1), _COLUMNS_PER_SCAN):
-        values = array_of(columns[first : first + _COLUMNS_PER_SCAN], sql_type, each)
-        scans.append(rows.select(*keep, F.lit(first), values))
-    kept = [quoted(name) for name in keep]
-    return (
-        reduce(DataFrame.union, scans)
-        .toDF(*keep, "_first", "_values")
-        .selectExpr(*kept, "_first", "posexplode(_values) AS (_place, value)")
-        .selectExpr(*kept, "_first + _place AS position", "value")
-    )
+    return _as_cells(_scans(rows, columns, partial(array_of, element_type=sql_type), keep))
+
+
+def _scans(
+    rows: DataFrame, columns: Sequence[str], as_array: Callable[[Sequence[str]], Column], keep: Sequence[str] = ()
+) -> DataFrame:
+    firsts = range(0, max(len(columns), 1), _COLUMNS_PER_SCAN)
+    scans = (rows.select(*keep, F.lit(first), as_array(columns[first : first + _COLUMNS_PER_SCAN])) for first in firsts)
+    return reduce(DataFrame.union, scans).toDF(*keep, "_first", "_values")
+
+
+def _as_cells(scans: DataFrame) -> DataFrame:
+    return entries(scans, "_values").withColumn("position", F.expr("_first + position")).drop("_first")
+
+
+def entries(rows: DataFrame, array: str) -> DataFrame:
+    """One row for each entry of an array column, with its ``position`` and ``value`` in place of the array."""
+    # Before a plain explode the optimizer filters out empty arrays, and computes every array twice to do so.
+    exploded = rows.select("*", F.posexplode_outer(array).alias("position", "value"))
+    return exploded.where("position IS NOT NULL").drop(array)
 
 
 def named(by_position: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -60,7 +67,8 @@ def column_statistics(
 
 
 def null_counts(rows: DataFrame) -> tuple[int, dict[str, int]]:
-    """The number of rows, and each column's number of nulls."""
-    nulls = cells(rows, rows.columns, "boolean", each="{0} IS NULL").where("value")
-    counted = dict(nulls.groupBy("position").count().collect())
+    """The number of rows, and each column's number of nulls. Rows with the same gaps are counted together first."""
+    is_null = partial(array_of, element_type="boolean", each="{0} IS NULL")
+    patterns = _scans(rows, rows.columns, is_null).groupBy("_first", "_values").count()
+    counted = dict(_as_cells(patterns).where("value").groupBy("position").sum("count").collect())
     return rows.count(), {name: counted.get(position, 0) for position, name in enumerate(rows.columns)}

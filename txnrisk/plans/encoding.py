@@ -22,6 +22,7 @@ from txnrisk.operators.categories import (
     one_hot,
     plan_embeddings,
 )
+from txnrisk.operators.cells import entries
 from txnrisk.operators.cleaning import join_devices
 from txnrisk.operators.copies import drop_copies
 from txnrisk.operators.features import NUMBERS, FeatureExtractor, FeatureExtractorModel, dense_features
@@ -115,12 +116,12 @@ def label_encode(spark: SparkSession, data_dir: str, output: str | None = None)
     tables = Tables(spark, data_dir)
     fitted = CategoryIndexer(more_than=FEW_VALUES).fit(tables.read("train_identity"))
     model = Outputs(spark, output).stage("label_codes", fitted)
-    coded = model.transform(tables.unlabelled_devices()).select(KEY, F.posexplode(CODES).alias("position", "code"))
+    coded = entries(model.transform(tables.unlabelled_devices()).select(KEY, CODES), CODES)
     return coded.select(
         KEY,
         name_at(model.columns).alias("column_name"),
-        label_code(F.col("code")).alias("code"),
-        (F.col("code") != UNSEEN).alias("is_seen"),
+        label_code(F.col("value")).alias("code"),
+        (F.col("value") != UNSEEN).alias("is_seen"),
     )
 
 
