@@ -114,7 +114,7 @@ def embedding_network_submission(spark: SparkSession, data_dir: str, output: str
 def model_comparison(spark: SparkSession, data_dir: str, output: str | None = None, sizes: Sizes = TRIAL) -> DataFrame:
     """Train all six families on one split, and rank them by holdout AUC."""
     with _experiment(spark, data_dir, output) as experiment:
-        results = concurrently(spark, (partial(experiment.train, *family) for family in families(sizes).items()))
+        results = experiment.train_all(families(sizes))
     report = []
     for result in results:
         train, holdout = result.sides[TRAIN], result.sides[HOLDOUT]
