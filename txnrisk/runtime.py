@@ -21,6 +21,8 @@ _MAX_CONCURRENT_JOBS = 10
 _SMALL_INPUT_BYTES_PER_CORE = 16 << 20
 # Less compressed input than this is not worth a task of its own.
 _MIN_TASK_BYTES = 192 << 10
+# From this much input on, one model fit keeps the cores busy by itself.
+_BUSY_FIT_BYTES_PER_CORE = 4 << 20
 
 
 def session_builder(name: str = "txnrisk") -> SparkSession.Builder:
@@ -59,12 +61,9 @@ def spread(rows: DataFrame, source: DataFrame, *unique_key: str) -> DataFrame:
 
     A large table has enough splits already and is left where it is.
     """
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(source) // _MIN_TASK_BYTES)
-    return rows.repartition(tasks, *unique_key) if tasks > 1 and _is_small(source) else rows
-
-
-def _is_small(source: DataFrame) -> bool:
-    return estimated_bytes(source) < source.sparkSession.sparkContext.defaultParallelism * _SMALL_INPUT_BYTES_PER_CORE
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(source)
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    return rows.repartition(tasks, *unique_key) if tasks > 1 and size < cores * _SMALL_INPUT_BYTES_PER_CORE else rows
 
 
 @contextmanager
@@ -91,7 +90,9 @@ def fit_members(source: DataFrame, fits: Iterable[Callable[[], T]]) -> list[T]:
     On a small table they run side by side to fill the cores. On a large one a single fit does that and caches its
     own copy of the rows, so only two overlap, each filling the other's pauses.
     """
-    return concurrently(source.sparkSession, fits, _MAX_CONCURRENT_JOBS if _is_small(source) else 2)
+    spark = source.sparkSession
+    is_small = estimated_bytes(source) < spark.sparkContext.defaultParallelism * _BUSY_FIT_BYTES_PER_CORE
+    return concurrently(spark, fits, _MAX_CONCURRENT_JOBS if is_small else 2)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
