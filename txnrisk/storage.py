@@ -92,6 +92,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root, so that code in tasks finds the same place as Spark does."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def finished_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:
     """The names of the folders in ``parent`` that hold the file ``marker``, which their writers create last."""
     file_system, location = _locate(spark, parent)
