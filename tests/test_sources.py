@@ -1,6 +1,8 @@
 """Real CSV files, column checks, score files and scratch storage. The broken lines are made up for the tests."""
 
+import csv
 import gzip
+import random
 from codecs import BOM_UTF8
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,6 +15,7 @@ from tests.odd_data import csv_line
 from txnrisk.operators.cleaning import DeviceCleaner, PaymentCleaner
 from txnrisk.runtime import default_settings, small_table
 from txnrisk.schema import DEVICES, LABELLED_PAYMENTS, PAYMENTS, MissingColumnsError
+from txnrisk.sources import records
 from txnrisk.sources.deliveries import load_files
 from txnrisk.sources.outputs import Outputs
 from txnrisk.sources.tables import Tables
@@ -43,6 +46,35 @@ def test_each_file_is_read_by_its_own_header_and_lines_keep_their_numbers_across
     assert loaded.rejected_files.drop("part").collect() == [("c.csv", ["deviceinfo"])]
 
 
+def test_line_breaks_in_cells_are_kept_across_splits_and_an_open_quote_is_never_loaded(spark, tmp_path):
+    chance = random.Random(0)
+    cells = ["".join(chance.choices(["\n", "\r\n", "\r", '"', ",", "a", "é"], k=8)) for _ in range(600)]
+    cells[300] = "longer than a split\n" * 1000
+    with open(tmp_path / "devices.csv", "w", encoding="utf-8", newline="") as file:
+        writer = csv.DictWriter(file, NAMES)
+        writer.writeheader()
+        writer.writerows({"transactionid": key, "id_31": cell, "deviceinfo": cell} for key, cell in enumerate(cells))
+        writer.writerow({"transactionid": 700, "id_01": "1\n2"})
+        file.write(f'800{"," * (len(NAMES) - 1)}5" screen\n900{"," * (len(NAMES) - 1)}"never\nclosed\n')
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        loaded = load_files(str(tmp_path / "devices.csv"), DEVICES, Outputs(spark, str(tmp_path / "out")))
+
+    expected = [*((key, cell, cell) for key, cell in enumerate(cells)), (800, None, '5" screen')]
+    assert sorted(loaded.rows.select("transactionid", "id_31", "deviceinfo").collect()) == expected
+    reasons = [row.reason for row in loaded.quarantine.orderBy("line_no").collect()]
+    assert reasons == ["not a finite number", "a quote is not closed"]
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+def test_a_record_of_more_lines_than_allowed_is_set_aside_whole(spark, tmp_path, monkeypatch, multiline):
+    monkeypatch.setattr(records, "MAX_RECORD_LINES", 2)
+    lines = [",".join(NAMES), f'1{"," * (len(NAMES) - 1)}"a', "b", 'c"', csv_line(NAMES, transactionid="2")]
+    (tmp_path / "devices.csv").write_text("\n".join(lines))
+    loaded = load_files(str(tmp_path / "devices.csv"), DEVICES, Outputs(spark), multiline=multiline)
+    assert loaded.rows.select("transactionid", "line_no").collect() == [(2, 5)]
+    assert "\n".join(row.line_text for row in loaded.quarantine.orderBy("line_no").collect()) == "\n".join(lines[1:4])
+
+
 def test_a_strict_load_names_the_missing_columns(spark, tmp_path):
     (tmp_path / "payments.csv").write_text(",".join(name for name in PAYMENTS.needed if name != "v77"))
     with pytest.raises(MissingColumnsError, match="payments.csv lacks needed columns: isfraud, v77"):

@@ -1,6 +1,8 @@
 """Streams end with the same table however their input is cut, ordered, stopped and replayed."""
 
+import os
 import shutil
+import time
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_sql, by_key, table
+from txnrisk import storage
 from txnrisk.models.catalog import Sizes
 from txnrisk.plans.loading_sql import latest_lines
 from txnrisk.schema import PAYMENTS
@@ -46,8 +49,13 @@ def crash_after_write(run):
         run()
 
 
+def backdate(path):
+    """Date a file 30 days back, as a backfill or a copy that keeps timestamps does."""
+    os.utime(path, (time.time() - 30 * 86400,) * 2)
+
+
 def in_three_batches(spark, job, source, streamed, tmp_path, **options):
-    """Deliver the shuffled rows in thirds: the job stops after the first and crashes on the second."""
+    """Deliver the shuffled rows in thirds: the job stops after the first and crashes on a backdated one."""
     folder = tmp_path / "data"
     shutil.copytree(source, folder, ignore=shutil.ignore_patterns(*(f"{name}.parquet" for name in streamed)))
 
@@ -65,6 +73,8 @@ def in_three_batches(spark, job, source, streamed, tmp_path, **options):
     run()
     deliver(1)
     deliver(2)
+    for name in streamed:
+        backdate(folder / f"{name}.parquet" / "1.parquet")
     crash_after_write(run)
     return run()
 
@@ -107,9 +117,12 @@ def test_the_greatest_file_name_wins_although_it_arrives_first(spark, odd_dir, t
     def run():
         return upsert_payment_files(spark, str(landing), str(tmp_path / "out"))
 
+    nothing_yet = run()
     deliver(files[:5])
-    run()
+    assert (nothing_yet.collect(), nothing_yet.dtypes) == ([], run().dtypes)
     deliver(files[5:])
+    for name, _ in files[5:]:
+        backdate(landing / name)
     crash_after_write(run)
     columns = [*PAYMENTS.types, "file_name", "line_no", "deliveries"]
     expected = f"SELECT {', '.join(columns)} FROM {latest_lines(PAYMENTS)}"
@@ -139,6 +152,22 @@ def test_snapshots_replace_the_batches_before_them_without_changing_the_table(sp
     )
     for batch_id in (0, 1, 1, 2, 3, 4):
         sums.write(spark.range(0, batch_id + 1, 1, 1).selectExpr("id", "1L AS n"), batch_id)
-        assert dict(sums.read().collect()) == {key: batch_id + 1 - key for key in range(batch_id + 1)}
-    read = {"/".join(Path(file).parts[-3:-1]) for file in sums.read().inputFiles()}
+        assert dict(sums.read(None).collect()) == {key: batch_id + 1 - key for key in range(batch_id + 1)}
+    read = {"/".join(Path(file).parts[-3:-1]) for file in sums.read(None).inputFiles()}
     assert read == {"snapshots/batch_id=3", "changes/batch_id=4"}
+
+
+def test_the_file_lookups_of_a_batch_do_not_grow_with_the_batches_before_it(spark, tmp_path, monkeypatch):
+    table = UpsertTable(Outputs(spark, str(tmp_path)), "ids", lambda rows: rows.dropDuplicates(["id"]), min_batches=3)
+    locate, lookups = storage._locate, []
+
+    def counting(*arguments):
+        lookups[-1] += 1
+        return locate(*arguments)
+
+    monkeypatch.setattr(storage, "_locate", counting)
+    monkeypatch.delattr(AppendTable, "batch_ids")
+    for batch_id in range(12):
+        lookups.append(0)
+        table.write(spark.range(0, 1, 1, 1), batch_id)
+    assert lookups[3:6] == lookups[9:]

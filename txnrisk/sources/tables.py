@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from txnrisk.operators.cleaning import WatchLists
 from txnrisk.operators.copies import drop_copies
@@ -16,6 +17,11 @@ from txnrisk.storage import is_file
 _LIST_LAYOUTS = {layout.kind: layout for layout in WATCH_LISTS}
 
 
+def arriving_files(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes up every new file. Spark would skip one dated a week before the newest, as a backfill is."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 @dataclass(frozen=True)
 class Tables:
     """Reads the labelled (train) and unlabelled (test) payments, their device records and the watch lists."""
@@ -37,8 +43,7 @@ class Tables:
         if is_file(self.spark, path):
             # A file stream takes a folder or a pattern, so a single file is named by a pattern that only it matches.
             path = f"{self.folder.rstrip('/')}/{{{name}.parquet}}"
-        reader = self.spark.readStream.schema(self.read(name).schema)
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        return arriving_files(self.spark, files_per_batch).schema(self.read(name).schema).parquet(path)
 
     def labelled_payments(self) -> DataFrame:
         rows = self.read("train_transaction")

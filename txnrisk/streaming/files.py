@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from txnrisk.functions.wide import unpack
+from txnrisk.functions.wide import pack, unpack
+from txnrisk.runtime import small_table
 from txnrisk.schema import KEY, PAYMENTS
-from txnrisk.sources.deliveries import DELIVERY_ORDER, Delivery, load, with_origin
+from txnrisk.sources.deliveries import DELIVERY_ORDER, Delivery, load
 from txnrisk.sources.outputs import Outputs
+from txnrisk.sources.records import LINE_END, with_origin
+from txnrisk.sources.tables import arriving_files
 from txnrisk.streaming.runner import CATCH_UP, Pace, run_stream
 from txnrisk.streaming.sinks import BATCH_ID, UpsertTable
 
@@ -22,23 +26,30 @@ def _latest_delivery(rows: DataFrame) -> DataFrame:
     return rows.groupBy(KEY).agg(F.sum(DELIVERIES).alias(DELIVERIES), latest).select(KEY, DELIVERIES, "line.*")
 
 
+def _table_schema(spark: SparkSession) -> StructType:
+    origin = {KEY: "bigint", DELIVERIES: "bigint", "file_name": "string", "part": "string", "line_no": "bigint"}
+    columns = ", ".join(f"{name} {sql_type}" for name, sql_type in (origin | PAYMENTS.types).items())
+    return pack(small_table(spark, [], columns), PAYMENTS.arrays).schema
+
+
 def upsert_payment_files(
-    spark: SparkSession, landing: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, landing: str, output: str | None = None, pace: Pace = CATCH_UP, multiline: bool = False
 ) -> DataFrame:
     """Load the files named transaction_* that are new in the folder ``landing``, and return the whole table.
 
     The line from the greatest file name wins, whenever it arrives. Each row has the 382 payment columns, where its
     line stood, and the payment's number of ``deliveries``. Each batch's rejected files and quarantined lines are
-    under loads/batch_id=N.
+    under loads/batch_id=N. With ``multiline``, quoted cells may hold line breaks. Before any file has landed, the
+    table is empty.
     """
     outputs = Outputs(spark, output)
     table = UpsertTable(outputs, "payments", _latest_delivery)
 
     def load_batch(text: DataFrame, batch_id: int) -> None:
-        with Delivery.from_text(text) as delivery:
-            loaded = load(delivery, PAYMENTS, Outputs(spark, outputs.path(f"loads/{BATCH_ID}={batch_id}")))
+        reports = Outputs(spark, outputs.path(f"loads/{BATCH_ID}={batch_id}"))
+        loaded = load(Delivery.from_text(text, multiline), PAYMENTS, reports)
         table.write(_latest_delivery(loaded.rows.withColumn(DELIVERIES, F.lit(1))), batch_id)
 
-    arriving = with_origin(spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch).text(landing))
+    arriving = with_origin(arriving_files(spark, pace.files_per_batch).text(landing, lineSep=LINE_END))
     run_stream(arriving.where(F.col("file_name").startswith(f"{PAYMENTS.kind}_")), load_batch, outputs, pace)
-    return unpack(table.read(), PAYMENTS.arrays)
+    return unpack(table.read(_table_schema(spark)), PAYMENTS.arrays)

@@ -36,5 +36,6 @@ def stream_identity_join(
     platform = platform_code(F.col("id_30")).alias("platform")
     devices = tables.stream("test_identity", pace.files_per_batch).select(KEY, "devicetype", "id_31", platform)
     table = UpsertTable(outputs, "matched_payments", last_batch_wins(KEY))
-    run_stream(match_devices(payments, devices), table.write, outputs, pace)
-    return table.read()
+    matched = match_devices(payments, devices)
+    run_stream(matched, table.write, outputs, pace)
+    return table.read(matched.schema)

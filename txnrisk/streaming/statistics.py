@@ -24,9 +24,10 @@ def stream_card_count_upsert(
     outputs = Outputs(spark, output)
     arriving = Tables(spark, data_dir).stream("train_transaction", pace.files_per_batch)
     counts = count_cards(arriving, keep=[SECONDS], last_seen=F.max(SECONDS))
+    counts = counts.withColumnRenamed("column_name", "card_column")
     table = UpsertTable(outputs, "card_counts", last_batch_wins("card_column", "card_value"))
-    run_stream(counts.withColumnRenamed("column_name", "card_column"), table.write, outputs, pace)
-    return table.read()
+    run_stream(counts, table.write, outputs, pace)
+    return table.read(counts.schema)
 
 
 def stream_group_statistics(
@@ -54,4 +55,4 @@ def stream_group_statistics(
     )
     table = UpsertTable(outputs, "group_statistics", last_batch_wins(*_GROUP))
     run_stream(statistics, table.write, outputs, pace)
-    return table.read()
+    return table.read(statistics.schema)
