@@ -60,6 +60,8 @@ EXPECTED = {
     profiling.profile_missing_patterns: profiling_sql.PROFILE_MISSING_PATTERNS,
     profiling.profile_duplicates: profiling_sql.PROFILE_DUPLICATES,
     profiling.category_fraud_rates: profiling_sql.CATEGORY_FRAUD_RATES,
+    profiling.profile_category_associations: profiling_sql.CATEGORY_ASSOCIATIONS,
+    profiling.numeric_drift_report: profiling_sql.NUMERIC_DRIFT_REPORT,
     profiling.unseen_category_report: profiling_sql.UNSEEN_CATEGORY_REPORT,
 }
 

@@ -10,7 +10,7 @@ from txnrisk.operators.categories import CategoryIndexer
 from txnrisk.operators.cleaning import CountCapper
 from txnrisk.operators.features import FeatureExtractor, FeatureExtractorModel
 from txnrisk.operators.scaling import Standardizer, StandardizerModel
-from txnrisk.operators.selection import ColumnSelector, DropEmptyColumns, TypeNarrower, cast_leading
+from txnrisk.operators.selection import ColumnSelector, DropEmptyColumns, TypeNarrower
 from txnrisk.plans import encoding, preparation_sql
 from txnrisk.runtime import small_table
 from txnrisk.schema import CARD_CODES, D_COLUMNS, V_COLUMNS
@@ -123,7 +123,3 @@ def test_a_narrow_type_has_its_limits_strictly_outside_the_values(spark):
     expected |= {"3e38": "float", "-4e38": "double"}
     rows = spark.range(1).selectExpr(*(f"{value} AS c{place}" for place, value in enumerate(expected)))
     assert [sql_type for _, sql_type in TypeNarrower().fit(rows).transform(rows).dtypes] == list(expected.values())
-
-
-def test_cast_leading_makes_categories_of_the_first_columns(spark):
-    assert cast_leading(spark.range(1).selectExpr("1 AS a", "2 AS b", "'3' AS c"), 1).first() == ("1", 2.0, 3.0)

@@ -64,15 +64,15 @@ def summarize_columns(rows: DataFrame, continuous: Sequence[str] = ()) -> DataFr
 
     Cells are only counted, and all else is derived from the counts. Deviations are summed around a first estimate
     of the mean, which keeps their digits for ids and times that lie far from zero. Distinct values are not counted
-    for the ``continuous`` columns, where nearly every row has its own.
+    for the ``continuous`` columns, where nearly every row has its own; those are aggregated straight from the rows.
     """
     discrete = [name for name in rows.columns if name not in continuous]
-    parts = (
-        _value_counts(rows, columns, cell_type, merge_equal=group is discrete)
-        for group in (discrete, continuous)
-        for cell_type, columns in _by_cell_type(rows, group).items()
-    )
-    with scratch(reduce(DataFrame.union, parts)) as values:
+
+    def value_counts(columns: Sequence[str], merge_equal: bool) -> list[DataFrame]:
+        return [_value_counts(rows, names, kind, merge_equal) for kind, names in _by_cell_type(rows, columns).items()]
+
+    with scratch(reduce(DataFrame.union, value_counts(discrete, merge_equal=True))) as counted:
+        values = reduce(DataFrame.union, value_counts(continuous, merge_equal=False), counted)
         first_mean = F.expr("least(max(number), greatest(min(number), sum(number * count) / sum(count)))")
         means = dict(values.where("number IS NOT NULL").groupBy("column_name").agg(first_mean).collect())
         origin = F.try_element_at(constant(means, "map<string,double>"), "column_name").alias("origin")

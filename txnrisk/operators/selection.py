@@ -40,12 +40,6 @@ def cast_columns(rows: DataFrame, types: dict[str, str]) -> DataFrame:
     return replace_columns(rows, {name: f"CAST({quoted(name)} AS {sql_type})" for name, sql_type in types.items()})
 
 
-def cast_leading(rows: DataFrame, categories: int) -> DataFrame:
-    """Make the first ``categories`` columns categories (text) and all others numbers."""
-    types = {name: "string" if place < categories else "double" for place, name in enumerate(rows.columns)}
-    return cast_columns(rows, types)
-
-
 @dataclass
 class ColumnSelector(Stored, Transformer):
     """Keeps the columns in ``names``, followed by all others that have one of ``types``."""

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.wide import is_one_of
-from txnrisk.operators import profiling
+from txnrisk.operators import comparing, profiling
 from txnrisk.operators.categories import category_columns
 from txnrisk.operators.cleaning import PaymentCleanerModel, build_facts
+from txnrisk.operators.copies import drop_copies
 from txnrisk.operators.selection import columns_of_type
 from txnrisk.plans.preparation import RATIO_COLUMNS, labelled_facts
-from txnrisk.runtime import concurrently
-from txnrisk.schema import AMOUNT, BLOCKS, C_COLUMNS, CARD_CODES, D_COLUMNS, LABEL, V_COLUMNS
+from txnrisk.runtime import concurrently, spread
+from txnrisk.schema import AMOUNT, BLOCKS, C_COLUMNS, CARD_CODES, D_COLUMNS, KEY, LABEL, V_COLUMNS
 from txnrisk.sources.outputs import Outputs
 from txnrisk.sources.tables import Tables
 from txnrisk.storage import scratch
@@ -97,6 +98,15 @@ def profile_rank_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.rank_correlations(Tables(spark, data_dir).labelled_payments(), LONG_TAILED_COLUMNS)
 
 
+def profile_category_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how strongly each pair of cleaned categorical columns is associated, the label included."""
+    tables = Tables(spark, data_dir)
+    payments, cleaner = tables.labelled_payments(), PaymentCleanerModel(tables.watch_lists())
+    facts = build_facts(payments, tables.labelled_devices(), cleaner)
+    columns = [LABEL, *category_columns(facts)]
+    return comparing.associations(spread(facts.select(KEY, *columns), payments, KEY), columns)
+
+
 def profile_missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of payment columns that are always missing together."""
     return profiling.missing_patterns(Tables(spark, data_dir).labelled_payments())
@@ -109,6 +119,19 @@ def category_fraud_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.fraud_rates(build_facts(tables.labelled_payments(), tables.labelled_devices(), cleaner))
 
 
+def numeric_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before scoring, measure how far each raw numeric column of the later data has moved from the training data."""
+    tables = Tables(spark, data_dir)
+
+    def report(dataset: str, train: DataFrame) -> DataFrame:
+        columns = columns_of_type(train, "double")
+        with scratch(drop_copies(tables.read(f"test_{dataset}").selectExpr(KEY, *columns))) as test:
+            return _with_dataset(comparing.numeric_drift(train, test, columns), dataset)
+
+    labelled = {"transaction": tables.labelled_payments(), "identity": tables.labelled_devices()}
+    return DataFrame.union(*concurrently(spark, (partial(report, *named) for named in labelled.items())))
+
+
 def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before scoring, count for each category and card column the later values that training never saw."""
     tables = Tables(spark, data_dir)

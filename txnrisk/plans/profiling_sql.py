@@ -5,7 +5,14 @@ from __future__ import annotations
 from itertools import combinations
 
 from txnrisk.plans.encoding_sql import cells
-from txnrisk.plans.preparation_sql import LABELLED_FACTS, UNLABELLED_FACTS, each
+from txnrisk.plans.preparation_sql import (
+    LABELLED_DEVICES,
+    LABELLED_FACTS,
+    LATER_DEVICES,
+    LATER_PAYMENTS,
+    UNLABELLED_FACTS,
+    each,
+)
 from txnrisk.schema import C_COLUMNS, CARD_CODES
 
 _RAW_CELLS = f"""
@@ -88,3 +95,48 @@ SELECT column_name, count(train.payments) AS train_values, count(test.payments)
 FROM {_CATEGORIES.format(cells(LABELLED_FACTS))} train
     FULL JOIN {_CATEGORIES.format(cells(UNLABELLED_FACTS))} test USING (column_name, category)
 GROUP BY column_name"""
+
+NUMERIC_DRIFT_REPORT = f"""
+WITH numbers AS (
+    SELECT dataset, column_name, is_test, number + 0e0 AS number
+    FROM (
+        SELECT 'transaction' AS dataset, false AS is_test, * FROM {cells("train_transaction")}
+        UNION ALL SELECT 'transaction', true, * FROM {cells(LATER_PAYMENTS)}
+        UNION ALL SELECT 'identity', false, * FROM {cells(LABELLED_DEVICES)}
+        UNION ALL SELECT 'identity', true, * FROM {cells(LATER_DEVICES)})
+    WHERE column_type = 'DOUBLE'),
+shares AS (
+    SELECT *,
+        count(number) FILTER (NOT is_test) OVER up_to / nullif(count(number) FILTER (NOT is_test) OVER whole, 0)
+        - count(number) FILTER (is_test) OVER up_to / nullif(count(number) FILTER (is_test) OVER whole, 0) AS gap
+    FROM numbers
+    WINDOW whole AS (PARTITION BY dataset, column_name), up_to AS (PARTITION BY dataset, column_name ORDER BY number))
+SELECT dataset, column_name,
+    count(number) FILTER (NOT is_test) AS train_count, count(number) FILTER (is_test) AS test_count,
+    avg((number IS NULL)::INT) FILTER (NOT is_test) AS train_null_share,
+    avg((number IS NULL)::INT) FILTER (is_test) AS test_null_share,
+    max(abs(gap)) AS distance
+FROM shares GROUP BY ALL"""
+
+CATEGORY_ASSOCIATIONS = f"""
+WITH categories AS (
+    SELECT id, column_name, value FROM {cells(LABELLED_FACTS)}
+    WHERE column_type IN ('VARCHAR', 'BOOLEAN') OR column_name = 'isfraud'),
+paired AS (
+    SELECT a.column_name AS column_a, b.column_name AS column_b, a.value AS value_a, b.value AS value_b, count(*) AS n
+    FROM categories a JOIN categories b ON a.id = b.id AND a.column_name < b.column_name GROUP BY ALL),
+observed AS (FROM paired WHERE value_a IS NOT NULL AND value_b IS NOT NULL),
+measured AS (
+    SELECT column_a, column_b, total::BIGINT AS pair_rows,
+        count(DISTINCT value_a) AS values_a, count(DISTINCT value_b) AS values_b,
+        sum((coalesce(n, 0) - n_a * n_b / total) ** 2 / (n_a * n_b / total)) AS statistic
+    FROM (SELECT column_a, column_b, sum(n) AS total FROM observed GROUP BY ALL)
+    NATURAL JOIN (SELECT column_a, column_b, value_a, sum(n) AS n_a FROM observed GROUP BY ALL)
+    NATURAL JOIN (SELECT column_a, column_b, value_b, sum(n) AS n_b FROM observed GROUP BY ALL)
+    NATURAL LEFT JOIN observed
+    GROUP BY ALL)
+SELECT column_a, column_b, coalesce(pair_rows, 0) AS pair_rows,
+    coalesce(values_a, 0) AS values_a, coalesce(values_b, 0) AS values_b,
+    IF(least(values_a, values_b) > 1, statistic, NULL) AS chi_square,
+    sqrt(chi_square / (pair_rows * (least(values_a, values_b) - 1))) AS association
+FROM (SELECT DISTINCT column_a, column_b FROM paired) NATURAL LEFT JOIN measured"""
