@@ -21,20 +21,6 @@ def fingerprint(*columns: Column | str) -> Column:
     return F.struct(F.xxhash64(*columns).alias("high"), F.xxhash64(F.lit(1), *columns).alias("low"))
 
 
-def blocks_needed(rows: Column, block_rows: int) -> Column:
-    return F.ceil(rows / block_rows).cast("int")
-
-
-def own_block(key: str, blocks: Column | str) -> Column:
-    """The block, out of ``blocks``, that a row of a large group falls into."""
-    return F.pmod(F.xxhash64(key), blocks).cast("int")
-
-
-def every_block(blocks: str) -> Column:
-    """Repeats a row for each of the blocks that it has to meet."""
-    return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
-
-
 def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 

@@ -1,33 +1,36 @@
 """Groups of near-duplicate documents, found with MinHash bands and odd sketches and confirmed on whole shingle sets.
 
-Documents with equal sets become one node first. Nodes that share a band key form a bucket. A bucket is not expanded
-into its pairs: each member is tried against the bucket's best-connected member, which joins up a group of copies
-with one comparison per copy. Only members that are still in different components then meet each other, in tiles.
+Documents with equal sets become one node first. Nodes that share a band key form a bucket. No bucket is expanded into
+its pairs. First, each member meets the bucket's best-connected member, which joins up a group of copies with one
+comparison per copy. Then the strays, which that left outside their bucket's largest component, meet all the others.
+
+Nodes meet in tiles of bounded size, twice. With their sketches alone, to find those that have a likely partner; and
+only those again with their texts. A tile returns a spanning forest of its links.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
-from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.arrays import to_lists
+from txnrisk.llm.arrays import from_lists, gather, offsets_of, slices, to_lists
 from txnrisk.llm.components import connected_components
-from txnrisk.llm.frames import SideTable, blocks_needed, every_block, map_slices, own_block
+from txnrisk.llm.frames import SideTable, map_slices
 from txnrisk.llm.odd_sketch import OddSketcher, shingle_sets
+from txnrisk.llm.tiles import TILE, into_tiles
 from txnrisk.storage import materialize
 
 _SKETCHED = "doc_id long, n_shingles long, set_key binary, buckets array<long>, sketch array<long>"
-_PAIRS_PER_TASK = 2_000
-# While members have more untried partners than this on average, another set of hubs is cheaper than trying them all.
-_FEW_PARTNERS = 256
+_SCREENED = (
+    "node long, component long, cell long, visits boolean, n_shingles long, sketch array<long>, row int, col int"
+)
+# In a block of a tile, a long document takes the room of one more for every so many shingles.
+_SHINGLES_PER_ROW = 1024
 
 
 @dataclass(frozen=True)
@@ -46,7 +49,7 @@ class NearDuplicates:
     def groups(self, docs: DataFrame) -> DataFrame:
         """For each row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id it reaches) and ``kept``."""
         docs = docs.select(F.col("doc_id").cast("long"), "text")
-        sketched = materialize(map_slices(docs, partial(_sketch, self.sketcher, self.shingle_words), _SKETCHED))
+        sketched = materialize(map_slices(docs, self._comparer.sketch, _SKETCHED))
         linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
         same_for_all = (F.first(name).alias(name) for name in ("n_shingles", "buckets", "sketch"))
         nodes = materialize(
@@ -73,97 +76,111 @@ class NearDuplicates:
             staying = staying.union(once.select("row"))
         return staying.select("row.*")
 
+    @property
+    def _comparer(self) -> _Comparer:
+        return _Comparer(self.shingle_words, self.min_percent, self.sketcher)
+
     def _components(self, nodes: DataFrame, docs: DataFrame) -> SideTable:
         banded = nodes.select("node", F.explode("buckets").alias("bucket"))
-        shared = SideTable.store(banded.groupBy("bucket").count().where("count > 1"))
+        shared = SideTable.store(banded.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"))
         members = materialize(shared.matches(banded, "bucket"))
-        reach = members.groupBy("node").agg(F.sum("count").alias("reach"))
+        reach = members.groupBy("node").agg(F.sum("members").alias("reach"))
         profiles = SideTable.store(reach.join(nodes.select("node", "n_shingles", "sketch"), "node"))
-        members = members.select("node", "bucket")
-
-        links = self._confirm(self._hub_pairs(members, profiles, F.col("reach")), docs)
-        untried_before = math.inf
-        for attempt in count():
-            components = connected_components(links)
-            placed = components.add_to(members, "node").withColumn("component", F.coalesce("component", "node"))
-            mixed = self._mixed_buckets(placed)
-            if not mixed.count:
-                return components
-            unsettled, untried = mixed.matches(placed, "bucket"), mixed.totals["pairs"]
-            if untried <= _FEW_PARTNERS * mixed.totals["members"] or 2 * untried > untried_before:
-                pairs = self._cross_pairs(profiles.add_to(unsettled, "node"))
-                return connected_components(components.rows.union(self._confirm(pairs, docs)))
-            pairs = self._hub_pairs(unsettled, profiles, F.xxhash64("node", F.lit(attempt)))
-            links, untried_before = components.rows.union(self._confirm(pairs, docs)), untried
-
-    def _hub_pairs(self, members: DataFrame, profiles: SideTable, merit: Column) -> DataFrame:
-        """Each member with the hub of its bucket, the member of the highest merit, if their sketches agree."""
-        best = F.max_by("node", F.struct(merit, "node")).alias("hub")
-        hubs = SideTable.store(profiles.add_to(members, "node").groupBy("bucket").agg(best))
-        pairs = hubs.add_to(members, "bucket").where("node != hub").select("node", F.col("hub").alias("node_b"))
-        profiled = profiles.add_to(profiles.add_to(pairs.distinct(), "node"), "node_b", suffix="_b")
-        return profiled.where(self._may_link()).select("node", "node_b")
-
-    def _mixed_buckets(self, placed: DataFrame) -> SideTable:
-        """The buckets that span several components, each with its largest one. Members of the others are strays."""
+
+        components = connected_components(self._links(_hub_meetings(profiles.add_to(members, "node")), profiles, docs))
+        placed = components.add_to(members, "node").withColumn("component", F.coalesce("component", "node"))
+        largest = F.min_by("component", F.struct(-F.col("count"), "component")).alias("largest")
         parts = placed.groupBy("bucket", "component").count()
-        buckets = parts.groupBy("bucket").agg(
-            F.max_by("component", "count").alias("largest"),
-            F.sum("count").alias("members"),
-            (F.sum("count") - F.max("count")).alias("strays"),
-        )
-        pairs = F.col("strays") * (F.col("members") - F.col("strays") / 2)
-        return SideTable.store(buckets.where("strays > 0"), members=F.col("members"), pairs=pairs)
-
-    def _cross_pairs(self, members: DataFrame) -> DataFrame:
-        """Each stray with the members of other components in its bucket, if their sketches agree."""
-        sized = members.select(
-            *("node", "bucket", "component", "n_shingles", "sketch"),
-            (F.col("component") != F.col("largest")).alias("is_stray"),
-            blocks_needed(F.col("strays"), self.block_rows).alias("rows"),
-            blocks_needed(F.col("members"), self.block_rows).alias("columns"),
-        )
-        strays = sized.where("is_stray").withColumns({"row": own_block("node", "rows"), "col": every_block("columns")})
-        others = sized.withColumns({"row": every_block("rows"), "col": own_block("node", "columns")})
-        meeting = F.expr(
-            "bucket = bucket_b AND row = row_b AND col = col_b"
-            " AND component != component_b AND (node < node_b OR NOT is_stray_b)"
-        )
-        others = others.toDF(*(f"{name}_b" for name in others.columns)).hint("merge")
-        return strays.join(others, meeting & self._may_link()).select("node", "node_b").distinct()
-
-    def _may_link(self) -> Column:
-        sizes = "n_shingles", "n_shingles_b"
-        estimate = self.sketcher.similarity(self.sketcher.differing_bits(F.col("sketch"), F.col("sketch_b")))
-        sizes_allow = 100 * F.least(*sizes) >= self.min_percent * F.greatest(*sizes)
-        return sizes_allow & (estimate >= self.sketcher.lowest_estimate(self.min_percent / 100))
-
-    def _confirm(self, candidates: DataFrame, docs: DataFrame) -> DataFrame:
-        """The candidate pairs whose whole shingle sets are similar enough."""
-        pairs = SideTable.store(candidates)
-        if not pairs.count:
-            return pairs.rows
-        wanted = SideTable.store(pairs.rows.select(F.explode(F.array("node", "node_b"))).groupBy("col").count())
-        texts = SideTable.store(wanted.matches(docs, "doc_id").select("doc_id", "text").distinct())
-        dealt = pairs.rows.repartition(math.ceil(pairs.count / _PAIRS_PER_TASK))
-        both = texts.add_to(texts.add_to(dealt, "node"), "node_b", suffix="_b")
-        return map_slices(both, partial(_similar_pairs, self.shingle_words, self.min_percent), "node long, node_b long")
-
-
-def _sketch(sketcher: OddSketcher, shingle_words: int, docs: pa.RecordBatch) -> list:
-    sets = shingle_sets(docs["text"], shingle_words)
-    minhashes = sketcher.minhashes(sets)
-    matrices = sketcher.band_keys(minhashes), sketcher.sketches(minhashes)
-    lists = (to_lists(matrix.ravel(), matrix.shape[1] * np.arange(len(sets) + 1)) for matrix in matrices)
-    return [docs["doc_id"], list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets)), *lists]
-
-
-def _similar_pairs(shingle_words: int, min_percent: int, pairs: pa.RecordBatch) -> list[pa.Array]:
-    texts = pa.concat_arrays([pairs["text"], pairs["text_b"]]).fill_null("").dictionary_encode()
-    sets = shingle_sets(texts.dictionary, shingle_words)
-    similar = []
-    for left, right in texts.indices.to_numpy().reshape(2, -1).T:
-        common = len(np.intersect1d(sets[left], sets[right], assume_unique=True))
-        union = len(sets[left]) + len(sets[right]) - common
-        similar.append(common > 0 and 100 * common >= min_percent * union)
-    return pairs.select(["node", "node_b"]).filter(similar).columns
+        mixed = SideTable.store(parts.groupBy("bucket").agg(largest, F.count("*").alias("parts")).where("parts > 1"))
+        if not mixed.count:
+            return components
+        further = self._links(_stray_meetings(mixed.matches(placed, "bucket")), profiles, docs)
+        return connected_components(components.rows.union(further))
+
+    def _links(self, meetings: DataFrame, profiles: SideTable, docs: DataFrame) -> DataFrame:
+        """Enough links to connect each visitor of a cell with all of its residents that are similar to it."""
+        comparer = self._comparer
+
+        def screen(tile: pa.Table) -> pa.Table:
+            return comparer.screen(tile)
+
+        def confirm(tile: pa.Table) -> pa.Table:
+            return comparer.confirm(tile)
+
+        profiled = profiles.add_to(meetings.distinct(), "node").drop("reach")
+        tiles = into_tiles(profiled, self.block_rows, 1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_ROW))
+        likely = materialize(tiles.groupBy(*TILE).applyInArrow(screen, _SCREENED))
+
+        # A node that is in very many tiles has its text handed out by several tasks.
+        salts = SideTable.store(likely.groupBy("node").agg(F.ceil(F.count("*") / self.block_rows).alias("salts")))
+        wanted = salts.matches(docs, "doc_id").distinct()
+        texts = wanted.selectExpr("doc_id AS node", "text", "explode(sequence(0, salts - 1)) AS salt")
+        salted = salts.add_to(likely, "node").withColumn("salt", F.pmod(F.xxhash64(*TILE), "salts"))
+        return salted.join(texts, ["node", "salt"]).groupBy(*TILE).applyInArrow(confirm, "node long, other long")
+
+
+def _hub_meetings(members: DataFrame) -> DataFrame:
+    """Each member visits the hub of its bucket: the member whose buckets are the largest in all."""
+    hubs = SideTable.store(members.groupBy("bucket").agg(F.max_by("node", F.struct("reach", "node")).alias("cell")))
+    return hubs.add_to(members, "bucket").selectExpr("node", "node AS component", "cell", "node != cell AS visits")
+
+
+def _stray_meetings(members: DataFrame) -> DataFrame:
+    """A member resides with the largest component of its largest bucket. Strays visit all their fellows' cells."""
+    home = F.max_by("largest", F.struct("members", "largest")).alias("cell")
+    housed = SideTable.store(members.groupBy("node").agg(home)).add_to(members, "node")
+    cells = SideTable.store(housed.groupBy("bucket").agg(F.collect_set("cell").alias("cells")))
+    strays = cells.add_to(members.where("component != largest"), "bucket")
+    residents = housed.selectExpr("node", "component", "cell", "false AS visits")
+    return residents.union(strays.selectExpr("node", "component", "explode(cells)", "true"))
+
+
+@dataclass(frozen=True)
+class _Comparer:
+    """The work that is done inside tasks."""
+
+    shingle_words: int
+    min_percent: int
+    sketcher: OddSketcher
+
+    def sketch(self, docs: pa.RecordBatch) -> list:
+        sets = shingle_sets(docs["text"], self.shingle_words)
+        minhashes = self.sketcher.minhashes(sets)
+        matrices = self.sketcher.band_keys(minhashes), self.sketcher.sketches(minhashes)
+        lists = (to_lists(matrix.ravel(), matrix.shape[1] * np.arange(len(sets) + 1)) for matrix in matrices)
+        return [docs["doc_id"], list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets)), *lists]
+
+    def screen(self, tile: pa.Table) -> pa.Table:
+        """The rows that have a likely partner in the tile."""
+        visitors, residents, likely = self._likely_pairs(tile)
+        return tile.take(np.concatenate([visitors[likely.any(axis=1)], residents[likely.any(axis=0)]]))
+
+    def confirm(self, tile: pa.Table) -> pa.Table:
+        """A spanning forest of the likely pairs whose whole sets are similar enough."""
+        visitors, residents, likely = self._likely_pairs(tile)
+        parts = (part for batch in tile.select(["text"]).to_batches() for part in slices(batch))
+        sets = [shingles for part in parts for shingles in shingle_sets(part["text"], self.shingle_words)]
+        distinct, shingles = np.unique(np.concatenate(sets), return_inverse=True)
+        offsets, is_own = offsets_of(list(map(len, sets))), np.zeros(len(distinct), bool)
+        before = tile["component"].to_numpy()
+        component = before.copy()
+        for visitor, candidates in zip(visitors, likely):
+            partners = residents[candidates & (component[residents] != component[visitor])]
+            own, (theirs, ends) = shingles[offsets[visitor] : offsets[visitor + 1]], gather(shingles, offsets, partners)
+            is_own[own] = True
+            common = np.diff(offsets_of(is_own[theirs])[ends])
+            is_own[own] = False
+            is_similar = (common > 0) & (100 * common >= self.min_percent * (len(own) + np.diff(ends) - common))
+            joined = component[np.append(partners[is_similar], visitor)]
+            component[np.isin(component, joined)] = joined.min()
+        return pa.table({"node": before, "other": component}).filter(before != component)
+
+    def _likely_pairs(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The rows of the visitors and of the residents, and which of their pairs sizes and sketches leave open."""
+        visits, sizes, component = (tile[name].to_numpy() for name in ("visits", "n_shingles", "component"))
+        sketches = from_lists(tile["sketch"])[0].reshape(len(tile), -1)
+        estimates = self.sketcher.similarities(sketches[visits], sketches[~visits])
+        smaller, larger = (extreme.outer(sizes[visits], sizes[~visits]) for extreme in (np.minimum, np.maximum))
+        likely = estimates >= self.sketcher.lowest_estimate(self.min_percent / 100)
+        likely &= (100 * smaller >= self.min_percent * larger) & (component[visits, None] != component[~visits])
+        return np.flatnonzero(visits), np.flatnonzero(~visits), likely

@@ -9,14 +9,10 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import reduce
 from itertools import pairwise
-from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from txnrisk.llm.arrays import hash_words, mix, offsets_of, owners_of, sorted_set, split_words
 
@@ -79,14 +75,13 @@ class OddSketcher:
         np.add.at(parity, flipped.ravel(), np.uint8(1))
         return np.packbits(parity & 1).view(np.int64).reshape(len(minhashes), -1)
 
-    def differing_bits(self, left: Column, right: Column) -> Column:
-        """The population count of the XOR of two sketches."""
-        return reduce(add, (F.bit_count(left[word].bitwiseXOR(right[word])) for word in range(self.bits // 64)))
-
-    def similarity(self, differing_bits: Column) -> Column:
-        """The Jaccard similarity that so many differing bits stand for; 0 once half of all bits differ."""
-        even_share = F.greatest(1 - 2 * differing_bits / self.bits, F.lit(1e-300))
-        return F.greatest(1 + self.bits / (4 * self.samples) * F.log(even_share), F.lit(0.0))
+    def similarities(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The estimated Jaccard similarity of each left with each right sketch, from the bits set in their XOR."""
+        differing = np.zeros((len(left), len(right)), np.int32)
+        for left_word, right_word in zip(left.view(np.uint64).T, right.view(np.uint64).T):
+            differing += np.bitwise_count(left_word[:, None] ^ right_word)
+        even_share = np.maximum(1 - 2 * np.arange(self.bits + 1) / self.bits, np.finfo(float).tiny)
+        return np.maximum(1 + self.bits / (4 * self.samples) * np.log(even_share), 0)[differing]
 
     def lowest_estimate(self, similarity: float) -> float:
         """The lowest estimate that is still to be expected, however rarely, of two sets with this similarity."""

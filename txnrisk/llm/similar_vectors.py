@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm.arrays import from_lists, offsets_of, to_lists
 from txnrisk.llm.components import connected_components, smallest_reachable
-from txnrisk.llm.frames import SideTable, arrow_schema, blocks_needed, every_block, fingerprint, own_block
+from txnrisk.llm.frames import SideTable, arrow_schema, fingerprint
+from txnrisk.llm.tiles import TILE, into_tiles
 from txnrisk.llm.vector_index import QuantisedIndex, chord, unit_rows
 from txnrisk.storage import materialize
 
@@ -106,24 +107,12 @@ class SimilarVectors:
         def search(tile: pa.Table) -> pa.Table:
             return _search_tile(index, min_cosine, tile)
 
-        tiles = self._tiles(materialize(nodes.rows.mapInArrow(encode, _INDEXED)))
-        found = f"{_KEY}, node long, root long, links long"
-        return tiles.groupBy("scope", "list", "row", "col").applyInArrow(search, found)
-
-    def _tiles(self, indexed: DataFrame) -> DataFrame:
-        """Stored vectors, which have a code, and queries, which have none, each repeated for the tiles it is in."""
-        asking = indexed.withColumn("list", F.explode("probes"))
-        cell = F.struct("scope", "list")
-        sizes = asking.groupBy("scope", "list").agg(
-            blocks_needed(F.count_if(F.col("list") == F.col("home")), self.block_rows).alias("rows"),
-            blocks_needed(F.count("*"), self.block_rows).alias("columns"),
-        )
-        sized = SideTable.store(sizes.where("rows > 0").select(cell.alias("cell"), "rows", "columns"))
-        asking = sized.matches(asking, cell)
-        at_home = asking.where("list = home")
-        stored = at_home.withColumns({"row": own_block("key", "rows"), "col": every_block("columns")})
-        queries = asking.withColumns({"row": every_block("rows"), "col": own_block("key", "columns")})
-        return stored.unionByName(queries.drop("code"), allowMissingColumns=True).drop("probes", "rows", "columns")
+        indexed = materialize(nodes.rows.mapInArrow(encode, _INDEXED))
+        stored = indexed.selectExpr("*", "home AS list", "false AS visits")
+        queries = indexed.drop("code").selectExpr("*", "explode(probes) AS list", "true AS visits")
+        both = stored.unionByName(queries, allowMissingColumns=True).withColumn("cell", F.struct("scope", "list"))
+        tiles = into_tiles(both.drop("scope", "probes"), self.block_rows, F.lit(1))
+        return tiles.groupBy(*TILE).applyInArrow(search, f"{_KEY}, node long, root long, links long")
 
 
 def _has_direction(vector: Column) -> Column:
@@ -142,8 +131,8 @@ def _entries(index: QuantisedIndex, vectors: pa.Array, margin: float) -> list:
 
 def _search_tile(index: QuantisedIndex, min_cosine: float, tile: pa.Table) -> pa.Table:
     tile = tile.sort_by("node")
-    is_stored = pc.is_valid(tile["code"]).to_numpy()
-    stored, queries = np.flatnonzero(is_stored), np.flatnonzero(~is_stored)
+    visits = tile["visits"].to_numpy()
+    stored, queries = np.flatnonzero(~visits), np.flatnonzero(visits)
     left = right = np.zeros(0, np.int64)
     if len(stored) and len(queries):
         rows, columns = _links(index, min_cosine, tile.take(stored), tile.take(queries))
