@@ -12,7 +12,7 @@ CLASHING = "bucket component count doc dropped item key kept line node probe row
 
 
 def words(count, seed):
-    chance = random.Random(seed)
+    chance = random.Random(str(seed))
     return ["".join(chance.choices(SYLLABLES, k=chance.randint(1, 4))) for _ in range(count)]
 
 
