@@ -1,9 +1,13 @@
 """The command line, from CSV files to trained models and on to the scores of new files."""
 
+import numpy as np
 import pandas as pd
 
-from tests.helpers import pairwise_auc, read_score_file, table
+from tests.helpers import by_key, pairwise_auc, read_score_file, table
 from txnrisk import cli
+from txnrisk.models.classifiers import PaymentScorer
+from txnrisk.plans.preparation import unlabelled_facts
+from txnrisk.sources.tables import Tables
 
 
 def as_csv_arguments(source, prefix, folder):
@@ -23,11 +27,27 @@ def test_train_from_files_and_score_new_files(spark, small_dir, tmp_path):
     assert len(holdout) == len(labels) // 4
     assert pairwise_auc(holdout) > 0.8
 
-    options = ["--scorer", str(trained / "embedding_network" / "scorer"), "--output", str(scored)]
-    cli.main(["score", *as_csv_arguments(small_dir, "test", tmp_path), *options])
-    scores = read_score_file(scored / "submission")
-    assert list(scores.index) == sorted(set(table(small_dir, "test_transaction").transactionid))
-    assert scores.between(0, 1).all()
+    scorer_path, tables = str(trained / "embedding_network" / "scorer"), Tables(spark, small_dir)
+    scorer = PaymentScorer.load(scorer_path)
+    from_parquet = {
+        (): scorer.classifier.transform(unlabelled_facts(tables)),
+        ("--training-ratios",): scorer.score(tables.unlabelled_payments(), tables.unlabelled_devices()),
+    }
+    for ratios, expected in from_parquet.items():
+        options = ["--scorer", scorer_path, "--output", str(scored), *ratios]
+        cli.main(["score", *as_csv_arguments(small_dir, "test", tmp_path), *options])
+        scores = read_score_file(scored / "submission")
+        assert list(scores.index) == sorted(set(table(small_dir, "test_transaction").transactionid))
+        np.testing.assert_allclose(scores, by_key(expected).score, rtol=1e-4)
+
+
+def test_training_again_into_the_same_folder_replaces_the_outputs(spark, odd_dir, tmp_path):
+    options = ["--lists", odd_dir, "--models", "embedding_network", "--output", str(tmp_path / "out")]
+    folder = tmp_path / "out" / "embedding_network"
+    for _ in range(2):
+        cli.main(["train", *as_csv_arguments(odd_dir, "train", tmp_path), *options])
+    assert read_score_file(folder / "submission").index.is_unique
+    assert sorted(path.name for path in (folder / "checkpoints").glob("model_*")) == ["model_0", "model_1"]
 
 
 def test_run_writes_the_result_of_a_job(spark, odd_dir, tmp_path):

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from tests.helpers import by_key, pairwise_auc
 from txnrisk.models import boosting, network
 from txnrisk.models.boosting import BoostedTrees, BoostedTreesModel
+from txnrisk.models.checkpoints import Checkpoints
 from txnrisk.models.ensembles import BaggedForests
 from txnrisk.models.inputs import MAX_TREE_VALUES, with_features
 from txnrisk.models.layers import Layers
-from txnrisk.models.network import EmbeddingNetwork, load_best_checkpoint
+from txnrisk.models.network import EmbeddingNetwork
 from txnrisk.operators.features import dense_features
+from txnrisk.operators.selection import ColumnSelector
 from txnrisk.runtime import small_table
 from txnrisk.storage import materialize
 
@@ -51,10 +53,36 @@ def test_tree_vectors_hold_the_dense_features_or_the_codes(encoded):
         assert list(row.features.toArray()) == [*(SIZES if row.codes == [-1, -1] else row.codes), *row.numbers]
 
 
-def test_tree_vectors_stay_bounded_however_long_a_vocabulary(encoded):
-    codes = F.expr(f"array({MAX_TREE_VALUES + 5}, 1)").alias("codes", metadata={"sizes": [10**9, 2]})
-    vector = with_features(encoded.select(codes, "numbers")).first().features
-    assert (vector.size, list(vector.indices[:2])) == (MAX_TREE_VALUES + 4, [5, MAX_TREE_VALUES + 1])
+def told_by_code(encoded, harmless, fraud, values):
+    """Only a category column with so many values gives the label away, by two of its codes."""
+    codes = F.expr(f"array(IF(isfraud = 1, {fraud}, {harmless}))")
+    return encoded.select(
+        *("transactionid", "isfraud", "validation"),
+        codes.alias("codes", metadata={"columns": ["id_31"], "sizes": [values]}),
+        F.expr("array(0D)").alias("numbers", metadata={"width": 1}),
+    )
+
+
+@pytest.mark.parametrize("native_categories", [False, True])
+def test_trees_tell_all_values_of_a_long_vocabulary_apart(encoded, native_categories):
+    rows = told_by_code(encoded, 5, 1029, values=1100)
+    model = BoostedTrees(1, max_depth=1, feature_share=1, native_categories=native_categories).fit(rows)
+    assert pairwise_auc(scores(model, rows)) == 1
+
+
+def test_a_vocabulary_that_trees_cannot_hold_is_refused_by_name(encoded):
+    with pytest.raises(ValueError, match=f"id_31 has {MAX_TREE_VALUES + 1} values"):
+        with_features(told_by_code(encoded, 0, 1, values=MAX_TREE_VALUES + 1))
+
+
+def test_without_validation_rows_all_rounds_are_kept_however_the_rows_are_partitioned(encoded):
+    booster, train = BoostedTrees(12, patience=1, max_depth=3, learning_rate=0.3), encoded.where("NOT validation")
+    few, many = (booster.fit(train.repartition(partitions)) for partitions in (2, 32))
+    valid = scores(few, encoded).query("validation")
+    assert (few.trees.getNumTrees, few.history) == (12, [])
+    assert pairwise_auc(valid) > 0.85
+    assert valid.score.mean() == pytest.approx(valid.isfraud.mean(), abs=0.05)
+    np.testing.assert_allclose(scores(few, encoded).score, scores(many, encoded).score)
 
 
 def test_a_round_takes_the_newton_step_in_each_leaf(encoded):
@@ -67,7 +95,9 @@ def test_a_round_takes_the_newton_step_in_each_leaf(encoded):
 
 
 def test_the_history_describes_the_saved_model_and_storing_the_log_odds_changes_nothing(encoded, monkeypatch, tmp_path):
-    booster = BoostedTrees(5, max_depth=2, row_share=1, learning_rate=0.3, native_categories=True)
+    booster = BoostedTrees(
+        5, metric="auc", max_depth=2, row_share=1, learning_rate=0.3, native_categories=True, learning_curve=True
+    )
     plain = booster.fit(encoded)
     monkeypatch.setattr(boosting, "_ROUNDS_PER_STORE", 2)
     booster.fit(encoded).save(str(tmp_path / "model"))
@@ -80,12 +110,12 @@ def test_the_history_describes_the_saved_model_and_storing_the_log_odds_changes_
     assert model.best.train_log_loss == pytest.approx(log_loss(scored.query("~validation")))
     assert model.best.valid_log_loss == pytest.approx(log_loss(valid))
     assert model.best.valid_error == pytest.approx(((valid.score > 0.5) != valid.isfraud).mean())
-    assert model.best.valid_auc == pytest.approx(pairwise_auc(valid), abs=0.002)
+    assert model.best.valid_auc == pytest.approx(pairwise_auc(valid), abs=1e-12)
     assert model.best.valid_auc > 0.85
 
 
 def test_boosting_stops_when_patience_runs_out_and_keeps_the_best_round(encoded):
-    model = BoostedTrees(max_rounds=50, patience=2, max_depth=2).fit(misleading(encoded))
+    model = BoostedTrees(max_rounds=50, patience=2, max_depth=2, learning_curve=True).fit(misleading(encoded))
     assert (len(model.history), model.best_round, model.trees.getNumTrees) == (3, 1, 1)
     assert model.history[-1].train_log_loss < model.history[0].train_log_loss
 
@@ -103,7 +133,7 @@ def test_rows_without_any_fraud_give_low_scores(encoded, learner):
 
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(0)
-    layers = Layers(table_rows=[5, 2], widths=[3, 0], hidden=[7, 4])
+    layers = Layers(table_rows=SIZES, widths=[3, 0], hidden=[7, 4])
     weights = {name: random.normal(0, 0.3, start.shape) for name, start in layers.initial_weights(2, 0, random).items()}
     codes, numbers = random.integers(-1, SIZES, (30, 2)), random.normal(size=(30, 2))
     labels = random.integers(0, 2, 30)
@@ -118,7 +148,8 @@ def test_gradients_equal_finite_differences():
     for name, values in weights.items():
         step = random.normal(0, 1e-7, values.shape)
         rise = loss(weights | {name: values + step}) - loss(weights | {name: values - step})
-        assert (gradients[name] * step).sum() == pytest.approx(rise / 2, rel=1e-4, abs=0)
+        touched, gradient = gradients[name]
+        assert (gradient * step[touched]).sum() == pytest.approx(rise / 2, rel=1e-4, abs=0)
 
 
 def test_the_network_learns_and_scores_unseen_categories_and_huge_numbers(encoded):
@@ -127,11 +158,19 @@ def test_the_network_learns_and_scores_unseen_categories_and_huge_numbers(encode
     assert scores(model, encoded.withColumn("numbers", F.expr("array(1e300, -1e300)"))).score.between(0, 1).all()
 
 
-def test_a_bounded_table_makes_values_share_weights(encoded):
-    model = EmbeddingNetwork(epochs=1, max_table_rows=4).fit(encoded)
-    first, fifth = (scores(model, encoded.withColumn("codes", F.expr(f"array({code}, 0)"))).score for code in (0, 4))
-    assert len(model.weights["slots"]) == 6
-    assert first.equals(fifth)
+def test_the_network_gives_every_value_of_a_long_vocabulary_its_own_vector(encoded):
+    rows = told_by_code(encoded, 5, 5 + 2**14, values=20_000)
+    model = EmbeddingNetwork(epochs=1, batch_size=32, averagings=1).fit(rows)
+    assert len(np.unique(model.weights["vectors_0"][:-1], axis=0)) == 20_000
+    assert pairwise_auc(scores(model, rows)) == 1
+
+
+def test_the_network_learns_the_same_however_the_rows_are_partitioned(encoded):
+    learner = EmbeddingNetwork(epochs=2, batch_size=32, shard_rows=500)
+    few, many = (learner.fit(encoded.repartition(partitions)).history for partitions in (2, 32))
+    share = encoded.agg(F.avg("isfraud")).first()[0]
+    assert [epoch.valid_log_loss for epoch in few] == pytest.approx([epoch.valid_log_loss for epoch in many])
+    assert few[-1].valid_log_loss < -share * np.log(share) - (1 - share) * np.log(1 - share)
 
 
 def test_the_network_stops_early_and_returns_its_best_checkpoint(encoded):
@@ -141,13 +180,17 @@ def test_the_network_stops_early_and_returns_its_best_checkpoint(encoded):
     assert log_loss(valid) == pytest.approx(model.history[0].valid_log_loss)
 
 
-def test_a_stop_between_epochs_leaves_the_best_checkpoint_of_the_latest_run(spark, encoded, monkeypatch, tmp_path):
-    learner = EmbeddingNetwork(epochs=3, checkpoints=str(tmp_path))
-    assert learner.fit(encoded).epoch == 3
+def test_a_stop_leaves_the_best_checkpoint_of_the_latest_run_with_its_features(spark, encoded, monkeypatch, tmp_path):
+    summarize, checkpoints = network.summarize, Checkpoints(spark, str(tmp_path))
+
+    def stopped_after(epochs, name):
+        steps = [summarize] * epochs
+        monkeypatch.setattr(network, "summarize", lambda *arguments: steps.pop()(*arguments))
+        with pytest.raises(IndexError):
+            EmbeddingNetwork(averagings=1, checkpoints=str(tmp_path), features=ColumnSelector([name])).fit(encoded)
+        return checkpoints.best_model().epoch, ColumnSelector.load(checkpoints.features_path()).names
 
-    two_epochs = [network.summarize] * 2
-    monkeypatch.setattr(network, "summarize", lambda *arguments: two_epochs.pop()(*arguments))
-    with pytest.raises(IndexError):
-        learner.fit(encoded)
-    (tmp_path / "000006").mkdir()
-    assert load_best_checkpoint(spark, str(tmp_path)).epoch == 2
+    assert stopped_after(3, "first") == (3, ["first"])
+    assert stopped_after(0, "second") == (3, ["first"])
+    assert stopped_after(2, "third") == (2, ["third"])
+    assert len(list(tmp_path.glob("model_*"))) == 2

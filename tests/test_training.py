@@ -1,20 +1,26 @@
 """The training jobs from end to end: held-out accuracy, their reports and the files they leave."""
 
+import inspect
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from tests.helpers import by_key, pairwise_auc, read_score_file, table
 from txnrisk.models.boosting import BoostedTrees
 from txnrisk.models.catalog import Sizes, families
+from txnrisk.models.checkpoints import Checkpoints
 from txnrisk.models.classifiers import Classifier, PaymentScorer, Segmented, cross_validate
+from txnrisk.models.importance import permutation_importance
 from txnrisk.operators.features import FeatureExtractorModel
 from txnrisk.operators.sampling import fold_number
-from txnrisk.plans import training
+from txnrisk.plans import from_files, training
 from txnrisk.plans.preparation import labelled_facts
 from txnrisk.sources.tables import Tables
 from txnrisk.storage import materialize
+from txnrisk.streaming import scoring
 
 TINY = Sizes(trees=2, max_rounds=3, fold_rounds=1, segment_rounds=1, patience=1)
 SUBMISSION = [("transactionid", "bigint"), ("isfraud", "int"), ("side", "string"), ("score", "double")]
@@ -38,6 +44,14 @@ def checked_submission(result, data_dir, folder):
     return rows
 
 
+def test_every_job_trains_at_full_size_unless_told_otherwise():
+    modules = (training, from_files, scoring)
+    jobs = (job for module in modules for _, job in inspect.getmembers(module, inspect.isfunction))
+    defaults = {own["sizes"].default for job in jobs if "sizes" in (own := inspect.signature(job).parameters)}
+    full = Sizes(trees=500, max_rounds=2000, fold_rounds=10, segment_rounds=1500, patience=100)
+    assert defaults - {inspect.Parameter.empty} == {full}
+
+
 def test_every_family_ranks_held_out_frauds_well(spark, small_dir):
     report = training.model_comparison(spark, small_dir, sizes=TINY).toPandas().set_index("model")
     assert list(report.index) == list(families())
@@ -84,13 +98,51 @@ def test_segmented_boost_submission_and_its_saved_scorer(spark, odd_dir, tmp_pat
     np.testing.assert_allclose(again.score, rows.score)
 
 
-def test_segments_that_are_too_small_score_zero_and_too_many_are_refused(odd_facts):
-    classifier = Classifier(BoostedTrees(1))
-    assert set(by_key(Segmented(classifier, min_rows=1000).fit(odd_facts).transform(odd_facts)).score) == {0}
+def test_segments_that_cannot_be_trained_are_reported_and_too_many_are_refused(spark, odd_facts):
+    frauds, others = (list(by_key(odd_facts.where(f"isfraud = {label}")).index) for label in (1, 0))
+    members = {"enough": frauds[:2] + others[:3], "few": frauds[2:4] + others[3:5], "one label": others[5:25]}
+    segment = F.coalesce(*(F.when(F.col("transactionid").isin(keys), name) for name, keys in members.items()))
+    facts, classifier = odd_facts.withColumn("card6", segment), Classifier(BoostedTrees(1))
+    model = Segmented(classifier).fit(facts)
+    assert model.report(spark).collect() == [("enough", 5, 2, True), ("few", 4, 2, False), ("one label", 20, 0, False)]
+    assert list(by_key(model.transform(facts)).query("score > 0").index) == sorted(members["enough"])
     with pytest.raises(ValueError, match="hours has more than 3 values"):
         Segmented(classifier, "hours", max_segments=3).fit(odd_facts)
 
 
+def test_validation_rows_are_refused_by_a_family_that_would_ignore_them(spark, odd_dir, odd_facts):
+    with training._experiment(spark, odd_dir, None) as experiment:
+        for name in ("bagged_forest", "kfold_boost", "segmented_boost"):
+            with pytest.raises(ValueError, match=f"{name} has no use for validation rows"):
+                experiment.train(name, families(TINY)[name], validation=odd_facts)
+
+
+def test_the_segment_column_with_the_best_holdout_auc_is_kept(spark, odd_dir, tmp_path):
+    rows = training.segment_column_choice(spark, odd_dir, str(tmp_path), TINY, ("m6", "card6")).toPandas()
+    aucs = {name: pairwise_auc(own.query("side == 'holdout'")) for name, own in rows.groupby("segment_column")}
+    best = max(aucs, key=aucs.get)
+    assert len(rows) == 2 * len(table(odd_dir, "train_transaction"))
+    np.testing.assert_allclose(rows.holdout_auc, rows.segment_column.map(aucs))
+    assert list(rows.is_best) == list(rows.segment_column == best)
+    assert PaymentScorer.load(str(tmp_path / "best" / "scorer")).classifier.column == best
+
+
+def test_only_shuffling_a_column_that_the_model_reads_costs_auc(spark):
+    columns = "id AS transactionid", "int(id % 2) AS isfraud", "id % 2 AS read", "id AS idle"
+    facts = spark.range(2000).selectExpr(*columns)
+    model = SQLTransformer(statement="SELECT *, double(read) AS score FROM __THIS__")
+    found = sorted(permutation_importance(model, facts, ["read", "idle"]).collect())
+    assert found == [("idle", 1.0, 1.0), ("read", 1.0, pytest.approx(0.5, abs=0.05))]
+
+
+def test_feature_importance_covers_every_column_and_both_blocks(spark, odd_dir):
+    result = training.feature_importance(spark, odd_dir, sizes=TINY, model="boosted_trees")
+    rows = result.toPandas().set_index("feature")
+    assert (len(rows), rows.holdout_auc.nunique()) == (88, 1)
+    assert {"v_block", "d_block", "c1"} <= set(rows.index)
+    assert rows.auc_drop["id_18"] == 0 < rows.auc_drop.abs().max()
+
+
 def test_embedding_network_submission(spark, odd_dir, tmp_path):
     result = training.embedding_network_submission(spark, odd_dir, str(tmp_path))
     assert checked_submission(result, odd_dir, tmp_path / "embedding_network").best_epoch.between(1, 10).all()
@@ -107,7 +159,8 @@ def test_the_reloaded_checkpoint_has_the_lowest_loss_and_beats_the_base_rate(spa
 
 def test_every_value_of_a_many_valued_category_has_a_vector_of_its_own(spark, odd_dir, tmp_path):
     vectors = training.category_embeddings(spark, odd_dir, str(tmp_path)).toPandas()
-    features = FeatureExtractorModel.load(str(tmp_path / "embedding_network" / "features"))
+    checkpoints = Checkpoints(spark, str(tmp_path / "embedding_network" / "checkpoints"))
+    features = FeatureExtractorModel.load(checkpoints.features_path())
     slots = features.layout(spark).toPandas().groupby("column_name").category
     expected = {name: set(values) for name, values in slots if len(values) > 4}
     assert {name: set(rows.category) for name, rows in vectors.groupby("column_name")} == expected

@@ -6,13 +6,24 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.functions.payments import PRIVATE_MAIL_DOMAIN
-from txnrisk.models.catalog import DEFAULT_FAMILY, FULL, TRIAL, families
-from txnrisk.plans import components, encoding, evaluation, loading, preparation, profiling, splitting, training
+from txnrisk.models.catalog import DEFAULT_FAMILY, Sizes, families
+from txnrisk.models.classifiers import SEGMENT_COLUMN
+from txnrisk.plans import (
+    components,
+    encoding,
+    evaluation,
+    loading,
+    preparation,
+    previews,
+    profiling,
+    splitting,
+    training,
+)
 from txnrisk.plans.from_files import score_files, train_from_files
 from txnrisk.runtime import session_builder
 from txnrisk.sources.outputs import Outputs
@@ -21,9 +32,8 @@ from txnrisk.streaming import matching, scoring, statistics
 from txnrisk.streaming.files import upsert_payment_files
 from txnrisk.streaming.runner import Pace
 
-_BATCH_MODULES = (loading, preparation, splitting, encoding, components, training, evaluation, profiling)
+_BATCH_MODULES = (loading, preparation, splitting, encoding, components, training, previews, evaluation, profiling)
 _STREAM_MODULES = (matching, statistics, scoring)
-_SIZES = {"full": FULL, "trial": TRIAL}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -36,25 +46,35 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _sizes(given: argparse.Namespace) -> Sizes:
+    return Sizes(**{size.name: getattr(given, size.name) for size in fields(Sizes)})
+
+
 def _train(spark: SparkSession, given: argparse.Namespace) -> None:
     lists = replace(Tables(spark, given.lists).watch_lists(), private_domain=given.private_domain)
-    sizes = _SIZES[given.size]
-    scores = train_from_files(spark, given.payments, given.devices, lists, given.output, given.models, sizes)
+    choices = given.models, _sizes(given), given.segment_column
+    scores = train_from_files(spark, given.payments, given.devices, lists, given.output, *choices)
     scores.groupBy("model", "holdout_auc").count().show(truncate=False)
 
 
 def _score(spark: SparkSession, given: argparse.Namespace) -> None:
-    print(score_files(spark, given.scorer, given.payments, given.devices, given.output).count(), "payments scored")
+    paths = given.scorer, given.payments, given.devices, given.output
+    print(score_files(spark, *paths, training_ratios=given.training_ratios).count(), "payments scored")
 
 
 def _load(spark: SparkSession, given: argparse.Namespace) -> None:
-    payments = upsert_payment_files(spark, given.landing, given.output, Pace(every=given.every))
+    payments = upsert_payment_files(spark, given.landing, given.output, Pace(every=given.every), given.multiline)
     print(payments.count(), "payments in the table")
 
 
 def _run(spark: SparkSession, given: argparse.Namespace) -> None:
     job = jobs()[given.job]
-    offered = {"output": given.output, "sizes": _SIZES[given.size], "pace": Pace(every=given.every)}
+    offered = {
+        "output": given.output,
+        "sizes": _sizes(given),
+        "segment_column": given.segment_column,
+        "pace": Pace(every=given.every),
+    }
     options = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
     Outputs(spark, given.output).table("result", job(spark, given.data_dir, **options)).show()
 
@@ -78,16 +98,21 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--lists", required=True, help="folder with the four watch lists")
     train.add_argument("--private-domain", default=PRIVATE_MAIL_DOMAIN, help="the private-mail service to flag")
     train.add_argument("--models", nargs="+", choices=list(families()), default=[DEFAULT_FAMILY])
-    train.add_argument("--size", choices=_SIZES, default="full")
     score.add_argument("--scorer", required=True, help="the folder MODEL/scorer that training wrote")
+    score.add_argument("--training-ratios", action="store_true", help="take group ratios from the training data")
 
     load = command("load", _load, "upsert the payment files that are new in a folder")
     load.add_argument("landing")
+    load.add_argument("--multiline", action="store_true", help="quoted cells may hold line breaks")
 
     run = command("run", _run, "run one job and write what it returns to the table 'result'")
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("data_dir")
-    run.add_argument("--size", choices=_SIZES, default="trial")
+    for trainer in (train, run):
+        trainer.add_argument("--segment-column", default=SEGMENT_COLUMN, help="what segmented_boost splits by")
+        for size in fields(Sizes):
+            option = f"--{size.name.replace('_', '-')}"
+            trainer.add_argument(option, type=int, default=size.default, help="default: %(default)s")
     for streamer in (load, run):
         streamer.add_argument("--every", help="keep a stream running and look for input this often, as in '1 minute'")
     return parser

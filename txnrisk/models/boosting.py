@@ -1,29 +1,33 @@
-"""Gradient boosting on log loss, round by round, with MLlib growing each tree.
+"""Gradient boosting on log loss, with MLlib growing each tree.
 
-MLlib's own ``GBTClassifier`` cannot wait a number of rounds for an improvement, cannot watch AUC and takes
-first-order steps, which move very slowly when one label is rare. Here each round fits a regression tree to the
-Newton step, weighted by the curvature of the loss, as in LogitBoost (Friedman, Hastie and Tibshirani, 2000).
+A fit that has no validation rows runs all its rounds in MLlib's ``GBTClassifier``, which bins the rows once and
+carries its predictions. That class can neither wait a number of rounds for an improvement nor watch AUC. So a fit
+that validation rows have to stop goes round by round. Its rounds cost more, but it needs few of them: each fits a
+tree to the Newton step, weighted by the loss's curvature, as in LogitBoost (Friedman, Hastie and Tibshirani, 2000).
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack, closing
 from dataclasses import dataclass
+from itertools import repeat
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.losses import log_loss, misjudged, sigmoid
-from txnrisk.models.inputs import FEATURES, VALIDATION, tree_rows, with_features
+from txnrisk.models.inputs import FEATURES, VALIDATION, for_classifier, tree_rows, with_features
+from txnrisk.operators.evaluation import roc_auc
 from txnrisk.operators.stage import Stored
 from txnrisk.runtime import cached
 from txnrisk.schema import LABEL, SCORE
-from txnrisk.storage import scratch
+from txnrisk.storage import allow_checkpoints, scratch, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -34,15 +38,13 @@ _LOG_ODDS = "log_odds"
 _MIN_CURVATURE = 0.01
 # The log-odds are stored after this many rounds, so that a round's cost does not grow with the rounds before it.
 _ROUNDS_PER_STORE = 20
-# The watched AUC is taken on a grid of log-odds, so a round reports a bounded histogram and sorts nothing.
-_GRID_STEPS, _GRID_LIMIT = 128, 16
 
 
 @dataclass
 class Round(Stored):
-    """How well the model fits after a round. Without validation rows, the training rows stand in for them."""
+    """How well the model fits after a round. The training loss and the AUC are measured only where asked for."""
 
-    train_log_loss: float
+    train_log_loss: float | None
     valid_log_loss: float
     valid_error: float
     valid_auc: float | None
@@ -52,7 +54,8 @@ class Round(Stored):
 class BoostedTrees(Stored, Estimator):
     """Boosts until ``max_rounds``, or until ``patience`` rounds in a row bring no better ``metric``.
 
-    The metric is taken on the rows marked ``validation``. The model is kept as of its best round.
+    The metric is taken exactly, on the rows marked ``validation``, and the model is kept as of its best round.
+    Without such rows all rounds are run and kept. ``learning_curve`` measures the training rows in each round too.
     """
 
     max_rounds: int = 2000
@@ -64,6 +67,7 @@ class BoostedTrees(Stored, Estimator):
     feature_share: float = 0.9
     min_leaf_rows: int = 30
     native_categories: bool = False
+    learning_curve: bool = False
     seed: int = 1
 
     def __post_init__(self) -> None:
@@ -77,9 +81,12 @@ class BoostedTrees(Stored, Estimator):
 
     def boost(self, rows: DataFrame) -> BoostedTreesModel:
         """Fit on rows from ``tree_rows``, which several fits may share."""
-        payments, frauds = rows.where(f"NOT {VALIDATION}").selectExpr("count(*)", f"count_if({LABEL} = 1)").first()
+        learns, is_fraud = ~F.col(VALIDATION), F.col(LABEL) == 1
+        payments, frauds, watched = rows.agg(*map(F.count_if, (learns, learns & is_fraud, ~learns))).first()
         if not payments:
             raise ValueError("There are no training rows to boost on")
+        if not watched:
+            return self._boost_unwatched(rows)
         base = math.log((frauds + 0.5) / (payments - frauds + 0.5))
 
         trees, history, best = [], [], 0
@@ -92,9 +99,28 @@ class BoostedTrees(Stored, Estimator):
                     best = number
                 if number - best == self.patience:
                     break
-        kept = _sum_of(rows.sparkSession, trees[: best + 1], self.learning_rate)
+        kept = _sum_of(rows.sparkSession, trees[: best + 1], repeat(self.learning_rate))
         return BoostedTreesModel(kept, base, self.native_categories, best + 1, history)
 
+    def _boost_unwatched(self, rows: DataFrame) -> BoostedTreesModel:
+        spark = rows.sparkSession
+        allow_checkpoints(spark)
+        settings = {"labelCol": LABEL, "maxIter": self.max_rounds, "stepSize": self.learning_rate, "seed": self.seed}
+        fitted = GBTClassifier(**settings, **self._tree_settings(rows)).fit(for_classifier(rows))
+        # MLlib's margin is half the log-odds.
+        trees = _sum_of(spark, fitted.trees, [2 * weight for weight in fitted.treeWeights])
+        return BoostedTreesModel(trees, 0.0, self.native_categories, self.max_rounds, [])
+
+    def _tree_settings(self, rows: DataFrame) -> dict:
+        categories = rows.schema[FEATURES].metadata["ml_attr"]["attrs"].get("nominal", [])
+        return {
+            "subsamplingRate": self.row_share,
+            "featureSubsetStrategy": str(float(self.feature_share)),
+            "maxDepth": self.max_depth,
+            "maxBins": max([32, *(category["num_vals"] for category in categories)]),
+            "minInstancesPerNode": self.min_leaf_rows,
+        }
+
     def _badness(self, result: Round) -> float:
         return -result.valid_auc if self.metric == "auc" and result.valid_auc is not None else result.valid_log_loss
 
@@ -107,8 +133,8 @@ class BoostedTrees(Stored, Estimator):
                         stored, recent = held.enter_context(cached(held.enter_context(scratch(rows)))), []
                     rows = stored
                 recent.append(self._grow(rows, number))
-                rows = _advance(stored, _sum_of(rows.sparkSession, recent, self.learning_rate))
-                yield recent[-1], _measure(rows)
+                rows = _advance(stored, _sum_of(rows.sparkSession, recent, repeat(self.learning_rate)))
+                yield recent[-1], self._measure(rows)
 
     def _grow(self, rows: DataFrame, number: int) -> DecisionTreeRegressionModel:
         curvature = f"greatest(p * (1 - p), {_MIN_CURVATURE}D)"
@@ -117,26 +143,31 @@ class BoostedTrees(Stored, Estimator):
             .withColumn("p", sigmoid(F.col(_LOG_ODDS)))
             .selectExpr(FEATURES, f"({LABEL} - p) / {curvature} AS step", f"{curvature} AS curvature")
         )
-        categories = rows.schema[FEATURES].metadata["ml_attr"]["attrs"].get("nominal", [])
         # A forest of one tree, because only forests sample rows and features.
         grower = RandomForestRegressor(
             labelCol="step",
             weightCol="curvature",
             numTrees=1,
             bootstrap=False,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(float(self.feature_share)),
-            maxDepth=self.max_depth,
-            maxBins=max([32, *(category["num_vals"] for category in categories)]),
-            minInstancesPerNode=self.min_leaf_rows,
             seed=hash((self.seed, number)) % 2**31,
+            **self._tree_settings(rows),
         )
         return grower.fit(steps).trees[0]
 
+    def _measure(self, rows: DataFrame) -> Round:
+        score, label, is_watched = sigmoid(F.col(_LOG_ODDS)), F.col(LABEL), F.col(VALIDATION)
+        measured = rows if self.learning_curve else rows.where(is_watched)
+        losses = (F.avg(F.when(side, log_loss(score, label))) for side in (~is_watched, is_watched))
+        result = Round(*measured.agg(*losses, F.avg(F.when(is_watched, misjudged(score, label)))).first(), None)
+        if self.metric == "auc":
+            with scratch_scope():
+                result.valid_auc = roc_auc(rows.where(is_watched).select(LABEL, score.alias(SCORE))).first().auc
+        return result
+
 
 @dataclass
 class BoostedTreesModel(Stored, Model):
-    """Adds ``score`` from the trees up to ``best_round``. ``history`` covers every round that was run."""
+    """Adds ``score`` from the trees up to ``best_round``. ``history`` covers every round that was watched."""
 
     trees: GBTRegressionModel
     base_log_odds: float
@@ -153,38 +184,17 @@ class BoostedTreesModel(Stored, Model):
         return _advance(rows, self.trees).withColumn(SCORE, sigmoid(F.col(_LOG_ODDS))).drop(_LOG_ODDS)
 
 
-def _sum_of(spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], weight: float) -> GBTRegressionModel:
+def _sum_of(
+    spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], tree_weights: Iterable[float]
+) -> GBTRegressionModel:
     """The weighted sum of trees as one MLlib model. Its constructor is public in Scala but has no Python wrapper."""
     regression, gateway = spark._jvm.org.apache.spark.ml.regression, spark.sparkContext._gateway
     members = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
     weights = gateway.new_array(spark._jvm.double, len(trees))
-    for place, tree in enumerate(trees):
+    for place, (tree, weight) in enumerate(zip(trees, tree_weights)):
         members[place], weights[place] = tree._java_obj, float(weight)
     return GBTRegressionModel(regression.GBTRegressionModel("boosted_trees", members, weights))
 
 
 def _advance(rows: DataFrame, trees: GBTRegressionModel) -> DataFrame:
     return trees.transform(rows).withColumn(_LOG_ODDS, F.expr(f"{_LOG_ODDS} + prediction")).drop("prediction")
-
-
-def _measure(rows: DataFrame) -> Round:
-    score, label = sigmoid(F.col(_LOG_ODDS)), F.col(LABEL)
-    level = F.expr(f"floor(greatest(least({_LOG_ODDS}, {_GRID_LIMIT}), -{_GRID_LIMIT}) * {_GRID_STEPS})")
-    totals = (F.count("*"), F.sum(label), F.sum(log_loss(score, label)), F.sum(misjudged(score, label)))
-    histogram = rows.groupBy(VALIDATION, level).agg(*totals)
-    levels = sorted(histogram.toDF(VALIDATION, "level", "payments", "frauds", "loss", "errors").collect())
-    train = [row for row in levels if not row[VALIDATION]]
-    valid = [row for row in levels if row[VALIDATION]] or train
-    return Round(_mean(train, "loss"), _mean(valid, "loss"), _mean(valid, "errors"), _auc(valid))
-
-
-def _mean(levels: list[Row], total: str) -> float:
-    return sum(row[total] for row in levels) / sum(row.payments for row in levels)
-
-
-def _auc(rising_levels: list[Row]) -> float | None:
-    won = frauds = others = 0
-    for row in rising_levels:
-        tied = row.payments - row.frauds
-        won, frauds, others = won + row.frauds * (others + tied / 2), frauds + row.frauds, others + tied
-    return won / (frauds * others) if frauds and others else None

@@ -1,20 +1,23 @@
 """Jobs that train models on the labelled payments, report their AUC and write their score files.
 
-A submission job returns every payment's label, side and score, with the AUC of its side. Jobs default to the
-trial sizes of ``txnrisk.models.catalog`` and report the size they used; pass ``sizes=FULL`` for a final model.
+A submission job returns every payment's label, side and score, with the AUC of its side. Models have their full
+size unless a job is given other ``sizes``.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.models.catalog import TRIAL, Sizes, families, fold_booster
-from txnrisk.models.classifiers import Classifier, PaymentScorer, cross_validate
+from txnrisk.models.catalog import FULL, Sizes, families, fold_booster
+from txnrisk.models.classifiers import SEGMENT_COLUMN, Classifier, PaymentScorer, cross_validate
 from txnrisk.models.ensembles import MEMBER_SCORES
 from txnrisk.models.experiment import Experiment, Trained
+from txnrisk.models.importance import permutation_importance
 from txnrisk.operators.cleaning import build_facts
 from txnrisk.operators.evaluation import loss_report, roc_auc
 from txnrisk.operators.lookup import attach_to_groups
@@ -22,7 +25,7 @@ from txnrisk.operators.sampling import FOLD, HOLDOUT, SIDE, TRAIN
 from txnrisk.plans.preparation import labelled_cleaning, labelled_facts, unlabelled_facts
 from txnrisk.plans.splitting import labelled_split
 from txnrisk.runtime import concurrently, small_table
-from txnrisk.schema import KEY, LABEL, SCORE
+from txnrisk.schema import D_VALUES, KEY, LABEL, SCORE, V_VALUES
 from txnrisk.sources.outputs import Outputs
 from txnrisk.sources.tables import Tables
 from txnrisk.storage import scratch
@@ -32,7 +35,7 @@ def _experiment(spark: SparkSession, data_dir: str, output: str | None) -> Exper
     return Experiment(*labelled_split(Tables(spark, data_dir)), Outputs(spark, output))
 
 
-def _submit(experiment: Experiment, family: str, sizes: Sizes = TRIAL, validation: DataFrame | None = None) -> Trained:
+def _submit(experiment: Experiment, family: str, sizes: Sizes = FULL, validation: DataFrame | None = None) -> Trained:
     with experiment:
         trained = experiment.train(family, families(sizes)[family], validation)
         experiment.publish(trained)
@@ -45,7 +48,7 @@ def _report(trained: Trained, **details: Column) -> DataFrame:
 
 
 def bagged_forest_submission(
-    spark: SparkSession, data_dir: str, output: str | None = None, sizes: Sizes = TRIAL
+    spark: SparkSession, data_dir: str, output: str | None = None, sizes: Sizes = FULL
 ) -> DataFrame:
     """Train ten random forests on bootstrap samples and average them."""
     trained = _submit(_experiment(spark, data_dir, output), "bagged_forest", sizes)
@@ -56,12 +59,12 @@ def categorical_boost_submission(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    sizes: Sizes = TRIAL,
+    sizes: Sizes = FULL,
     validation: DataFrame | None = None,
 ) -> DataFrame:
     """Train the default model: boosted trees that split on sets of categories.
 
-    It stops early by the AUC of ``validation``, labelled rows of a modelling table, or else of the train side.
+    Given ``validation``, labelled rows of a modelling table, it stops early by their AUC.
     """
     trained = _submit(_experiment(spark, data_dir, output), "categorical_boost", sizes, validation)
     return _report(trained, max_rounds=F.lit(sizes.max_rounds))
@@ -71,19 +74,19 @@ def boosted_trees_submission(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    sizes: Sizes = TRIAL,
+    sizes: Sizes = FULL,
     validation: DataFrame | None = None,
 ) -> DataFrame:
     """Train deep boosted trees on one-hot slots and numbers.
 
-    It stops early by the log loss of ``validation``, labelled rows of a modelling table, or else of the train side.
+    Given ``validation``, labelled rows of a modelling table, it stops early by their log loss.
     """
     trained = _submit(_experiment(spark, data_dir, output), "boosted_trees", sizes, validation)
     return _report(trained, max_rounds=F.lit(sizes.max_rounds))
 
 
 def kfold_boost_submission(
-    spark: SparkSession, data_dir: str, output: str | None = None, sizes: Sizes = TRIAL
+    spark: SparkSession, data_dir: str, output: str | None = None, sizes: Sizes = FULL
 ) -> DataFrame:
     """Train five boosted models on five folds and average them; kfold_boost/folds says how each did on its own."""
     experiment = _experiment(spark, data_dir, output)
@@ -98,20 +101,77 @@ def kfold_boost_submission(
 
 
 def segmented_boost_submission(
-    spark: SparkSession, data_dir: str, output: str | None = None, sizes: Sizes = TRIAL
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    sizes: Sizes = FULL,
+    segment_column: str = SEGMENT_COLUMN,
 ) -> DataFrame:
-    """Train separate features and five-fold boosted models for credit and debit cards; other cards score 0."""
-    trained = _submit(_experiment(spark, data_dir, output), "segmented_boost", sizes)
+    """Train separate features and five-fold boosted models for each segment, by default credit and debit cards.
+
+    Payments outside the trained segments score 0; segmented_boost/segments says which segments those are.
+    """
+    with _experiment(spark, data_dir, output) as experiment:
+        trained = experiment.train("segmented_boost", families(sizes, segment_column)["segmented_boost"])
+        experiment.publish(trained)
     return _report(trained, segment=F.col("segment"), max_rounds=F.lit(sizes.segment_rounds))
 
 
+def segment_column_choice(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    sizes: Sizes = FULL,
+    candidates: Sequence[str] = (SEGMENT_COLUMN, "productcd"),
+) -> DataFrame:
+    """Train segmented models by each candidate column on one split, and keep the one with the best holdout AUC.
+
+    The winner is published under best/. A tie goes to the first name. by_COLUMN/segments reports on each candidate.
+    """
+    estimators = {f"by_{column}": families(sizes, column)["segmented_boost"] for column in sorted(candidates)}
+    with _experiment(spark, data_dir, output) as experiment:
+        results = experiment.train_all(estimators)
+        best = max(results, key=lambda result: result.sides[HOLDOUT].auc or 0)
+        experiment.publish(replace(best, name="best"))
+    reports = (
+        result.scores.select(
+            F.lit(result.classifier.column).alias("segment_column"),
+            *(KEY, LABEL, SIDE, "segment", SCORE),
+            F.lit(sizes.segment_rounds).alias("max_rounds"),
+            F.lit(result.sides[HOLDOUT].auc).cast("double").alias("holdout_auc"),
+            F.lit(result is best).alias("is_best"),
+        )
+        for result in results
+    )
+    return reduce(DataFrame.union, reports)
+
+
+def feature_importance(
+    spark: SparkSession, data_dir: str, output: str | None = None, sizes: Sizes = FULL, model: str = "kfold_boost"
+) -> DataFrame:
+    """Show which columns a model depends on, by the holdout AUC that it loses when each is shuffled.
+
+    ``model`` is any of the six families. The V and D columns are each shuffled as one block.
+    """
+    with _experiment(spark, data_dir, output) as experiment:
+        classifier, holdout = experiment.train(model, families(sizes)[model]).classifier, experiment.holdout()
+        measured = permutation_importance(classifier, holdout, holdout.drop(KEY, LABEL).columns)
+    return measured.replace({V_VALUES: "v_block", D_VALUES: "d_block"}, subset="feature").select(
+        "feature",
+        F.lit(model).alias("model"),
+        F.col("auc").alias("holdout_auc"),
+        "shuffled_auc",
+        (F.col("auc") - F.col("shuffled_auc")).alias("auc_drop"),
+    )
+
+
 def embedding_network_submission(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train the neural network and score with the checkpoint of its best epoch."""
     trained = _submit(_experiment(spark, data_dir, output), "embedding_network")
     return _report(trained, best_epoch=F.lit(trained.classifier.model.epoch))
 
 
-def model_comparison(spark: SparkSession, data_dir: str, output: str | None = None, sizes: Sizes = TRIAL) -> DataFrame:
+def model_comparison(spark: SparkSession, data_dir: str, output: str | None = None, sizes: Sizes = FULL) -> DataFrame:
     """Train all six families on one split, and rank them by holdout AUC."""
     with _experiment(spark, data_dir, output) as experiment:
         results = experiment.train_all(families(sizes))
@@ -126,11 +186,12 @@ def model_comparison(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def boosting_early_stop(
-    spark: SparkSession, data_dir: str, output: str | None = None, sizes: Sizes = TRIAL
+    spark: SparkSession, data_dir: str, output: str | None = None, sizes: Sizes = FULL
 ) -> DataFrame:
     """The learning curve of boosted trees that watch the held-out quarter. The model of the best round is saved."""
     with _experiment(spark, data_dir, output) as experiment:
-        classifier = experiment.fit("boosted_trees", families(sizes)["boosted_trees"], watch_holdout=True)
+        booster = replace(families(sizes)["boosted_trees"], learning_curve=True)
+        classifier = experiment.fit("boosted_trees", booster, watch_holdout=True)
     experiment.outputs.save("boosted_trees/scorer", PaymentScorer(experiment.cleaner, classifier))
     model = classifier.model
     rounds = [
@@ -164,7 +225,7 @@ def category_embeddings(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def out_of_fold_scores(
-    spark: SparkSession, data_dir: str, output: str | None = None, sizes: Sizes = TRIAL
+    spark: SparkSession, data_dir: str, output: str | None = None, sizes: Sizes = FULL
 ) -> DataFrame:
     """Cross-validate boosted trees: score each payment with features and a model that never saw its label."""
     with scratch(labelled_facts(Tables(spark, data_dir))) as facts:
@@ -192,7 +253,7 @@ def final_train_auc(outputs: Outputs) -> Column:
 
 
 def saved_model_submission(
-    spark: SparkSession, data_dir: str, output: str | None = None, sizes: Sizes = TRIAL
+    spark: SparkSession, data_dir: str, output: str | None = None, sizes: Sizes = FULL
 ) -> DataFrame:
     """Train on all labelled payments, save and reload the model, and write the unlabelled payments' score file.
 

@@ -28,6 +28,13 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def allow_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib cut the lineage of its long loops, which it does only if the context has a checkpoint folder."""
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/txnrisk/{purpose}-{uuid.uuid4().hex}"
