@@ -56,8 +56,8 @@ class WarcWriter:
     ``date`` is the time of capture that all records state.
     """
 
-    shard_bytes: int = 256 << 20
-    file_bytes: int = 64 << 20
+    shard_bytes: int = 64 << 20
+    file_bytes: int = 256 << 20
     min_revisit_bytes: int = 100
     max_shards: int = 50_000
     compression_level: int = 4
