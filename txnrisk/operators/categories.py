@@ -143,15 +143,13 @@ def active_slots(sizes: Sequence[int]) -> Column:
 
 def one_hot(sizes: Sequence[int], element_type: str = "double") -> Column:
     """Dense one-hot encoding of ``codes``: 0 or 1 for every slot."""
-    # Each column's slots are a window on a constant array with a single 1, which an unseen value's window misses.
-    # The codes are an argument and are not named inside the lambda, where their lookup would be repeated per slot.
-    strips = [{"size": size, "digits": [0] * size + [1] + [0] * size} for size in sizes]
-    windows = F.zip_with(
-        CODES,
-        constant(strips, f"array<struct<size:int,digits:array<{element_type}>>>"),
-        lambda code, strip: F.slice(strip["digits"], strip["size"] + 1 - code, strip["size"]),
-    )
-    return F.flatten(windows)
+    zero, one = (F.lit(digit).cast(element_type) for digit in (0, 1))
+
+    def slots(code: Column, size: Column) -> Column:
+        marked = F.concat(F.array_repeat(zero, code), F.array(one), F.array_repeat(zero, size - code - 1))
+        return F.when(code == UNSEEN, F.array_repeat(zero, size)).otherwise(marked)
+
+    return F.flatten(F.zip_with(CODES, constant(list(sizes), "array<int>"), slots))
 
 
 def label_code(code: Column) -> Column:
