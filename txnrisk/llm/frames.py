@@ -15,6 +15,8 @@ from txnrisk.llm.arrays import SLICE_BYTES, slices
 from txnrisk.operators.lookup import FIELD_BYTES, Lookup, attach
 from txnrisk.storage import materialize
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def fingerprint(*columns: Column | str) -> Column:
     """A 128-bit hash of the columns, wide enough to stand in for them as a key among trillions of rows."""
@@ -25,6 +27,17 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """``rows``, in a session that hands Python a few megabytes at a time, unless it has a limit of its own.
+
+    Spark's default is 64 MB, of which every task holds several copies outside the heap. The limit is read when a
+    plan runs, so it stays set.
+    """
+    if rows.sparkSession.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_ARROW_BATCH_BYTES, 4 * SLICE_BYTES)
+    return rows
+
+
 def map_slices(
     rows: DataFrame, kernel: Callable[[pa.RecordBatch], Sequence], ddl: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
@@ -36,7 +49,7 @@ def map_slices(
             for part in slices(batch, slice_bytes):
                 yield pa.record_batch(list(kernel(part)), schema=schema)
 
-    return rows.mapInArrow(run, ddl)
+    return in_small_batches(rows).mapInArrow(run, ddl)
 
 
 @dataclass(frozen=True)

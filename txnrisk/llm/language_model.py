@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm import ppm
 from txnrisk.llm.arrays import hash_words, offsets_of, slices, split_words, sum_by_key, to_lists
-from txnrisk.llm.frames import SideTable, arrow_schema
+from txnrisk.llm.frames import SideTable, arrow_schema, in_small_batches
 from txnrisk.storage import materialize
 
 # Grams are never negative, so words are told from them by the sign bit on their hash.
@@ -60,7 +60,8 @@ class LanguageScorer:
         - ``score``, the log10 probability that PPM gives to the words joined by single spaces and the end;
         - ``bits_per_byte``, PPM's code length per symbol, which compares texts of different lengths.
         """
-        docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
+        held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
+        docs = in_small_batches(docs.select(F.col("doc_id").cast("long"), held_out, "text"))
         partial_counts = docs.mapInArrow(partial(_count, self.order), "event long, seen long, learned long")
         learned_word = F.when(F.col("event") < 0, F.col("learned"))
         counts = SideTable.store(

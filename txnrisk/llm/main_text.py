@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm import wrappers
 from txnrisk.llm.arrays import slices
-from txnrisk.llm.frames import SideTable, map_slices
+from txnrisk.llm.frames import SideTable, in_small_batches, map_slices
 from txnrisk.llm.html_tree import parse
 from txnrisk.llm.wrappers import GROUP, TEXT, Node
 
@@ -47,7 +47,7 @@ def learn_wrappers(pages: DataFrame, lanes: int = 64, max_nodes: int = 4_000) ->
     is not shared with the host's other pages; its own pages still bring it along when they are extracted.
     """
     shapes = _with_host(pages).select("host", "html").where("host IS NOT NULL")
-    shapes = shapes.mapInArrow(partial(_shapes, lanes, max_nodes), _ALIGNED)
+    shapes = in_small_batches(shapes).mapInArrow(partial(_shapes, lanes, max_nodes), _ALIGNED)
 
     def aligned(rows: DataFrame) -> DataFrame:
         ordered = rows.repartition("host", "lane").sortWithinPartitions("host", "lane", "shape")

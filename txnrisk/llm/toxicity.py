@@ -18,8 +18,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.arrays import from_lists, gather, offsets_of, owners_of, slices, sorted_set, split_words, to_lists
-from txnrisk.llm.frames import SideTable, map_slices
+from txnrisk.llm.arrays import (
+    SLICE_BYTES,
+    from_lists,
+    gather,
+    offsets_of,
+    owners_of,
+    slices,
+    sorted_set,
+    split_words,
+    to_lists,
+)
+from txnrisk.llm.frames import SideTable, in_small_batches, map_slices
 
 _SHORTEST, _LONGEST = 3, 6
 _BUCKET_BITS = 22
@@ -92,7 +102,7 @@ class ToxicityTrainer:
         return SideTable.store(distinct.withColumn("draw", F.xxhash64("text")), toxic=F.col("toxic"))
 
     def _telling_buckets(self, examples: SideTable) -> np.ndarray:
-        counts = examples.rows.mapInArrow(_count_buckets, "bucket long, docs double, toxic double")
+        counts = in_small_batches(examples.rows).mapInArrow(_count_buckets, "bucket long, docs float, toxic float")
         summed = counts.groupBy("bucket").agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic"))
         docs, toxic = F.col("docs"), F.col("toxic")
         all_docs, all_toxic = F.lit(float(examples.count)), F.lit(float(examples.totals["toxic"]))
@@ -185,14 +195,15 @@ def _slot_table(buckets: np.ndarray) -> np.ndarray:
 
 
 def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    every_bucket, docs, toxic = np.arange(_BUCKETS, dtype=np.int32), np.zeros(_BUCKETS), np.zeros(_BUCKETS)
+    every_bucket, (docs, toxic) = np.arange(_BUCKETS, dtype=np.int32), np.zeros((2, _BUCKETS), np.float32)
     for batch in batches:
-        for part in slices(batch):
+        # Here every character brings four subwords, so less text is taken at a time.
+        for part in slices(batch, SLICE_BYTES // 8):
             text, bucket = np.divmod(sorted_set(_occurrences(part["text"], every_bucket)[0]), _BUCKETS)
-            np.add.at(docs, bucket, 1.0)
-            np.add.at(toxic, bucket, part["toxic"].to_numpy()[text])
+            np.add.at(docs, bucket, np.float32(1))
+            np.add.at(toxic, bucket, part["toxic"].to_numpy().astype(np.float32)[text])
     seen = np.flatnonzero(docs)
-    yield pa.record_batch({"bucket": seen, "docs": docs[seen], "toxic": toxic[seen]})
+    yield from pa.table({"bucket": seen, "docs": docs[seen], "toxic": toxic[seen]}).to_batches(SLICE_BYTES // 16)
 
 
 def _encode(buckets: np.ndarray, examples: pa.RecordBatch) -> list[pa.Array]:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm.arrays import SLICE_BYTES, slices
-from txnrisk.llm.frames import SideTable, arrow_schema
+from txnrisk.llm.frames import SideTable, arrow_schema, in_small_batches
 from txnrisk.llm.warc_records import Capture, CorruptArchiveError, Record, info_record, page_record, read_records
 from txnrisk.storage import SUCCESS, full_uri, is_file
 
@@ -71,7 +71,7 @@ class WarcWriter:
         """
         spark = pages.sparkSession
         payload = F.coalesce("html", F.lit("")).cast("binary")
-        records = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
+        records = in_small_batches(pages).select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
         records = records.withColumn("digest", F.sha2("payload", 256)).withColumn("order", _sort_key())
         index = SideTable.store(
             records.select("order", "page_id", "url", "digest", F.length("payload").alias("bytes")),
