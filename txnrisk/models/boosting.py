@@ -1,6 +1,6 @@
 """Gradient boosting on log loss, with MLlib growing each tree.
 
-A fit that has no validation rows runs all its rounds in MLlib's ``GBTClassifier``, which bins the rows once and
+A long fit without validation rows runs all its rounds in MLlib's ``GBTClassifier``, which bins the rows once and
 carries its predictions. That class can neither wait a number of rounds for an improvement nor watch AUC. So a fit
 that validation rows have to stop goes round by round. Its rounds cost more, but it needs few of them: each fits a
 tree to the Newton step, weighted by the loss's curvature, as in LogitBoost (Friedman, Hastie and Tibshirani, 2000).
@@ -9,7 +9,6 @@ tree to the Newton step, weighted by the loss's curvature, as in LogitBoost (Fri
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack, closing
 from dataclasses import dataclass
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.losses import log_loss, misjudged, sigmoid
-from txnrisk.models.inputs import FEATURES, VALIDATION, for_classifier, tree_rows, with_features
+from txnrisk.models.inputs import FEATURES, VALIDATION, for_classifier, starting_log_odds, tree_rows, with_features
 from txnrisk.operators.evaluation import roc_auc
 from txnrisk.operators.stage import Stored
 from txnrisk.runtime import cached
@@ -85,13 +84,14 @@ class BoostedTrees(Stored, Estimator):
         payments, frauds, watched = rows.agg(*map(F.count_if, (learns, learns & is_fraud, ~learns))).first()
         if not payments:
             raise ValueError("There are no training rows to boost on")
+        base = starting_log_odds(rows, payments, frauds)
         if not watched:
-            return self._boost_unwatched(rows)
-        base = math.log((frauds + 0.5) / (payments - frauds + 0.5))
+            return self._boost_unwatched(rows, base)
 
         trees, history, best = [], [], 0
         with closing(self._rounds(rows.withColumn(_LOG_ODDS, F.lit(base)))) as rounds:
-            for number, (tree, result) in enumerate(rounds):
+            for number, (tree, advanced) in enumerate(rounds):
+                result = self._measure(advanced)
                 log.info("Round %d: %s", number + 1, result)
                 trees.append(tree)
                 history.append(result)
@@ -102,8 +102,13 @@ class BoostedTrees(Stored, Estimator):
         kept = _sum_of(rows.sparkSession, trees[: best + 1], repeat(self.learning_rate))
         return BoostedTreesModel(kept, base, self.native_categories, best + 1, history)
 
-    def _boost_unwatched(self, rows: DataFrame) -> BoostedTreesModel:
+    def _boost_unwatched(self, rows: DataFrame, base: float) -> BoostedTreesModel:
         spark = rows.sparkSession
+        if self.max_rounds * self.learning_rate < 1:
+            # GBTClassifier gives its first tree full weight, which in so short a fit would outweigh all the others.
+            grown = [tree for tree, _ in self._rounds(rows.withColumn(_LOG_ODDS, F.lit(base)))]
+            trees = _sum_of(spark, grown, repeat(self.learning_rate))
+            return BoostedTreesModel(trees, base, self.native_categories, self.max_rounds, [])
         allow_checkpoints(spark)
         settings = {"labelCol": LABEL, "maxIter": self.max_rounds, "stepSize": self.learning_rate, "seed": self.seed}
         fitted = GBTClassifier(**settings, **self._tree_settings(rows)).fit(for_classifier(rows))
@@ -124,7 +129,7 @@ class BoostedTrees(Stored, Estimator):
     def _badness(self, result: Round) -> float:
         return -result.valid_auc if self.metric == "auc" and result.valid_auc is not None else result.valid_log_loss
 
-    def _rounds(self, rows: DataFrame) -> Iterator[tuple[DecisionTreeRegressionModel, Round]]:
+    def _rounds(self, rows: DataFrame) -> Iterator[tuple[DecisionTreeRegressionModel, DataFrame]]:
         stored, recent = rows, []
         with ExitStack() as held:
             for number in range(self.max_rounds):
@@ -134,7 +139,7 @@ class BoostedTrees(Stored, Estimator):
                     rows = stored
                 recent.append(self._grow(rows, number))
                 rows = _advance(stored, _sum_of(rows.sparkSession, recent, repeat(self.learning_rate)))
-                yield recent[-1], self._measure(rows)
+                yield recent[-1], rows
 
     def _grow(self, rows: DataFrame, number: int) -> DecisionTreeRegressionModel:
         curvature = f"greatest(p * (1 - p), {_MIN_CURVATURE}D)"
