@@ -179,7 +179,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     ``payload`` is null. A damaged record or a file that differs from the manifest raises ``CorruptArchiveError``.
     """
     manifest = read_manifest(spark, folder)
-    files = manifest.repartition(max(1, manifest.count()))
+    files = manifest.repartitionByRange(max(1, manifest.count()), "file")
     return files.mapInArrow(partial(_read_files, full_uri(spark, folder), arrow_schema(RECORDS)), RECORDS)
 
 
