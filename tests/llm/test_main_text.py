@@ -88,7 +88,34 @@ def test_blocks_of_broken_markup(markup, blocks):
     assert [block.text for block in parse(markup)[1]] == blocks
 
 
-soup = st.lists(st.sampled_from("<p> </p> <div> </div> <li> <h2> <td> <br> x y".split()), max_size=40).map("".join)
+@pytest.mark.parametrize(
+    ("markup", "blocks"),
+    [
+        ("<p>a<span hidden>x<span>y</span>z</span> <i class=ad>x</i> <b style='display: none'>x</b>b", ["a b"]),
+        ("<p>a <svg><g><text>x</text><path d='1'/></g></svg> b <button><div>Copy</div></button> c", ["a b c"]),
+        ("<p><my-term>a</my-term> b <math><mi>c</mi></math> <input> d</p>", ["a b c d"]),
+        ("<my-card>a</my-card><my-card>b</my-card>", ["a", "b"]),
+        ("<p>a <img hidden> b<span hidden>never closed<p>c<li>d<i hidden>x</li>e", ["a b", "c", "d", "e"]),
+        ("<p>a <!--> b <!---> c <!-- x --!> d", ["a b c d"]),
+    ],
+    ids=["hidden", "controls", "unknown inline", "unknown blocks", "unclosed", "short comments"],
+)
+def test_inserts_neither_enter_nor_split_a_sentence(markup, blocks):
+    assert [block.text for block in parse(markup)[1]] == blocks
+
+
+def test_names_that_only_look_like_furniture_lose_no_text_and_a_slash_in_a_value_closes_nothing(spark):
+    markups = [
+        "<article class='post tag-social category-search'><h2>One</h2><p>Two</article><div>Elsewhere</div>",
+        "<article><h2 id=search-methods>One</h2><div class=overflow-hidden><p id=9ad2>Two</div></article>",
+        "<article><h1>One</h1><p>Two</p><aside data-from=/a/b/>Advert</aside><div id=ad2>Advert</div></article>",
+    ]
+    found = extract_main_text(pages(spark, [(number, None, markup) for number, markup in enumerate(markups)]))
+    assert [row.text for row in found.collect()] == ["One\n\nTwo"] * len(markups)
+
+
+PIECES = "<p> </p> <div> </div> <li> <h2> <td> <br> <svg> </svg> <my-tag> </my-tag> x y".split()
+soup = st.lists(st.sampled_from(PIECES), max_size=40).map("".join)
 
 
 @given(soup, soup, soup)

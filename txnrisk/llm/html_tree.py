@@ -11,9 +11,18 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s samp"
     " small source span strike strong sub sup time tt u var wbr".split()
 )
-# Tags that end a block but hold nothing of their own.
-_EMPTY = frozenset("area base body col embed head hr html input link meta param track".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Tags that always begin or end a block. Those on neither list do so only outside running text.
+_BLOCK_LEVEL = _HEADINGS | frozenset(
+    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure"
+    " footer form head header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th"
+    " thead tr ul".split()
+)
+# Tags that hold nothing of their own.
+_EMPTY = frozenset("area base body br col embed head hr html img input link meta param source track wbr".split())
+# Tags, and words in a class, id or role, of what stands in a sentence without being part of it.
+_INSERT_TAGS = frozenset("audio button canvas label object select svg template video".split())
+_INSERT_NAMES = frozenset("ad ads advert advertisement hidden sponsored".split())
 # The open elements that a tag closes, besides a paragraph.
 _CLOSES = {
     "dd": {"dd", "dt"},
@@ -29,7 +38,7 @@ _MAX_DEPTH = 64
 
 _MARKUP = re.compile(
     r"""<(?:
-        !--.*?(?:-->|\Z)
+        !--(?:-?>|.*?(?:--!?>|\Z))
       | (?P<raw>iframe|noscript|script|style|textarea|title)(?=[\s/>]).*?(?:</(?P=raw)\b[^>]*+>?|\Z)
       | (?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
       | [!?/][^>]*+>?
@@ -37,7 +46,12 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_NAMING_ATTRIBUTE = re.compile("class|id|role|style|hidden", re.IGNORECASE)
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Names that say nothing about an element's part in the page: its topics, its clipping, and hashes such as "9ad2".
+_IDLE_NAME = re.compile(
+    r"(?<!\S)(?:category|overflow|tag|topic)-\S*+|(?<![A-Za-z0-9])[A-Za-z]*+[0-9]++[A-Za-z][A-Za-z0-9]*+"
+)
 _OVERLONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 
@@ -60,7 +74,10 @@ class Element:
 
 
 def parse(html: str | None) -> tuple[Element, list[Block]]:
-    """The page's root element and its blocks. Comments, scripts, styles and inline markup leave no trace."""
+    """The page's root element and its blocks.
+
+    Comments, scripts, styles and inline markup leave no trace, nor do controls and hidden parts within a sentence.
+    """
     page, html, position = _Page(), html or "", 0
     for markup in _MARKUP.finditer(html):
         page.add_text(html[position : markup.start()])
@@ -76,18 +93,32 @@ class _Page:
     def __init__(self) -> None:
         self.open, self.blocks = [Element("body")], []
         self.pieces, self.link_chars = [], 0
-        self.in_link = self.after_break = False
+        self.in_link = self.after_break = self.has_text = False
+        self.skipped: list[str] = []
 
     def add_text(self, text: str) -> None:
-        if not text:
+        if not text or self.skipped:
             return
         text = unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)
         self.pieces.append(text)
         self.link_chars += len(text.strip()) if self.in_link else 0
-        self.after_break = self.after_break and text.isspace()
+        if not text.isspace():
+            self.after_break, self.has_text = False, True
 
     def add_tag(self, tag: str, closing: bool, attributes: str) -> None:
-        if tag == "a":
+        opens = not closing and tag not in _EMPTY and not _closes_itself(attributes)
+        if self.skipped and self._skips(tag, closing, opens):
+            return
+        names = _names(tag, attributes) if opens and _NAMING_ATTRIBUTE.search(attributes) else ""
+        if self._parts_blocks(tag, closing):
+            self.end_block()
+            if closing:
+                self._close(tag)
+            elif opens:
+                self._open(Element(tag, names))
+        elif opens and (tag in _INSERT_TAGS or not _INSERT_NAMES.isdisjoint(names.split())):
+            self.skipped.append(tag)
+        elif tag == "a":
             self.in_link = not closing and "href" in attributes.lower()
         elif tag == "br":
             # One line break is white space, and two in a row part paragraphs.
@@ -95,23 +126,38 @@ class _Page:
                 self.end_block()
             self.pieces.append(" ")
             self.after_break = True
-        elif tag not in _INLINE:
-            self.end_block()
-            if closing:
-                self._close(tag)
-            elif tag not in _EMPTY and not attributes.endswith("/"):
-                self._open(Element(tag, _names(attributes) if attributes else ""))
 
     def end_block(self) -> None:
         if self.pieces and (text := " ".join("".join(self.pieces).split())):
             self.blocks.append(Block(len(self.blocks), text, self.link_chars))
             self.open[-1].children.append(self.blocks[-1])
             self.in_link = False
-        self.pieces, self.link_chars, self.after_break = [], 0, False
+        self.pieces, self.link_chars = [], 0
+        self.after_break = self.has_text = False
+
+    def _parts_blocks(self, tag: str, closing: bool) -> bool:
+        if tag in _BLOCK_LEVEL or tag in _INLINE or tag == "br":
+            return tag in _BLOCK_LEVEL
+        if closing:
+            return any(element.tag == tag for element in self.open)
+        return not (self.has_text or self.open[-1].tag == "p" or self.open[-1].tag in _HEADINGS)
+
+    def _skips(self, tag: str, closing: bool, opens: bool) -> bool:
+        """Whether the tag belongs to the insert that is being skipped. One that is never closed ends with its block."""
+        if closing and tag in self.skipped:
+            del self.skipped[-1 - self.skipped[::-1].index(tag) :]
+        elif tag in _BLOCK_LEVEL and (closing or tag != "div" and self._is_closed_by(tag)):
+            self.skipped.clear()
+            return False
+        elif opens and len(self.skipped) < _MAX_DEPTH:
+            self.skipped.append(tag)
+        return True
+
+    def _is_closed_by(self, tag: str) -> bool:
+        return self.open[-1].tag == "p" or self.open[-1].tag in _CLOSES.get(tag, ())
 
     def _open(self, element: Element) -> None:
-        closed = _CLOSES.get(element.tag, ())
-        while self.open[-1].tag == "p" or self.open[-1].tag in closed or len(self.open) > _MAX_DEPTH:
+        while self._is_closed_by(element.tag) or len(self.open) > _MAX_DEPTH:
             self.open.pop()
         self.open[-1].children.append(element)
         self.open.append(element)
@@ -123,12 +169,18 @@ class _Page:
                 return
 
 
-def _names(attributes: str) -> str:
+def _closes_itself(attributes: str) -> bool:
+    """Whether the tag ends in a slash, other than the last character of a value without quotes."""
+    return attributes.endswith("/") and attributes[-2:-1].strip() in ("", '"', "'")
+
+
+def _names(tag: str, attributes: str) -> str:
     names = set()
     for name, *quotings in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(quotings)
-        if name in ("class", "id", "role"):
-            names.update(part.lower() for part in _NAME_PART.findall(value))
+        # The id of a heading repeats its words.
+        if name in ("class", "role") or name == "id" and tag not in _HEADINGS:
+            names.update(part.lower() for part in _NAME_PART.findall(_IDLE_NAME.sub(" ", value)))
         elif name == "hidden" or name == "style" and "display:none" in value.replace(" ", "").lower():
             names.add("hidden")
     return " ".join(sorted(names))
