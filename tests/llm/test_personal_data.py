@@ -69,6 +69,9 @@ def test_checksums_and_context_decide_on_the_other_kinds(spark):
         "pay DE89 3704 0044 0532 0130 00 now": [("iban", 4, 31, 0.9)],
         "IBAN GB82WEST12345698765432": [("iban", 5, 27, 1.0)],
         "IBAN GB83WEST12345698765432": [],
+        "BE68 5390 0754 7034 BIC ABCDBEBB": [("iban", 0, 19, 0.9)],
+        "ES9121000418450200051332 EUR 100": [("iban", 0, 24, 0.9)],
+        "BE68539007547034 BE68539007547034": [("iban", 0, 16, 0.9), ("iban", 17, 33, 0.9)],
         "SSN: 123-45-6789": [("ssn", 5, 16, 0.75)],
         "part 123-45-6789": [],
         "SSN: 666-45-6789": [],

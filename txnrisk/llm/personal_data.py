@@ -21,6 +21,28 @@ _DOUBT_PENALTY = 0.15
 _DOUBTS = ("dummy", "example", "invoice", "isbn", "order", "sample", "serial", "version")
 # Running totals are built by appending, which is quadratic, so long arrays are totalled in blocks of this length.
 _TOTALS_BLOCK = 256
+# The countries whose IBANs have each length (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_IBAN_START = "[A-Z]{2}[0-9]{2}"
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -70,6 +92,16 @@ def _has_phone_length(value: Column) -> Column:
     return F.size(_digits(value)).between(9, 15)
 
 
+def _iban_pattern() -> str:
+    """An IBAN ends at its country's length, so a "BIC" or "EUR" after it stays out. Others may have any length."""
+    known = (
+        f"(?:{'|'.join(countries.split())})(?: ?[A-Z0-9]){{{length - 2}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    )
+    other = _IBAN_START + "(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+    return f"(?<![A-Za-z0-9])(?={_IBAN_START})(?:{'|'.join([*known, other])})(?![A-Za-z0-9])"
+
+
 def _is_issued_ssn(value: Column) -> Column:
     return ~value.rlike("^(000|666|9)|-00-|-0000")
 
@@ -113,7 +145,7 @@ RECOGNIZERS = (
     Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.7, _PHONE_CUES, _has_phone_length, trace=r"\+"),
     Recognizer(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+        _iban_pattern(),
         0.9,
         ("account", "bank", "compte", "cuenta", "iban", "konto"),
         passes_mod97,
