@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException, PythonException
 from tests.helpers import assert_matches_sql
 from tests.llm.corpus import pages, prose, without_broadcasts
 from txnrisk.llm import queries, queries_sql
-from txnrisk.llm.warc import WarcWriter, read_warc
+from txnrisk.llm.warc import WarcWriter, arrow_uri, read_warc
 
 SMALL_FILES = WarcWriter(shard_bytes=40_000, file_bytes=8_000)
 PAGES = [(n - 50, f"https://site.example/{n}", prose(60, n % 3 and n)) for n in range(200)]
@@ -80,9 +80,31 @@ def test_only_a_manifest_commits_an_archive_and_damage_is_noticed(spark, tmp_pat
         SMALL_FILES.write(pages(spark, PAGES[:1]), str(tmp_path))
 
     first = tmp_path / "pages-00000-00000.warc.gz"
-    first.write_bytes(gzip.compress(gzip.decompress(first.read_bytes()).replace(b"200 OK", b"404 NO")))
-    with pytest.raises(PythonException, match="does not match its length or digest"):
-        read_warc(spark, str(tmp_path)).count()
+    plain = gzip.decompress(first.read_bytes())
+    damages = {
+        plain.replace(b"200 OK", b"404 NO"): "does not match its length or digest",
+        plain.replace(b"site.example", b"fake.example"): "is not the file that the manifest lists",
+        plain[: plain.rindex(b"WARC/1.1\r\n")]: "is not the file that the manifest lists",
+    }
+    for damaged, complaint in damages.items():
+        first.write_bytes(gzip.compress(damaged))
+        with pytest.raises(PythonException, match=complaint):
+            read_warc(spark, str(tmp_path)).count()
+
+
+def test_a_run_that_failed_can_be_repeated_in_its_folder(spark, tmp_path):
+    obstacle = tmp_path / "pages-00001-00000.warc.gz"
+    obstacle.mkdir()
+    with pytest.raises(PythonException):
+        SMALL_FILES.write(pages(spark, PAGES), str(tmp_path))
+    obstacle.rmdir()
+    SMALL_FILES.write(pages(spark, PAGES), str(tmp_path))
+    assert read_warc(spark, str(tmp_path)).count() == len(PAGES)
+
+
+def test_hadoop_names_for_object_storage_are_translated():
+    assert arrow_uri("s3a://bucket.example/s3a://x") == "s3://bucket.example/s3a://x"
+    assert arrow_uri("hdfs://host.example/x") == "hdfs://host.example/x"
 
 
 def test_no_pages_make_an_empty_archive(spark, tmp_path):

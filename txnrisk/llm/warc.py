@@ -10,6 +10,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import math
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from txnrisk.llm.arrays import SLICE_BYTES, slices
 from txnrisk.llm.frames import SideTable, arrow_schema, in_small_batches
 from txnrisk.llm.warc_records import Capture, CorruptArchiveError, Record, info_record, page_record, read_records
-from txnrisk.storage import SUCCESS, full_uri, is_file
+from txnrisk.storage import SUCCESS, full_uri, is_file, materialize
 
 MANIFEST = "file string, records long, bytes long, sha256 string, first_page_id long, last_page_id long"
 RECORDS = (
@@ -68,6 +69,7 @@ class WarcWriter:
 
         Null HTML is an empty payload, and a missing URL becomes ``about:blank``. Rows without an id come first and
         are never revisited. Rows that tie for the smallest id of a payload are all responses. No pages, no files.
+        A run that fails while it writes the files leaves no trace of a manifest, so it can be repeated as it is.
         """
         spark = pages.sparkSession
         payload = F.coalesce("html", F.lit("")).cast("binary")
@@ -90,7 +92,8 @@ class WarcWriter:
             .sortWithinPartitions("shard", "order", F.col("payload").isNotNull())
         )
         files = _ShardFiles(full_uri(spark, folder), self.file_bytes, self.compression_level, self.date)
-        ordered.mapInArrow(partial(files.write, arrow_schema(MANIFEST)), MANIFEST).write.json(f"{folder}/manifest")
+        entries = materialize(ordered.mapInArrow(partial(files.write, arrow_schema(MANIFEST)), MANIFEST))
+        entries.write.json(f"{folder}/manifest")
         return read_manifest(spark, folder)
 
     def _bounds(self, index: SideTable) -> np.ndarray:
@@ -121,7 +124,7 @@ class _ShardFiles:
     date: str
 
     def write(self, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, folder = FileSystem.from_uri(self.uri)
+        file_system, folder = FileSystem.from_uri(arrow_uri(self.uri))
         file_system.create_dir(folder)
         rows = (row for batch in batches for part in slices(batch) for row in part.to_pylist())
         for shard, shard_rows in groupby(rows, key=lambda row: row["shard"]):
@@ -183,6 +186,11 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     return files.mapInArrow(partial(_read_files, full_uri(spark, folder), arrow_schema(RECORDS)), RECORDS)
 
 
+def arrow_uri(uri: str) -> str:
+    """Arrow's name for the place that Hadoop knows as ``uri``."""
+    return re.sub("^s3[an]://", "s3://", uri)
+
+
 def _sort_key() -> Column:
     """Text that sorts by page id, nulls first, and then tells different pages with the same id apart."""
     unsigned = F.lpad(F.hex(F.col("page_id").bitwiseXOR(F.lit(-(1 << 63)))), 16, "0")
@@ -190,10 +198,10 @@ def _sort_key() -> Column:
 
 
 def _read_files(uri: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, folder = FileSystem.from_uri(uri)
+    file_system, folder = FileSystem.from_uri(arrow_uri(uri))
     held, held_bytes = [], 0
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-        for record in _page_records(file_system, f"{folder}/{entry['file']}", entry["records"]):
+        for record in _page_records(file_system, f"{folder}/{entry['file']}", entry["sha256"]):
             held.append(_as_row(record) | {"file": entry["file"]})
             held_bytes += len(record.block) + _RECORD_OVERHEAD
             if held_bytes >= SLICE_BYTES:
@@ -202,18 +210,28 @@ def _read_files(uri: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch])
     yield pa.RecordBatch.from_pylist(held, schema)
 
 
-def _page_records(file_system: FileSystem, path: str, expected: int) -> Iterator[Record]:
-    found = 0
-    with file_system.open_input_stream(path, compression=None) as compressed, gzip.open(compressed) as stream:
+class _DigestingReader:
+    """Hands on the bytes of a file, and keeps the ``digest`` of all that were read."""
+
+    def __init__(self, file: pa.NativeFile) -> None:
+        self.file, self.digest = file, hashlib.sha256()
+
+    def read(self, size: int) -> bytes:
+        data = self.file.read(size)
+        self.digest.update(data)
+        return data
+
+
+def _page_records(file_system: FileSystem, path: str, sha256: str) -> Iterator[Record]:
+    with file_system.open_input_stream(path, compression=None) as file:
+        compressed = _DigestingReader(file)
         try:
-            for record in read_records(stream):
-                if record.headers["warc-type"] != "warcinfo":
-                    found += 1
-                    yield record
+            with gzip.open(compressed) as stream:
+                yield from (record for record in read_records(stream) if record.headers["warc-type"] != "warcinfo")
         except (EOFError, gzip.BadGzipFile, zlib.error) as error:
             raise CorruptArchiveError(f"{path} cannot be decompressed") from error
-    if found != expected:
-        raise CorruptArchiveError(f"{path} holds {found} records, and the manifest says {expected}")
+    if compressed.digest.hexdigest() != sha256:
+        raise CorruptArchiveError(f"{path} is not the file that the manifest lists")
 
 
 def _as_row(record: Record) -> dict:
