@@ -13,8 +13,9 @@ from txnrisk.llm import queries
 from txnrisk.llm.decontamination import Decontaminator
 from txnrisk.llm.line_templates import LineTemplates
 from txnrisk.llm.near_duplicates import NearDuplicates
+from txnrisk.sources.outputs import Outputs
 from txnrisk.sources.tables import Tables
-from txnrisk.storage import materialize
+from txnrisk.storage import SUCCESS, is_file, scratch_scope, temporary_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +57,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to shared storage and read from there."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written under its stage's name and read from there.
+
+    Without an ``output`` folder the results last until the application ends. With ``resume``, an interrupted run on
+    the same data goes on at its first unfinished stage. A stage's working tables go as soon as its result is written.
+    """
+    outputs = Outputs(spark, output or temporary_folder(spark, "corpus"))
     docs = Tables(spark, sf_dir).read("documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        resume = resume and is_file(spark, outputs.path(f"{name}/{SUCCESS}"))
+        if resume:
+            docs = spark.read.parquet(outputs.path(name))
+        else:
+            with scratch_scope():
+                docs = outputs.table(name, stage(spark, docs, sf_dir))
     return docs

@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpus import by_id, documents, edited, prose
 from txnrisk.runtime import small_table
-from txnrisk.storage import materialize
+from txnrisk.storage import is_file, materialize
 
 ITEM, FOOTER = prose(25, "item"), "All rights reserved by the publisher"
 CLEAN = {number: prose(80, number) for number in range(150)}
@@ -34,15 +34,10 @@ def data_folder(spark, folder, rows):
     return str(folder)
 
 
-def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, monkeypatch):
-    rows, results = [*(CLEAN | TOXIC | PLANTED).items(), (5, CLEAN[5])], []
-
-    def recording(docs):
-        results.append(materialize(docs))
-        return results[-1]
-
-    monkeypatch.setattr(corpus_pipeline, "materialize", recording)
-    tokens = corpus_pipeline.run(spark, data_folder(spark, tmp_path, rows))
+def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
+    rows, output = [*(CLEAN | TOXIC | PLANTED).items(), (5, CLEAN[5])], tmp_path / "output"
+    tokens = corpus_pipeline.run(spark, data_folder(spark, tmp_path, rows), str(output))
+    results = [spark.read.parquet(str(output / name)) for name, _ in corpus_pipeline.STAGES]
 
     remaining = {doc_id for doc_id, _ in rows}
     for result, removed in zip(results, [TOXIC.keys(), {302}, {303, 304}, {305}, set()], strict=True):
@@ -57,6 +52,31 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, monk
     assert {row.doc_id for row in tokens.where("size(ids) = 0").collect()} == {306, 307}
 
 
+def test_a_resumed_run_repeats_no_finished_stage_and_no_working_table_is_left(spark, tmp_path, monkeypatch):
+    calls, working_files = [], []
+
+    def dropping(doc_id):
+        def stage(spark, docs, sf_dir):
+            calls.append(doc_id)
+            stored = materialize(docs)
+            working_files.extend(stored.inputFiles())
+            if calls == [0, 1]:
+                raise InterruptedError
+            return stored.where(f"doc_id != {doc_id}")
+
+        return f"without_{doc_id}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(dropping, range(3))))
+    data, output = data_folder(spark, tmp_path, list("abcd")), str(tmp_path / "output")
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, data, output)
+    assert by_id(corpus_pipeline.run(spark, data, output, resume=True)).keys() == {3}
+    assert calls == [0, 1, 1, 2]
+    assert by_id(corpus_pipeline.run(spark, data, output)).keys() == {3}
+    assert calls[4:] == [0, 1, 2]
+    assert working_files and not any(is_file(spark, path) for path in working_files)
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None)]], ids=["empty", "null"])
 def test_a_corpus_without_text_passes_through(spark, tmp_path, rows):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, rows)).count() == len(rows)
