@@ -1,6 +1,9 @@
 """Small corpora for the tests. All words are made up."""
 
+import math
 import random
+import re
+from collections import defaultdict
 from contextlib import contextmanager
 
 from txnrisk.operators.lookup import BROADCAST_BYTES
@@ -28,6 +31,34 @@ def edited(text, changes, seed):
     return " ".join(parts)
 
 
+def quotations(texts, items):
+    """For each text, the similarity of every item that it quotes, by the item's number. All passages are tried."""
+
+    def split(text):
+        return tuple(re.findall(r"[^\W_]+", (text or "").lower()))
+
+    def shingles(parts):
+        return list(zip(parts, parts[1:], parts[2:]))
+
+    items, holders = list(map(split, items)), defaultdict(set)
+    distinct = {item for item in items if len(item) >= 5}
+    for item in distinct:
+        for shingle in shingles(item):
+            holders[shingle].add(item)
+
+    def similarity(own, item):
+        weights = {shingle: math.log1p(len(distinct) / len(holders[shingle])) for shingle in shingles(item)}
+        passages = (own[start : start + len(item) + 22] for start, first in enumerate(own) if first in weights)
+        held = max(sum(weights.get(shingle, 0) for shingle in set(passage)) for passage in passages)
+        return round(held / sum(weights.values()), 9)
+
+    def quoted(own):
+        met = {item: similarity(own, item) for item in {item for shingle in own for item in holders.get(shingle, ())}}
+        return {number: met[item] for number, item in enumerate(items) if met.get(item, 0) >= 0.5}
+
+    return [quoted(shingles(split(text))) for text in texts]
+
+
 def with_clashing_columns(rows):
     return rows.selectExpr("*", *(f"'own {name}' AS {name}" for name in CLASHING))
 

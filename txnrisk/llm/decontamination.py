@@ -1,9 +1,8 @@
 """Finds the documents that quote benchmark items, with SQL functions alone.
 
-Items are sorted into size classes. Documents are cut into overlapping windows of each class, a little shorter than
-its items, and items into windows at every offset. So wherever an item is quoted, some window of the document
-coincides with a window of the item. Windows whose SimHash fingerprints are close propose a place, and the item's
-weighted shingles are then looked for there, word for word.
+The shingle at every offset of a document is looked up in an index of the items' shingles. Stretches whose hits could
+add up to a quotation are then compared with the item word for word, and every passage in them is scored. No stretch
+that could hold a quotation is passed over, so the result is that of comparing every passage with every item.
 """
 
 from __future__ import annotations
@@ -14,13 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.llm.frames import SideTable, fingerprint
-from txnrisk.llm.simhash import MAX_FEATURES, with_simhash, within_radius
+from txnrisk.storage import materialize
 
-# The words in a window and the step between a document's windows. An item needs size + step words for a class.
-_STEP_BY_SIZE = {1: 1, 3: 1, 5: 1, 7: 2, 11: 4, 17: 6, 25: 8, MAX_FEATURES: 12}
-# Proposed places are rounded to so many words, and searched as far beyond both ends, to allow for inserted words.
-_SLACK = 8
-_SHORT_WORD_BYTES = 4
+# A passage is so many words longer than its item, to allow for inserted words.
+_SLACK = 24
+# Similarities are rounded to so many digits. Bounds on them leave room for that.
+_DIGITS = 9
 
 
 @dataclass(frozen=True)
@@ -28,12 +26,11 @@ class Decontaminator:
     """A document quotes an item if one passage of it holds ``min_similarity`` of the weight of the item's shingles.
 
     Words are runs of letters and digits in lower case. A shingle weighs less the more items have it, so that
-    instructions common to a benchmark count for little. ``radius`` is the number of bits in which the fingerprints
-    of two windows may differ. Exact quotations are always found, and edited ones the more surely the larger it is.
+    instructions common to a benchmark count for little. A passage may begin at any word and is up to 24 words longer
+    than the item. Every such quotation is found, be it whole, edited or an excerpt.
     Items of fewer than ``min_item_words`` words occur by chance and are not looked for.
     """
 
-    radius: int = 7
     shingle_words: int = 3
     min_similarity: float = 0.5
     min_item_words: int = 5
@@ -61,75 +58,83 @@ class Decontaminator:
         items = benchmark.select("item_id", _words("text").alias("words"))
         items = items.groupBy("words").agg(F.collect_set("item_id").alias("item_ids"))
         items = items.where(F.size("words") >= max(self.min_item_words, self.shingle_words, 2))
-        items = SideTable.store(items.select(F.xxhash64("words").alias("item"), "item_ids", "words"))
+        span = (F.size("words") + _SLACK).alias("span")
+        items = SideTable.store(items.select(F.xxhash64("words").alias("item"), "item_ids", "words", span))
         texts = docs.select("doc_id", fingerprint("text").alias("doc"), "text")
+        shares = self._shingle_shares(items)
 
-        proposed = self._places(texts, items.rows).matches(texts, "doc")
+        proposed = self._places(texts, self._index(shares)).matches(texts, "doc")
         places = proposed.select("doc", _words("text").alias("words"), "places").select("*", F.inline("places"))
-        passages = places.select("doc", "item", F.slice("words", F.col("start") + 1, "length").alias("words"))
-        shingles = passages.distinct().select("doc", "item", F.xxhash64("words").alias("passage"), self._shingles())
-        weighed = self._shingle_shares(items).matches(shingles, F.struct("item", "shingle"))
-        scored = weighed.groupBy("doc", "item", "passage").agg(F.round(F.sum("share"), 9).alias("similarity"))
+        words = F.slice("words", F.col("start") + 1, 2 * F.col("span")).alias("words")
+        scored = self._best_passages(places.select("doc", "item", "start", "span", words).distinct(), shares)
         names = SideTable.store(items.rows.select("item", "item_ids"))
         quoted = names.add_to(scored.where(F.col("similarity") >= self.min_similarity), "item")
         item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids")
         return SideTable.store(quoted.groupBy("doc").agg(F.max("similarity").alias("similarity"), item_ids))
 
-    def _places(self, texts: DataFrame, items: DataFrame) -> SideTable:
-        """For each text with a window close to an item's, the ``places`` (item, start, length) to be searched."""
-        length = F.size("words")
-        size = F.greatest(*(F.when(length >= size + step, size) for size, step in _STEP_BY_SIZE.items()))
-        classed = items.select("item", length.alias("length"), size.alias("size"), F.lit(1).alias("step"), "words")
-        within = F.collect_list(F.struct("item", "length", F.col("start").alias("offset"))).alias("within")
-        window = F.struct(F.col("simhash").alias("target"), "size").alias("window")
-        known = SideTable.store(_windows(_hashed(classed)).groupBy(window).agg(within))
-        targets = known.rows.select(F.col("window.target").alias("simhash"), "window.size")
-        sizes = sorted(row.size for row in targets.select("size").distinct().collect()) or [MAX_FEATURES]
-        classes = F.array(*(F.struct(F.lit(n).alias("size"), F.lit(_STEP_BY_SIZE[n]).alias("step")) for n in sizes))
-
-        hashed = _hashed(texts.select("doc", _words("text").alias("words")))
-        close = within_radius(_windows(hashed.select("*", F.inline(classes))), targets, self.radius)
-        close = SideTable.store(close.select("doc", "start", "target", "size").distinct()).rows
-        met = known.matches(close, F.struct("target", "size")).select("doc", "start", F.inline("within"))
-        start = F.greatest(F.lit(0), (F.floor((F.col("start") - F.col("offset")) / _SLACK) - 1) * _SLACK)
-        place = F.struct("item", start.cast("int").alias("start"), (F.col("length") + 3 * _SLACK).alias("length"))
-        return SideTable.store(met.groupBy("doc").agg(F.collect_set(place).alias("places")))
-
-    def _shingles(self) -> Column:
-        """A row for each distinct shingle of ``words``."""
-        starts = F.sequence(F.lit(1), F.greatest(F.size("words") - self.shingle_words + 1, F.lit(1)))
-        shingles = F.transform(starts, lambda start: F.array_join(F.slice("words", start, self.shingle_words), " "))
-        return F.explode(F.array_distinct(shingles)).alias("shingle")
-
-    def _shingle_shares(self, items: SideTable) -> SideTable:
-        """Each shingle's ``share`` of its item, by inverse frequency among the items."""
-        shingles = items.rows.select("item", self._shingles())
-        common = SideTable.store(shingles.groupBy("shingle").count().where("count > 1"))
-        weight = F.log1p(items.count / F.coalesce("count", F.lit(1)))
-        share = weight / F.sum(weight).over(Window.partitionBy("item"))
-        counted = common.add_to(shingles, "shingle")
-        return SideTable.store(counted.select(F.struct("item", "shingle").alias("key"), share.alias("share")))
+    def _index(self, shares: DataFrame) -> SideTable:
+        """By the hash of a shingle, the items that it lies ``within`` and the share ``needed`` of their listed ones.
 
+        An item is not listed under its most widely shared shingles as long as these cannot make a quotation on their
+        own. They count as found instead, so that a stock phrase does not lead to every item that has it.
+        """
+        item, least = Window.partitionBy("item"), self.min_similarity - 10**-_DIGITS
+        is_stock = F.col("is_shared") & (F.sum("share").over(item.orderBy("share", "shingle")) < least)
+        needed = least - F.zeroifnull(F.sum(F.when(F.col("is_stock"), F.col("share"))).over(item))
+        listed = shares.withColumn("is_stock", is_stock).withColumn("needed", needed).where("NOT is_stock")
+        within = F.collect_list(F.struct("item", "span", "share", "needed")).alias("within")
+        return SideTable.store(listed.groupBy(F.xxhash64("shingle").alias("hash")).agg(within))
 
-def _words(text: str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    def _places(self, texts: DataFrame, index: SideTable) -> SideTable:
+        """For each text that may quote an item, the ``places`` (item, start, span) of the stretches to be searched.
 
+        A stretch is two passages long and overlaps the next by one, so that every passage lies wholly in some stretch.
+        """
+        shingles = texts.withColumn("words", _words("text")).select("doc_id", "doc", self._shingles())
+        hashed = shingles.select("doc_id", "doc", "offset", F.xxhash64("shingle").alias("hash"))
+        hits = index.matches(hashed, "hash").select("doc_id", "doc", "offset", F.inline("within"))
+        latest = F.col("offset") - F.col("offset") % F.col("span")
+        hits = hits.withColumn("start", F.explode(F.array(latest, latest - F.col("span")))).where("start >= 0")
+        summed = hits.groupBy("doc_id", "doc", "item", "start", "span", "needed").agg(F.sum("share").alias("at_most"))
+        places = F.collect_set(F.struct("item", "start", "span")).alias("places")
+        return SideTable.store(summed.where("at_most >= needed").groupBy("doc").agg(places))
+
+    def _best_passages(self, stretches: DataFrame, shares: DataFrame) -> DataFrame:
+        """For each ``doc`` and ``item``, the highest ``similarity`` of any passage in their stretches.
+
+        A shingle counts for the passages that reach it but not its previous occurrence. Their first words form a
+        range, so a running sum over the ends of these ranges scores all passages at once.
+        """
+        stretch, key = ["doc", "item", "start"], F.struct("item", "shingle")
+        by_shingle = SideTable.store(shares.select(key.alias("key"), "share"))
+        hits = by_shingle.matches(stretches.select(*stretch, "span", self._shingles()), key)
+        offset, share = F.col("offset"), F.col("share")
+        previous = F.lag("offset").over(Window.partitionBy(*stretch, "shingle").orderBy("offset"))
+        ranges = hits.withColumn("first", F.greatest(previous + 1, offset + self.shingle_words - F.col("span")))
+        changes = ranges.select(*stretch, F.stack(F.lit(2), "first", share, offset + 1, -share).alias("at", "change"))
+        held = changes.withColumn("held", F.sum("change").over(Window.partitionBy(*stretch).orderBy("at")))
+        return held.groupBy("doc", "item").agg(F.round(F.max("held"), _DIGITS).alias("similarity"))
 
-def _hashed(rows: DataFrame) -> DataFrame:
-    """Replace ``words`` by the ``hashes`` of all but the last.
+    def _shingles(self) -> Column:
+        """A row with ``offset`` and ``shingle`` for each shingle of ``words``."""
+        words = F.col("words")
+        last = F.array_size(words) - self.shingle_words
 
-    Short words are so frequent that they would pull all fingerprints together, so each is hashed with its successor.
-    """
+        def shingle(offset: Column) -> Column:
+            return F.concat_ws(" ", *(words[offset + n] for n in range(self.shingle_words)))
 
-    def feature(following: Column, place: Column) -> Column:
-        word = F.col("words")[place]
-        return F.xxhash64(word, F.when(F.octet_length(word) <= _SHORT_WORD_BYTES, following))
+        offsets = F.when(last >= 0, F.sequence(F.lit(0), last))
+        return F.posexplode(F.transform(offsets, shingle)).alias("offset", "shingle")
 
-    return rows.withColumn("hashes", F.transform(F.slice("words", 2, F.array_size("words")), feature)).drop("words")
+    def _shingle_shares(self, items: SideTable) -> DataFrame:
+        """Each distinct shingle's ``share`` of its item, by inverse frequency among the items."""
+        shingles = items.rows.select("item", "span", self._shingles()).drop("offset").distinct()
+        common = SideTable.store(shingles.groupBy("shingle").count().where("count > 1"))
+        weight = F.log1p(items.count / F.coalesce("count", F.lit(1)))
+        share = (weight / F.sum(weight).over(Window.partitionBy("item"))).alias("share")
+        is_shared = F.col("count").isNotNull().alias("is_shared")
+        return materialize(common.add_to(shingles, "shingle").select("item", "span", "shingle", share, is_shared))
 
 
-def _windows(rows: DataFrame) -> DataFrame:
-    """A row with ``start`` and ``simhash`` for each window of ``size`` word hashes, ``step`` words apart."""
-    last = F.array_size("hashes") - F.col("size")
-    started = rows.select("*", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last, "step"))).alias("start"))
-    return with_simhash(started, F.slice("hashes", F.col("start") + 1, "size")).drop("hashes", "step")
+def _words(text: str) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
