@@ -3,7 +3,7 @@
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import by_id, documents, edited, prose
+from tests.llm.corpus import by_id, documents, edited, prose, quotations
 from txnrisk.runtime import small_table
 from txnrisk.storage import is_file, materialize
 
@@ -52,6 +52,21 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert {row.doc_id for row in tokens.where("size(ids) = 0").collect()} == {306, 307}
 
 
+def test_quotations_that_lost_a_recurring_line_are_dropped_as_when_all_passages_are_tried(spark, tmp_path):
+    lines = [[prose(8, f"{n} first"), prose(3 + n % 14, f"{n} inner"), prose(8, f"{n} last")] for n in range(28)]
+    items = ["\n".join(item) for item in lines]
+    texts = ["\n".join([prose(9, n), *(inner for _, inner, _ in lines)]) for n in range(2)]
+    texts += [f"{prose(20 + n, f'{n} before')}\n{item}\n{prose(20, f'{n} after')}" for n, item in enumerate(items)]
+    small_table(spark, enumerate(items), "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = materialize(corpus_pipeline.drop_recurring_lines(spark, documents(spark, texts), str(tmp_path)))
+    cut = dict(docs.select("doc_id", "text").collect())
+    assert len(cut) == len(texts) and not any(item in text for item in items for text in cut.values())
+
+    clean = {doc_id for doc_id, quoted in zip(cut, quotations(cut.values(), items)) if not quoted}
+    assert 2 < len(clean) < len(cut) / 2
+    assert by_id(corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))).keys() == clean
+
+
 def test_a_resumed_run_repeats_no_finished_stage_and_no_working_table_is_left(spark, tmp_path, monkeypatch):
     calls, working_files = [], []
 
