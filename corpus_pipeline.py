@@ -6,6 +6,8 @@ All but the last return the columns that they were given.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove boilerplate lines, and the documents that had no others. Texts that were null or blank before stay."""
-    cleaned = LineTemplates().drop_recurring(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    return _with_fewer_lines(docs, LineTemplates().drop_templates)
+
+
+def _with_fewer_lines(docs: DataFrame, drop_lines: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    cleaned = drop_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
     is_untouched = F.col("n_lines_dropped") == 0
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -34,8 +40,12 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies. Null and blank texts are in no group."""
-    return NearDuplicates().drop(docs)
+    """Keep the document with the smallest id of each group of near copies. Null and blank texts are in no group.
+
+    Long lines that the remaining documents share then stay only in the first of them. Cutting these any earlier
+    would leave just the edited lines of a near copy, which no longer resemble the whole.
+    """
+    return _with_fewer_lines(NearDuplicates().drop(docs), LineTemplates().drop_passages)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import re
 from collections import defaultdict
 
 from tests.helpers import plan_of, table
-from tests.llm.corpus import by_id, documents, prose, without_broadcasts, words
+from tests.llm.corpus import by_id, documents, edited, prose, without_broadcasts, words
 from txnrisk.llm import queries
 from txnrisk.llm.line_templates import LineTemplates
 
@@ -24,8 +24,26 @@ def test_the_query_drops_lines_that_repeat_exactly_and_spares_those_that_are_unl
         neighbours[leaf(line)].add(doc_id)
     for doc_id, line in lines:
         stays = line in rows[doc_id].text.split("\n")
-        assert stays or len(neighbours[leaf(line)]) >= 3
-        assert not stays or len(holders[line]) < 3 or doc_id == min(holders[line])
+        is_repeat = len(holders[line]) >= (2 if len(line.split()) > 50 else 3) and doc_id != min(holders[line])
+        assert stays or is_repeat or len(neighbours[leaf(line)]) >= 3
+        assert not (stays and is_repeat)
+
+
+def test_a_line_of_over_fifty_words_recurs_as_soon_as_two_documents_have_it_word_for_word(spark):
+    long, short, dated, echo = prose(51, 0), prose(50, 1), prose(60, 2), prose(60, 3)
+    first = f"{long}\n{short}\n{dated} 1999"
+    expected = [
+        (0, first, first, 0),
+        (1, f"{short}\n {long}\nown", f"{short}\nown", 1),
+        (2, f"{dated} 2001", f"{dated} 2001", 0),
+        *[(3, f"{echo}\n{echo}", f"{echo}\n{echo}", 0)] * 2,
+        (4, edited(echo, 1, 0), edited(echo, 1, 0), 0),
+        (5, f"7 {long}", f"7 {long}", 0),
+        (6, f"7 {long}", "", 1),
+    ]
+    cleaned = LineTemplates().drop_recurring(documents(spark, [row[:2] for row in expected]))
+    found = cleaned.orderBy("doc_id").select("doc_id", "text", "n_lines_dropped").collect()
+    assert found == [(doc_id, text, dropped) for doc_id, _, text, dropped in expected]
 
 
 def test_variable_fields_are_generalised_but_prose_and_figures_are_not_without_broadcasts(spark):

@@ -19,6 +19,10 @@ PLANTED = {
     305: f"{prose(40, 305)} {ITEM}",
     306: None,
     307: "",
+    308: f"{prose(40, 308)}\n{prose(51, 'passage')}",
+    309: f"{prose(40, 309)}\n{prose(51, 'passage')}",
+    310: f"{prose(200, 310)}\n{prose(10, 'end')}",
+    311: f"{prose(200, 310)}\n{prose(10, 'other end')}",
 }
 
 
@@ -40,13 +44,14 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     results = [spark.read.parquet(str(output / name)) for name, _ in corpus_pipeline.STAGES]
 
     remaining = {doc_id for doc_id, _ in rows}
-    for result, removed in zip(results, [TOXIC.keys(), {302}, {303, 304}, {305}, set()], strict=True):
+    for result, removed in zip(results, [TOXIC.keys(), {302}, {303, 304, 311}, {305}, set()], strict=True):
         remaining -= removed
         assert by_id(result).keys() == remaining
     schema = spark.read.parquet(str(tmp_path / "documents.parquet")).dtypes
     assert [result.dtypes for result in results[:-1]] == [schema] * 4
     texts = by_id(results[-2].select("doc_id", "text", "n_chars", "n_lines_dropped"))
     assert texts[301] == (301, prose(40, 301), len(prose(40, 301)), 7)
+    assert (texts[308].text, texts[309].text) == (PLANTED[308], prose(40, 309))
     assert all(texts[doc_id].text == text for doc_id, text in CLEAN.items())
     assert tokens.count() == len(remaining)
     assert {row.doc_id for row in tokens.where("size(ids) = 0").collect()} == {306, 307}

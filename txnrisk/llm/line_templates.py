@@ -8,7 +8,9 @@ the templates do not depend on the order of the lines and no leaf has to fit int
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +29,9 @@ _MIN_AGREEING = 3
 class LineTemplates:
     """Drops the lines of every template that occurs in ``min_docs`` documents or more.
 
+    A line of more than ``passage_words`` words does not repeat by chance, so it also recurs if just two documents
+    have it word for word.
+
     With ``keep_first``, the document with the smallest id keeps such lines, so that no text leaves the corpus
     altogether. A line is generalised only if ``min_similarity`` of its tokens are shared, each by at least
     ``min_leaf_share`` of its leaf; otherwise it matches only itself. Numbers are masked only in lines that are at
@@ -38,6 +43,7 @@ class LineTemplates:
     leading_tokens: int = 2
     min_similarity: float = 0.7
     min_leaf_share: float = 0.05
+    passage_words: int = 50
 
     def drop_recurring(self, docs: DataFrame) -> DataFrame:
         """``docs`` with the remaining lines as ``text``, and a column ``n_lines_dropped`` that replaces any such.
@@ -46,12 +52,32 @@ class LineTemplates:
         becomes empty. Documents are counted by id, so neither repeats within a document nor repeated rows make a
         template recur. Rows without an id are not counted, but do lose their recurring lines.
         """
+        return self._drop(docs, self._templated_lines, _repeated_passages)
+
+    def drop_templates(self, docs: DataFrame) -> DataFrame:
+        """Like ``drop_recurring``, for just the templates that occur in ``min_docs`` documents."""
+        return self._drop(docs, self._templated_lines)
+
+    def drop_passages(self, docs: DataFrame) -> DataFrame:
+        """Like ``drop_recurring``, for just the long lines that repeat word for word."""
+        return self._drop(docs, _repeated_passages)
+
+    def _drop(self, docs: DataFrame, *searches: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
         doc = fingerprint("doc_id", "text")
         keyed = docs.select("doc_id", doc.alias("doc"), "text")
         numbered = keyed.select("doc_id", "doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
         lines = materialize(self._parse(numbered.where(F.col("line").rlike(r"\S"))).drop("tokens"))
 
-        learned = self._generalise(self._variants(lines, keyed)).add_to(lines, F.struct("leaf", "shape"))
+        found = (search(lines, keyed).select("doc_id", "doc", "number", "first_id") for search in searches)
+        doomed = reduce(DataFrame.union, found)
+        if self.keep_first:
+            doomed = doomed.where("doc_id IS DISTINCT FROM first_id")
+        dropped = SideTable.store(doomed.groupBy("doc").agg(F.collect_set("number").alias("dropped")))
+        return _without_lines(dropped.beside(docs, doc))
+
+    def _templated_lines(self, lines: DataFrame, docs: DataFrame) -> DataFrame:
+        """The lines whose template recurs, each with the smallest id among its documents, ``first_id``."""
+        learned = self._generalise(self._variants(lines, docs)).add_to(lines, F.struct("leaf", "shape"))
         templated = learned.withColumn("shape", F.coalesce("template", "shape"))
         counted = templated.groupBy("leaf", "shape").agg(
             F.min("doc_id").alias("first_id"), F.count_distinct("doc_id").alias("docs")
@@ -60,14 +86,13 @@ class LineTemplates:
         recurring = SideTable.store(
             counted.where(F.col("docs") >= self.min_docs).select(template.alias("key"), "first_id")
         )
-        doomed = recurring.matches(templated, template)
-        if self.keep_first:
-            doomed = doomed.where("doc_id IS DISTINCT FROM first_id")
-        dropped = SideTable.store(doomed.groupBy("doc").agg(F.collect_set("number").alias("dropped")))
-        return _without_lines(dropped.beside(docs, doc))
+        return recurring.matches(templated, template)
 
     def _parse(self, lines: DataFrame) -> DataFrame:
-        """Replace ``line`` by its masked ``tokens``, their hash ``shape``, and the hash of its path, ``leaf``."""
+        """Replace ``line`` by its masked ``tokens``, their hash ``shape``, and the hash of its path, ``leaf``.
+
+        A long line also gets a hash of its unmasked tokens, ``passage``.
+        """
 
         def tokens_of(line: Column) -> Column:
             return F.regexp_extract_all(line, F.lit(_TOKEN), 0)
@@ -76,10 +101,12 @@ class LineTemplates:
         with_wildcards = tokens_of(F.regexp_replace(line, _TOKEN_WITH_DIGIT, _WILDCARD))
         is_wordy = 2 * F.array_size(F.array_remove(masked, _WILDCARD)) >= F.array_size(masked)
         path = F.size("tokens"), F.slice("tokens", 1, self.leading_tokens)
+        verbatim = F.when(is_wordy, F.xxhash64(tokens_of(line))).otherwise(F.col("shape"))
         return (
             lines.withColumn("masked", F.when(line.rlike("[0-9]"), with_wildcards))
             .withColumn("tokens", F.when(is_wordy, masked).otherwise(tokens_of(line)))
             .withColumns({"leaf": F.xxhash64(*path), "shape": F.xxhash64("tokens")})
+            .withColumn("passage", F.when(F.size("tokens") > self.passage_words, verbatim))
             .drop("line", "masked")
         )
 
@@ -112,6 +139,13 @@ class LineTemplates:
         return SideTable.store(supported.select(F.struct("leaf", "shape").alias("key"), template))
 
 
+def _repeated_passages(lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """The long lines that several documents have word for word, each with the smallest of their ids, ``first_id``."""
+    passages, key = lines.where("passage IS NOT NULL"), F.struct("leaf", "passage")
+    ids = passages.groupBy("leaf", "passage").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    return SideTable.store(ids.where("first_id < last_id").select(key.alias("key"), "first_id")).matches(passages, key)
+
+
 def _without_lines(rows: DataFrame) -> DataFrame:
     """Take the lines numbered in ``dropped`` out of the text in the struct ``row``."""
     is_touched, lines = F.col("dropped").isNotNull(), F.col("lines")
