@@ -63,6 +63,15 @@ def test_variable_fields_are_generalised_but_prose_and_figures_are_not_without_b
     ]
 
 
+def test_a_template_is_generalised_however_many_other_lines_its_leaf_has(spark):
+    others = [f"2020-01-01 10:00 {prose(8, seed)}" for seed in range(3_000)]
+    names = ["q" + "".join(words(4, seed)) for seed in range(100)]
+    many = [f"2020-01-02 11:00 member {name} signed in from the front desk" for name in names]
+    few = [f"2020-01-03 12:00 nightly backup was started by hand by {name}" for name in names[:3]]
+    rows = by_id(LineTemplates().drop_recurring(documents(spark, others + many + few)))
+    assert [row.text for _, row in sorted(rows.items()) if row.text] == [*others, many[0], few[0]]
+
+
 def test_odd_rows_when_no_document_keeps_a_recurring_line(spark):
     long, many = prose(100_000, 0), "\n".join(prose(6, seed) for seed in range(20_000))
     expected = [

@@ -33,8 +33,8 @@ class LineTemplates:
     have it word for word.
 
     With ``keep_first``, the document with the smallest id keeps such lines, so that no text leaves the corpus
-    altogether. A line is generalised only if ``min_similarity`` of its tokens are shared, each by at least
-    ``min_leaf_share`` of its leaf; otherwise it matches only itself. Numbers are masked only in lines that are at
+    altogether. A line is generalised only if ``min_similarity`` of its tokens are shared with other lines of its
+    leaf, however large that is; otherwise it matches only itself. Numbers are masked only in lines that are at
     least half words, which leaves rows of figures alone.
     """
 
@@ -42,7 +42,6 @@ class LineTemplates:
     keep_first: bool = True
     leading_tokens: int = 2
     min_similarity: float = 0.7
-    min_leaf_share: float = 0.05
     passage_words: int = 50
 
     def drop_recurring(self, docs: DataFrame) -> DataFrame:
@@ -131,9 +130,8 @@ class LineTemplates:
 
         # The support is the number of lines that back the line's tokens, up to the least backed one that is needed.
         needed = F.greatest(F.ceil(F.col("length") * self.min_similarity), F.lit(self.leading_tokens + _MIN_AGREEING))
-        supported = lines.withColumn("support", F.get("agreeing", (needed - 1).cast("int"))["count"]).where(
-            F.col("support") >= self.min_leaf_share * F.col("agreeing")[0]["count"]
-        )
+        support = F.get("agreeing", (needed - 1).cast("int"))["count"]
+        supported = lines.withColumn("support", support).where("support IS NOT NULL")
         constant = F.filter("agreeing", lambda token: 2 * token["count"] > F.col("support"))["cell"]
         template = F.xxhash64(F.sort_array(constant)).alias("template")
         return SideTable.store(supported.select(F.struct("leaf", "shape").alias("key"), template))
