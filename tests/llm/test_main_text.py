@@ -64,6 +64,21 @@ def test_wrappers_do_not_depend_on_partitions_and_a_size_limit_loses_no_text(spa
     assert dict(texts.collect()) == {url: text for url, _, text in SITES[:16]}
 
 
+def test_every_page_counts_as_evidence_however_large_it_is_and_however_many_layouts_its_host_has(spark):
+    rows, expected = [], []
+    for host, count, links in (("large.example", 4, 2_100), ("varied.example", 40, 100)):
+        for number in range(count):
+            names = (prose(5, f"{number} {n}").replace(" ", "") for n in range(links))
+            menu = "".join(f"<div class={name}>Link</div>" for name in names)
+            _, markup, text = site_page("opaque", number)
+            rows.append((len(rows), f"https://{host}/{number}", f"{markup}<nav>{menu}</nav>"))
+            expected.append(text)
+    site = pages(spark, rows)
+    seen = [(row.host, wrappers.loads(row.wrapper).seen.pages) for row in learn_wrappers(site, lanes=1).collect()]
+    assert set(seen) == {("large.example", 4), ("varied.example", 40)} and seen.count(("varied.example", 40)) > 1
+    assert [row.text for row in extract_main_text(site).orderBy("page_id").collect()] == expected
+
+
 def test_mismatches_become_optional_parts_repeated_groups_and_variable_slots():
     first = wrapper_of("<h1>Shop</h1><p>Sale</p><dl><dt>a<dd>b<dt>c<dd>d</dl><ul><li>x</ul>")
     both = wrappers.align(first, wrapper_of("<h1>Shop</h1><dl><dt>e<dd>f</dl><ul><li>y<li>z</ul>"))

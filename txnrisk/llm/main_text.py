@@ -20,6 +20,7 @@ from txnrisk.llm.arrays import slices
 from txnrisk.llm.frames import SideTable, in_small_batches, map_slices
 from txnrisk.llm.html_tree import parse
 from txnrisk.llm.wrappers import GROUP, TEXT, Node
+from txnrisk.storage import materialize
 
 # Tags, and words in a class, id or role, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset(
@@ -37,23 +38,23 @@ _MIN_TEMPLATE_PAGES = 3
 _DOMINANT_SHARE = 2 / 3
 _SHAPES_HELD = 2_000
 _ALIGNED = "host string, lane long, shape long, wrapper string"
+_PARTS = "host string, part long, wrapper string, shapes array<long>"
+_SHAPED = "page_id long, url string, host string, html string, shape long"
 
 
 def learn_wrappers(pages: DataFrame, lanes: int = 64, max_nodes: int = 4_000) -> DataFrame:
-    """``host`` and ``wrapper`` (as JSON) for each host, the same however the pages are partitioned.
+    """``host``, ``part``, ``wrapper`` (as JSON) and ``shapes``, the same however the pages are partitioned.
 
     Each task first adds up the pages that have the same shape. A host's shapes are then aligned one by one in up
-    to ``lanes`` tasks, and the lanes' results in one more. A shape that would take a wrapper beyond ``max_nodes``
-    is not shared with the host's other pages; its own pages still bring it along when they are extracted.
+    to ``lanes`` tasks, and the lanes' results in one more. A wrapper of more than ``max_nodes`` is too large to go
+    along with every page, so it comes in parts. Each has the nodes of its own ``shapes``, with the evidence of all
+    the host's pages.
     """
     shapes = _with_host(pages).select("host", "html").where("host IS NOT NULL")
-    shapes = in_small_batches(shapes).mapInArrow(partial(_shapes, lanes, max_nodes), _ALIGNED)
-
-    def aligned(rows: DataFrame) -> DataFrame:
-        ordered = rows.repartition("host", "lane").sortWithinPartitions("host", "lane", "shape")
-        return ordered.mapInArrow(partial(_align_lanes, max_nodes), _ALIGNED)
-
-    return aligned(aligned(shapes)).select("host", "wrapper")
+    shapes = in_small_batches(shapes).mapInArrow(partial(_shapes, lanes), _ALIGNED)
+    ordered = shapes.repartition("host", "lane").sortWithinPartitions("host", "lane", "shape")
+    parts = ordered.mapInArrow(partial(_align_lanes, lanes, max_nodes), _PARTS)
+    return parts.repartition("host").sortWithinPartitions("host", "part").mapInArrow(partial(_pool, max_nodes), _PARTS)
 
 
 def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None) -> DataFrame:
@@ -63,8 +64,33 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None)
     wrapper, is its own wrapper. Null or empty HTML, and a page without an article, give an empty text. Every row,
     repeated or not, gives one row.
     """
-    by_host = SideTable.store(learn_wrappers(pages) if host_wrappers is None else host_wrappers)
-    return map_slices(by_host.add_to(_with_host(pages), "host"), _extract, "page_id long, url string, text string")
+    learned = materialize(learn_wrappers(pages) if host_wrappers is None else host_wrappers)
+    key = F.struct("host", "part")
+    by_part = SideTable.store(learned.select(key.alias("key"), "wrapper"))
+    wrapped = by_part.add_to(_with_part(_with_host(pages), learned), key)
+    return map_slices(wrapped, _extract, "page_id long, url string, text string")
+
+
+def _with_part(pages: DataFrame, learned: DataFrame) -> DataFrame:
+    """Add the ``part`` of its host's wrapper that has a page's shape, or else the first one."""
+    further, key = learned.where("part > 0"), F.struct("host", "shape")
+    if further.isEmpty():
+        return pages.withColumn("part", F.lit(0).cast("long"))
+    divided = SideTable.store(further.groupBy("host").count())
+    by_shape = SideTable.store(further.withColumn("shape", F.explode("shapes")).select(key.alias("key"), "part"))
+    shaped = map_slices(divided.add_to(pages, "host"), _with_shape, _SHAPED)
+    return by_shape.add_to(shaped, key).withColumn("part", F.zeroifnull("part"))
+
+
+def _with_shape(pages: pa.RecordBatch) -> list:
+    """The pages beside their shapes, which are worked out only where the host has a ``count`` of further parts."""
+    rows = zip(pages["html"].to_pylist(), pages["count"].to_pylist())
+    shapes = [_shape(wrappers.wrapper_of(parse(html)[0])) if count else None for html, count in rows]
+    return [pages["page_id"], pages["url"], pages["host"], pages["html"], shapes]
+
+
+def _shape(page: Node) -> int:
+    return xxhash.xxh3_64_intdigest(page.expression().encode()) >> 1
 
 
 def _with_host(pages: DataFrame) -> DataFrame:
@@ -75,7 +101,7 @@ def _host(url: Column) -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, r"^(?:[^/?#:]*+:)?//(?:[^/?#@]*+@)?([^/?#:]*+)", 1)), F.lit(""))
 
 
-def _shapes(lanes: int, max_nodes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shapes(lanes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: dict[tuple[str, int], Node] = {}
 
     def handed_on() -> pa.RecordBatch:
@@ -85,8 +111,8 @@ def _shapes(lanes: int, max_nodes: int, batches: Iterator[pa.RecordBatch]) -> It
 
     for host, html in _rows(batches):
         page = wrappers.wrapper_of(parse(html)[0])
-        if page.blocks and page.size() <= max_nodes:
-            key = host, xxhash.xxh3_64_intdigest(page.expression().encode()) >> 1
+        if page.blocks:
+            key = host, _shape(page)
             page = _without_blocks(page)
             held[key] = wrappers.align(held[key], page) if key in held else page
         if len(held) >= _SHAPES_HELD:
@@ -99,17 +125,31 @@ def _without_blocks(node: Node) -> Node:
     return Node(node.symbol, tuple(map(_without_blocks, node.children)), node.seen, node.optional, node.repeated)
 
 
-def _align_lanes(max_nodes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Align the sorted shapes of each lane. The results of a host come out as the shapes of a single lane."""
-
-    def grown(wrapper: Node, shape: Node) -> Node:
-        both = wrappers.align(wrapper, shape)
-        return both if both.size() <= max_nodes else wrapper
-
+def _align_lanes(lanes: int, max_nodes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Align the sorted shapes of each lane. A shape that would take a part beyond ``max_nodes`` begins the next."""
     for (host, lane), rows in groupby(_rows(batches), key=lambda row: row[:2]):
-        per_shape = groupby(rows, key=lambda row: row[2])
-        shapes = (reduce(wrappers.align, (wrappers.loads(row[3]) for row in same)) for _, same in per_shape)
-        yield _aligned_batch([(host, 0, lane, wrappers.dumps(reduce(grown, shapes)))])
+        part, wrapper, shapes = lane, None, []
+        for shape, same in groupby(rows, key=lambda row: row[2]):
+            own = reduce(wrappers.align, (wrappers.loads(row[3]) for row in same))
+            grown = wrappers.align(wrapper, own) if shapes else own
+            if shapes and grown.size() > max_nodes:
+                yield _part_batch(host, part, wrapper, shapes)
+                part, grown, shapes = part + lanes, own, []
+            wrapper = grown
+            shapes.append(shape)
+        yield _part_batch(host, part, wrapper, shapes)
+
+
+def _pool(max_nodes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Align all parts of each host. If the whole is too large, the parts come out again with its evidence."""
+    for host, rows in groupby(_rows(batches), key=lambda row: row[0]):
+        parts = [row[2:] for row in rows]
+        whole = reduce(wrappers.align, (wrappers.loads(wrapper) for wrapper, _ in parts))
+        if whole.size() <= max_nodes:
+            yield _part_batch(host, 0, whole, [])
+        else:
+            for part, (wrapper, shapes) in enumerate(parts):
+                yield _part_batch(host, part, wrappers.match(whole, wrappers.loads(wrapper)), shapes)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -122,6 +162,11 @@ def _aligned_batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch(list(map(list, zip(*rows))), names=["host", "lane", "shape", "wrapper"])
 
 
+def _part_batch(host: str, part: int, wrapper: Node, shapes: list[int]) -> pa.RecordBatch:
+    columns = [[host], [part], [wrappers.dumps(wrapper)], pa.array([shapes], pa.list_(pa.int64()))]
+    return pa.record_batch(columns, names=["host", "part", "wrapper", "shapes"])
+
+
 def _extract(pages: pa.RecordBatch) -> list:
     loads, texts = lru_cache(wrappers.loads), []
     for html, wrapper in zip(pages["html"].to_pylist(), pages["wrapper"].to_pylist()):
