@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import by_key, pairwise_auc
-from txnrisk.models import boosting, network
+from txnrisk.models import boosting, ensembles, network
 from txnrisk.models.boosting import BoostedTrees, BoostedTreesModel
 from txnrisk.models.checkpoints import Checkpoints
 from txnrisk.models.ensembles import BaggedForests
@@ -131,6 +131,21 @@ def test_rows_without_any_fraud_give_low_scores(encoded, learner):
     assert scores(learner.fit(encoded.where("isfraud = 0")), encoded).score.between(0, 0.01).all()
 
 
+def test_a_large_forest_is_grown_in_groves_and_every_tree_counts_alike(encoded, monkeypatch, tmp_path):
+    monkeypatch.setattr(ensembles, "_MAX_ROW_TREES", 3 * encoded.count())
+    monkeypatch.setattr(ensembles, "_MIN_GROVE_TREES", 1)
+    BaggedForests(bags=2, trees=5, max_depth=2).fit(encoded).save(str(tmp_path / "model"))
+    model, means = ensembles.AveragedModel.load(str(tmp_path / "model")), []
+    for bag in model.members:
+        assert [len(grove.forest.trees) for grove in bag.members] == [3, 2]
+        assert all(grove.forest.getCacheNodeIds() for grove in bag.members)
+        means.append(np.average([scores(grove, encoded).score for grove in bag.members], axis=0, weights=[3, 2]))
+    scored = by_key(model.transform(encoded).select("transactionid", "member_scores", "score"))
+    assert len({grove.forest.getSeed() for bag in model.members for grove in bag.members}) == 4
+    np.testing.assert_allclose(np.stack(scored.member_scores).T, means)
+    np.testing.assert_allclose(scored.score, np.mean(means, axis=0))
+
+
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(0)
     layers = Layers(table_rows=SIZES, widths=[3, 0], hidden=[7, 4])
