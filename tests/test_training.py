@@ -5,6 +5,7 @@ import inspect
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from txnrisk.models.catalog import Sizes, families
 from txnrisk.models.checkpoints import Checkpoints
 from txnrisk.models.classifiers import Classifier, PaymentScorer, Segmented, cross_validate
 from txnrisk.models.importance import permutation_importance
+from txnrisk.models.network import EmbeddingNetwork
 from txnrisk.operators.features import FeatureExtractorModel
 from txnrisk.operators.sampling import fold_number
 from txnrisk.plans import from_files, training
@@ -135,6 +137,25 @@ def test_only_shuffling_a_column_that_the_model_reads_costs_auc(spark):
     assert found == [("idle", 1.0, 1.0), ("read", 1.0, pytest.approx(0.5, abs=0.05))]
 
 
+def test_a_row_is_not_scored_again_for_a_value_that_its_donor_shares(spark):
+    calls = spark.sparkContext.accumulator(0)
+    spark.udf.register("counted_score", lambda key: calls.add(1) or float(key % 2), "double")
+    facts = spark.range(100).selectExpr("id AS transactionid", "int(id % 2) AS isfraud", "1 AS one", "int(NULL) AS gap")
+    model = SQLTransformer(statement="SELECT *, counted_score(transactionid) AS score FROM __THIS__")
+    found = sorted(permutation_importance(model, facts, ["one", "gap"]).collect())
+    assert (found, calls.value) == ([("gap", 1.0, 1.0), ("one", 1.0, 1.0)], 100)
+
+
+def test_shuffling_encoded_entries_equals_shuffling_their_columns(odd_facts):
+    model, columns = Classifier(EmbeddingNetwork(epochs=1)).fit(odd_facts), odd_facts.drop("transactionid", "isfraud")
+    encoded_once, encoded_anew = (
+        sorted(permutation_importance(scorer, odd_facts, columns.columns).collect())
+        for scorer in (model, PipelineModel([model]))
+    )
+    assert encoded_once == encoded_anew
+    assert {"card1", "c1", "productcd"} <= {row.feature for row in encoded_once if row.shuffled_auc != row.auc}
+
+
 def test_feature_importance_covers_every_column_and_both_blocks(spark, odd_dir):
     result = training.feature_importance(spark, odd_dir, sizes=TINY, model="boosted_trees")
     rows = result.toPandas().set_index("feature")
