@@ -14,7 +14,7 @@ from txnrisk.models.layers import Layers
 from txnrisk.models.network import EmbeddingNetwork
 from txnrisk.operators.features import dense_features
 from txnrisk.operators.selection import ColumnSelector
-from txnrisk.runtime import small_table
+from txnrisk.runtime import default_settings, small_table
 from txnrisk.storage import materialize
 
 SIZES = [6, 2]
@@ -188,6 +188,24 @@ def test_the_network_learns_the_same_however_the_rows_are_partitioned(encoded):
     assert few[-1].valid_log_loss < -share * np.log(share) - (1 - share) * np.log(1 - share)
 
 
+def test_shards_share_tasks_and_every_row_is_learned_once_in_an_epoch(spark, encoded, monkeypatch):
+    summarize, turns = network.summarize, []
+
+    def counted(part, *steps):
+        state = summarize(part, *steps)
+        turns.append((part.rdd.getNumPartitions(), state.rows))
+        return state
+
+    monkeypatch.setattr(network, "summarize", counted)
+    learner = EmbeddingNetwork(epochs=1, shard_rows=50, averagings=2)
+    whole = learner.fit(encoded)
+    tasks, rows = zip(*turns)
+    assert (tasks, sum(rows)) == ((20, 20), 1500)
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        in_pieces = learner.fit(encoded)
+    np.testing.assert_equal(in_pieces.weights, whole.weights)
+
+
 def test_the_network_stops_early_and_returns_its_best_checkpoint(encoded):
     model = EmbeddingNetwork(epochs=10, patience=1, batch_size=32, momentum=0).fit(misleading(encoded))
     assert [epoch.saved for epoch in model.history] == [True, False]
