@@ -223,3 +223,10 @@ def test_a_saved_model_scores_each_later_payment_as_before(spark, odd_dir, tmp_p
     assert rows.score.nunique() > 1
     assert read_score_file(tmp_path / "submission").to_dict() == rows.score.to_dict()
     np.testing.assert_allclose(rows.train_auc, pairwise_auc(pd.read_parquet(tmp_path / "train_scores")))
+
+
+def test_an_experiment_keeps_generated_methods_compilable_and_restores_the_setting(spark, odd_dir):
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    with training._experiment(spark, odd_dir, None):
+        assert spark.conf.get(limit) == "8000"
+    assert spark.conf.get(limit, None) is None
