@@ -230,3 +230,15 @@ def test_an_experiment_keeps_generated_methods_compilable_and_restores_the_setti
     with training._experiment(spark, odd_dir, None):
         assert spark.conf.get(limit) == "8000"
     assert spark.conf.get(limit, None) is None
+
+
+def test_storing_only_the_v_components_gives_the_same_encoded_rows(spark, odd_dir):
+    with training._experiment(spark, odd_dir, None) as experiment:
+        assert experiment._split.select(F.size("v_values")).distinct().collect() == [(10,)]
+        reduced = by_key(experiment.encoding()[1])
+        with pytest.raises(ValueError, match="needs the whole V block"):
+            experiment.holdout()
+    with training._wide_experiment(spark, odd_dir, None) as experiment:
+        whole = by_key(experiment.encoding()[1])
+    pd.testing.assert_frame_equal(reduced.drop(columns="numbers"), whole.drop(columns="numbers"))
+    np.testing.assert_allclose(np.stack(reduced.numbers), np.stack(whole.numbers), rtol=0, atol=1e-9)
