@@ -227,3 +227,10 @@ def test_a_stop_leaves_the_best_checkpoint_of_the_latest_run_with_its_features(s
     assert stopped_after(0, "second") == (3, ["first"])
     assert stopped_after(2, "third") == (2, ["third"])
     assert len(list(tmp_path.glob("model_*"))) == 2
+
+
+def test_the_network_converts_each_row_once_however_many_epochs_it_watches(spark, encoded, monkeypatch):
+    squashed, converted = network.squashed, spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(network, "squashed", lambda numbers: converted.add(len(numbers)) or squashed(numbers))
+    assert len(EmbeddingNetwork(epochs=3).fit(encoded).history) == 3
+    assert converted.value == encoded.count()
