@@ -234,3 +234,11 @@ def test_the_network_converts_each_row_once_however_many_epochs_it_watches(spark
     monkeypatch.setattr(network, "squashed", lambda numbers: converted.add(len(numbers)) or squashed(numbers))
     assert len(EmbeddingNetwork(epochs=3).fit(encoded).history) == 3
     assert converted.value == encoded.count()
+
+
+def test_a_batch_finds_its_rows_of_short_tables_without_sorting(monkeypatch):
+    layers = Layers(table_rows=SIZES, widths=[3, 0], hidden=[4])
+    weights = layers.initial_weights(2, 0, np.random.default_rng(0))
+    monkeypatch.setattr(np, "unique", lambda *_, **__: pytest.fail("The codes were sorted"))
+    found = layers.gradients(weights, np.array([[4, 1], [1, -1], [4, 1]]), np.ones((3, 2)), np.ones(3), masks={})
+    assert (list(found["slots"][0]), list(found["vectors_0"][0])) == ([1, 4, 7], [1, 4])
