@@ -20,6 +20,7 @@ from txnrisk.operators.features import FeatureExtractorModel
 from txnrisk.operators.sampling import fold_number
 from txnrisk.plans import from_files, training
 from txnrisk.plans.preparation import labelled_facts
+from txnrisk.sources.outputs import Outputs
 from txnrisk.sources.tables import Tables
 from txnrisk.storage import materialize
 from txnrisk.streaming import scoring
@@ -242,3 +243,20 @@ def test_storing_only_the_v_components_gives_the_same_encoded_rows(spark, odd_di
         whole = by_key(experiment.encoding()[1])
     pd.testing.assert_frame_equal(reduced.drop(columns="numbers"), whole.drop(columns="numbers"))
     np.testing.assert_allclose(np.stack(reduced.numbers), np.stack(whole.numbers), rtol=0, atol=1e-9)
+
+
+def test_the_final_scorer_stores_only_the_v_components_and_scores_as_on_the_whole_block(
+    spark, odd_dir, odd_facts, monkeypatch, tmp_path
+):
+    scratch, widths = training.scratch, []
+
+    def measured(rows):
+        widths.append(rows.select(F.size("v_values")).first()[0])
+        return scratch(rows)
+
+    monkeypatch.setattr(training, "scratch", measured)
+    _, reloaded = training.train_final_scorer(Tables(spark, odd_dir), Outputs(spark, str(tmp_path)), TINY)
+    assert widths == [10]
+    written = by_key(pd.read_parquet(tmp_path / "train_scores")).score
+    for model in (reloaded.classifier, Classifier(families(TINY)["boosted_trees"]).fit(odd_facts)):
+        np.testing.assert_allclose(written, by_key(model.transform(odd_facts)).score)
