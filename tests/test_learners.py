@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import by_key, pairwise_auc
-from txnrisk.models import boosting, ensembles, network
+from txnrisk.models import boosting, ensembles, inputs, network
 from txnrisk.models.boosting import BoostedTrees, BoostedTreesModel
 from txnrisk.models.checkpoints import Checkpoints
 from txnrisk.models.ensembles import BaggedForests
@@ -242,3 +242,13 @@ def test_a_batch_finds_its_rows_of_short_tables_without_sorting(monkeypatch):
     monkeypatch.setattr(np, "unique", lambda *_, **__: pytest.fail("The codes were sorted"))
     found = layers.gradients(weights, np.array([[4, 1], [1, -1], [4, 1]]), np.ones((3, 2)), np.ones(3), masks={})
     assert (list(found["slots"][0]), list(found["vectors_0"][0])) == ([1, 4, 7], [1, 4])
+
+
+@pytest.mark.parametrize("learner", [BaggedForests(2, 1, 1), ensembles.KFoldBoosting(BoostedTrees(1, max_depth=1), 2)])
+def test_the_members_of_an_ensemble_learn_from_few_full_shards(spark, monkeypatch, learner):
+    deal, shards = inputs.dealt_by_key, []
+    monkeypatch.setattr(inputs, "dealt_by_key", lambda rows, count: shards.append(count) or deal(rows, count))
+    labels = spark.range(70_000).selectExpr("id AS transactionid", "int(id % 2) AS isfraud", "false AS validation")
+    assert len(learner.fit(told_by_code(labels, 0, 1, values=2)).members) == 2
+    assert shards == [6]
+    assert [inputs.tree_shards(count, ensemble=True) for count in (0, 37_500, 3_750_000, 10**9)] == [2, 6, 24, 2000]
