@@ -1,10 +1,13 @@
 """The learners on small encoded tables with a planted signal."""
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import by_key, pairwise_auc
+from txnrisk import runtime
 from txnrisk.models import boosting, ensembles, inputs, network
 from txnrisk.models.boosting import BoostedTrees, BoostedTreesModel
 from txnrisk.models.checkpoints import Checkpoints
@@ -252,3 +255,34 @@ def test_the_members_of_an_ensemble_learn_from_few_full_shards(spark, monkeypatc
     assert len(learner.fit(told_by_code(labels, 0, 1, values=2)).members) == 2
     assert shards == [6]
     assert [inputs.tree_shards(count, ensemble=True) for count in (0, 37_500, 3_750_000, 10**9)] == [2, 6, 24, 2000]
+
+
+def test_folds_overlap_only_as_far_as_memory_allows_and_learn_the_same_either_way(encoded, monkeypatch):
+    learner, fit = ensembles.KFoldBoosting(BoostedTrees(2, max_depth=2), 3), boosting.RandomForestRegressor.fit
+    monkeypatch.setattr(boosting, "_ROUNDS_PER_STORE", 1)
+
+    def scores_with_fits_at_once(expected):
+        running, overlaps, together = [], [], threading.Barrier(expected, timeout=120)
+
+        def watched(grower, rows):
+            running.append(grower)
+            overlaps.append(len(running))
+            together.wait()
+            fitted = fit(grower, rows)
+            running.remove(grower)
+            return fitted
+
+        monkeypatch.setattr(boosting.RandomForestRegressor, "fit", watched)
+        model = learner.fit(encoded)
+        assert max(overlaps) == expected
+        return scores(model, encoded).score
+
+    ample = scores_with_fits_at_once(3)
+    monkeypatch.setattr(runtime, "storage_bytes", lambda spark: 1000)
+    np.testing.assert_allclose(scores_with_fits_at_once(1), ample)
+
+
+def test_a_fit_that_fails_gives_its_memory_back(spark):
+    with pytest.raises(ZeroDivisionError), runtime.reserved_memory(spark, runtime.storage_bytes(spark)):
+        raise ZeroDivisionError
+    assert runtime._reservations == []
