@@ -4,6 +4,7 @@ import threading
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import DenseVector, SparseVector
 from pyspark.sql import functions as F
 
 from tests.helpers import by_key, pairwise_auc
@@ -286,3 +287,10 @@ def test_a_fit_that_fails_gives_its_memory_back(spark):
     with pytest.raises(ZeroDivisionError), runtime.reserved_memory(spark, runtime.storage_bytes(spark)):
         raise ZeroDivisionError
     assert runtime._reservations == []
+
+
+def test_many_trees_score_dense_vectors_exactly_as_sparse_ones(encoded):
+    few = BaggedForests(bags=2, trees=3, max_depth=3).fit(encoded)
+    many = ensembles.AveragedModel([few, few])
+    assert [type(model.transform(encoded).first().features) for model in (few, many)] == [SparseVector, DenseVector]
+    assert scores(many, encoded).score.equals(scores(many, with_features(encoded)).score)
