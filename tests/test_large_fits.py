@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import by_key, pairwise_auc
-from txnrisk.models import inputs
+from txnrisk.models import boosting, inputs
 from txnrisk.models.boosting import BoostedTrees, BoostedTreesModel
 from txnrisk.models.packing import NUMBER_BINS, Packing
 from txnrisk.runtime import small_table
@@ -83,3 +83,21 @@ def test_a_number_with_one_very_frequent_value_keeps_all_its_bins(encoded):
     packing = Packing.fit(rows, rows.count())
     assert len(packing.edges[0]) == NUMBER_BINS - 1
     assert packing.zero_bins == [np.searchsorted(packing.edges[0], 1234.5)]
+
+
+def test_each_watched_round_hands_over_only_the_rows_that_it_draws(large, monkeypatch):
+    fit, drawn = boosting.fit_trees, []
+
+    def counted(grower, rows, count):
+        drawn.append((rows.count(), grower.getSubsamplingRate()))
+        return fit(grower, rows, count)
+
+    monkeypatch.setattr(boosting, "fit_trees", counted)
+    rows = large.withColumn("validation", F.expr("transactionid % 3 = 0"))
+    model = BoostedTrees(2, max_depth=2, row_share=0.5, learning_curve=True).fit(rows)
+    counts, rates = zip(*drawn)
+    assert (counts, rates) == (pytest.approx((1000, 1000), abs=70), (1, 1))
+    assert counts[0] != counts[1]
+    train = scores(model, rows.where("NOT validation"))
+    losses = -np.log(np.where(train.isfraud == 1, train.score, 1 - train.score))
+    assert model.best.train_log_loss == pytest.approx(losses.mean())
