@@ -101,3 +101,10 @@ def test_each_watched_round_hands_over_only_the_rows_that_it_draws(large, monkey
     train = scores(model, rows.where("NOT validation"))
     losses = -np.log(np.where(train.isfraud == 1, train.score, 1 - train.score))
     assert model.best.train_log_loss == pytest.approx(losses.mean())
+
+
+def test_a_single_booster_learns_from_few_full_shards(spark):
+    columns = "id AS transactionid", "0 AS isfraud", "array(0) AS codes", "array(0D) AS numbers"
+    with inputs.tree_rows(described(spark.range(250_000).selectExpr(*columns), [1], 1), True) as rows:
+        assert (rows.rdd.getNumPartitions(), rows.count()) == (12, 250_000)
+    assert [inputs.tree_shards(count) for count in (0, 37_500, 3_750_000, 10**9)] == [2, 6, 24, 2000]
