@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.helpers import by_key, pairwise_auc
 from txnrisk.models import boosting, inputs
 from txnrisk.models.boosting import BoostedTrees, BoostedTreesModel
+from txnrisk.models.ensembles import AveragedModel, KFoldBoosting
 from txnrisk.models.packing import NUMBER_BINS, Packing
 from txnrisk.runtime import small_table
 from txnrisk.storage import materialize
@@ -108,3 +109,16 @@ def test_a_single_booster_learns_from_few_full_shards(spark):
     with inputs.tree_rows(described(spark.range(250_000).selectExpr(*columns), [1], 1), True) as rows:
         assert (rows.rdd.getNumPartitions(), rows.count()) == (12, 250_000)
     assert [inputs.tree_shards(count) for count in (0, 37_500, 3_750_000, 10**9)] == [2, 6, 24, 2000]
+
+
+def test_folds_share_one_packed_vector_and_score_as_on_plain_ones(encoded, monkeypatch, tmp_path):
+    learner = KFoldBoosting(BoostedTrees(2, max_depth=2, row_share=1, feature_share=1), folds=2)
+    plain = learner.fit(encoded)
+    monkeypatch.setattr(inputs, "_LARGE_FIT_ROWS", 1000)
+    learner.fit(encoded).save(str(tmp_path / "model"))
+    packed = AveragedModel.load(str(tmp_path / "model"))
+    first, second = (member.packing for member in packed.members)
+    rows = inputs.with_features(encoded, packing=first)
+    assert len(rows.first().features) == 9
+    assert inputs.with_features(rows, packing=second) is rows
+    np.testing.assert_allclose(scores(packed, encoded).score, scores(plain, encoded).score)
